@@ -42,3 +42,58 @@ def numbered(df: DataFrame, group: list[str], order: list[str], name: str,
     joined = local.join(renamed, cond)
     return joined.withColumn(name, (F.col("_offset") + F.col("_local_ord")).cast("int")).drop(
         "_local_ord", "_offset", *[f"_o_{k}" for k in keys])
+
+
+def previous_in_sequence(df: DataFrame, key: str, bucket: str, order: list[str], carry: list[str]) -> DataFrame:
+    """For each row, the ``carry`` values of the row just before it within ``key``.
+
+    Rows are ordered by ``order`` within ``key``, and ``bucket`` must be a
+    column that never decreases along that order (a date, say).  Rows are
+    first compared within (key, bucket); the first row of a bucket takes the
+    last row of the key's nearest earlier bucket, found on the small table of
+    one row per (key, bucket).  A key holding a large share of all rows is
+    therefore spread over many tasks instead of one window partition.
+    Adds ``previous_<c>`` for every carried column (NULL for a key's first row).
+    """
+    inner = Window.partitionBy(key, bucket).orderBy(*order)
+    local = df
+    for c in carry:
+        local = local.withColumn(f"previous_{c}", F.lag(c).over(inner))
+    local = local.withColumn("_first_in_bucket", F.row_number().over(inner) == 1)
+    last = F.max(F.struct(*order, *[F.col(c).alias(f"_last_{c}") for c in carry])).alias("_last")
+    per_bucket = df.groupBy(key, bucket).agg(last)
+    prior = Window.partitionBy(key).orderBy(bucket)
+    per_bucket = per_bucket.select(key, bucket, F.lag("_last").over(prior).alias("_prior"))
+    joined = local.join(per_bucket, [key, bucket])
+    for c in carry:
+        joined = joined.withColumn(
+            f"previous_{c}",
+            F.when(F.col("_first_in_bucket"), F.col(f"_prior._last_{c}")).otherwise(F.col(f"previous_{c}")))
+    return joined.drop("_first_in_bucket", "_prior")
+
+
+def running_max_before(df: DataFrame, order_col: str, value_col: str, name: str,
+                       rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """``name``: the largest ``value_col`` among rows with a smaller ``order_col``.
+
+    A global running maximum over one window would run in a single task.
+    Here ``order_col`` (a number) is cut into ranges of about
+    ``rows_per_bucket`` rows; each range is scanned by its own window, and the
+    maxima of all earlier ranges come from a table of one row per range.
+    """
+    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count("*").alias("n")).first()
+    if stats is None or stats["n"] == 0:
+        return df.withColumn(name, F.lit(None).cast(df.schema[value_col].dataType))
+    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
+    width = max(1, -(-(hi - lo + 1) * rows_per_bucket // n))
+    bucketed = df.withColumn("_range", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long"))
+    inside = Window.partitionBy("_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    bucketed = bucketed.withColumn("_inside", F.max(value_col).over(inside))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (
+        bucketed.groupBy("_range").agg(F.max(value_col).alias("_range_max"))
+        .withColumn("_before", F.max("_range_max").over(earlier)).drop("_range_max")
+    )
+    return (bucketed.join(F.broadcast(ranges), "_range")
+            .withColumn(name, F.greatest("_inside", "_before"))
+            .drop("_range", "_inside", "_before"))

@@ -51,3 +51,44 @@ FROM (SELECT DISTINCT s.scope, d.dealer_id, d.company_name, lower(rtrim(d.compan
       FROM dealers d JOIN scopes s ON s.distributor_id = d.distributor_id
       WHERE d.company_name IS NOT NULL) r
 GROUP BY scope, name_key"""
+
+DEALER_ACTIVITY_RANKING_SQL = REPORT_CTES + """
+SELECT * FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY scope, period_start, period_end
+                                      ORDER BY downloads DESC, name_key) AS INTEGER) AS rank
+    FROM (SELECT scope, period_start, period_end, lower(rtrim(company_name)) AS name_key, count(*) AS downloads
+          FROM downloads WHERE company_name IS NOT NULL GROUP BY 1, 2, 3, 4) c
+) WHERE rank <= 10"""
+
+# Every scope key over every month of the upload history, instead of requested periods.
+HISTORY_PERIODS_CTE = """
+periods AS (
+    SELECT s.scope, CAST(g.m AS DATE) AS period_start, CAST(last_day(g.m) AS DATE) AS period_end
+    FROM (SELECT DISTINCT scope FROM scopes) s,
+         (SELECT unnest(generate_series(CAST(date_trunc('month', min(imported)) AS DATE),
+                                        CAST(date_trunc('month', max(imported)) AS DATE), INTERVAL 1 MONTH)) AS m
+          FROM device_reports) g
+)"""
+
+MONTHLY_HISTORY_SQL = "WITH " + ",".join(
+    [HISTORY_PERIODS_CTE, SCOPED_DRIVERS_CTE, SPANS_CTE, LOCK_EVENTS_CTE, ACTIVITY_CTE]) + """
+SELECT p.scope, p.period_start AS month_start,
+       count(a.section) FILTER (WHERE a.section = 'installs') AS installs,
+       count(a.section) FILTER (WHERE a.section = 'removals') AS removals,
+       count(a.section) FILTER (WHERE a.section = 'downloads') AS downloads,
+       count(a.section) FILTER (WHERE a.section = 'lock_codes') AS lock_codes
+FROM periods p LEFT JOIN activity a ON a.scope = p.scope AND a.period_start = p.period_start
+GROUP BY ALL"""
+
+LOCK_RATE_BY_DEALER_SQL = "WITH " + LOCK_EVENTS_CTE + """,
+service AS (
+    SELECT DISTINCT report_id, driver_id, CAST(date_trunc('month', imported) AS DATE) AS month_start
+    FROM device_reports
+    WHERE imported IS NOT NULL AND lower(rtrim(report_type)) = 'details'
+      AND comment IS NOT NULL AND NOT contains(lower(comment), 'server side removal detected')
+)
+SELECT d.dealer_id, s.month_start, count(*) AS downloads, count(l.report_id) AS locked,
+       count(l.report_id) / count(*) AS lock_share
+FROM service s JOIN drivers d ON d.driver_id = s.driver_id
+LEFT JOIN last_lock l ON l.report_id = s.report_id
+GROUP BY ALL"""

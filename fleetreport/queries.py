@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetreport.operators import activity as act
-from fleetreport.operators import device_logs, downloads as dl, lifecycle, periods as per, scopes
+from fleetreport.operators import dealers, device_logs, downloads as dl, lifecycle, periods as per, quality, scopes, trends
 from fleetreport.plans import manifest, reports
 from fleetreport.sources.tables import load_tables
 
@@ -120,3 +120,76 @@ def report_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     periods = per.report_periods(t)
     return manifest.report_manifest(t, periods, act.report_activity(t, periods))
+
+
+def monthly_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.monthly_history(load_tables(spark, tables_dir))
+
+
+def installed_base_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.installed_base_by_month(load_tables(spark, tables_dir))
+
+
+def program_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.program_durations(load_tables(spark, tables_dir))
+
+
+def service_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.service_intervals(load_tables(spark, tables_dir))
+
+
+def overdue_services(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overdue device holders as of the latest upload date, allowing 60 days between services."""
+    return trends.overdue_services(load_tables(spark, tables_dir), max_gap_days=60)
+
+
+def dealer_activity_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.dealer_activity_ranking(load_tables(spark, tables_dir))
+
+
+def upload_volume_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.upload_volume_daily(load_tables(spark, tables_dir))
+
+
+def approx_active_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.approx_active_drivers(load_tables(spark, tables_dir))
+
+
+def approx_service_interval_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.approx_service_interval_quantiles(load_tables(spark, tables_dir))
+
+
+def install_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.install_cohort_retention(load_tables(spark, tables_dir))
+
+
+def territory_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.territory_monthly_activity(load_tables(spark, tables_dir))
+
+
+def orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.orphan_references(load_tables(spark, tables_dir))
+
+
+def duplicate_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_uploads(load_tables(spark, tables_dir))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_arrivals(load_tables(spark, tables_dir))
+
+
+def report_type_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.report_type_profile(load_tables(spark, tables_dir))
+
+
+def removal_notice_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.removal_notice_check(load_tables(spark, tables_dir))
+
+
+def dealer_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dealers.dealer_labels(load_tables(spark, tables_dir))
+
+
+def dealer_name_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dealers.dealer_name_groups(load_tables(spark, tables_dir))
