@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetreport.functions.dates import iso_week
 from fleetreport.operators.periods import PERIOD_KEY
+from fleetreport.operators.report_sql import REPORT_CTES
 from fleetreport.plans.reports import dealer_roster
 from fleetreport.sources.tables import Tables
 
@@ -103,3 +104,53 @@ def report_manifest(t: Tables, periods: DataFrame, activity: DataFrame, brand: s
         F.concat(F.lit("Report Type: "), title_col, F.lit(" | Date: "), _us_date("period_start")).alias("summary"),
         F.coalesce("has_roster", F.lit(False)).alias("has_data"))
     return dealer.unionByName(flat).unionByName(distributor).select(MANIFEST_COLUMNS)
+
+
+_CADENCE_WORD = "CASE cadence WHEN 'daily' THEN 'Daily' WHEN 'weekly' THEN 'Weekly' ELSE 'Monthly' END"
+_US = "strftime({}, '%m/%d/%Y')"
+
+
+def _summary_sql(kind: str) -> str:
+    start, end = _US.format("period_start"), _US.format("period_end")
+    head = f"'Report Type: ' || {kind} || ' | Date: ' || {start}"
+    return (f"CASE cadence WHEN 'daily' THEN {head} || ' | State: ' || upper(scope) "
+            f"WHEN 'weekly' THEN {head} || ' to ' || {end} || ' | Week: ' "
+            f"|| lpad(CAST(weekofyear(period_start) AS VARCHAR), 2, '0') || ' | Year: ' "
+            f"|| CAST(year(period_start) AS VARCHAR) || ' | State: ' || upper(scope) "
+            f"ELSE {head} || ' to ' || {end} || ' | Month: ' || strftime(period_start, '%B') || ' | Year: ' "
+            f"|| CAST(year(period_start) AS VARCHAR) || ' | State: ' || upper(scope) END")
+
+
+# Reference SQL of the manifest with the default wording (DuckDB dialect).
+REPORT_MANIFEST_SQL = REPORT_CTES + f""",
+kinds AS (SELECT scope, bool_or(territory_id IS NOT NULL) AS is_state,
+                 bool_or(distributor_id IS NOT NULL) AS is_distributor FROM scopes GROUP BY scope),
+names AS (SELECT s.scope, min(d.distributor_name) AS distributor_name
+          FROM scopes s JOIN distributors d ON d.distributor_id = s.distributor_id GROUP BY s.scope),
+facts AS (SELECT scope, period_start, period_end, bool_or(company_name IS NOT NULL) AS named_rows
+          FROM activity WHERE section <> 'lock_codes' GROUP BY ALL),
+rostered AS (SELECT DISTINCT s.scope FROM dealers d JOIN scopes s ON s.distributor_id = d.distributor_id
+             WHERE d.company_name IS NOT NULL),
+base AS (
+    SELECT rp.*, k.is_state, k.is_distributor, n.distributor_name, f.named_rows IS NOT NULL AS any_rows,
+           coalesce(f.named_rows, false) AS named_rows, ro.scope IS NOT NULL AS has_roster
+    FROM report_periods rp JOIN kinds k ON k.scope = rp.scope
+    LEFT JOIN names n ON n.scope = rp.scope
+    LEFT JOIN facts f ON f.scope = rp.scope AND f.period_start = rp.period_start AND f.period_end = rp.period_end
+    LEFT JOIN rostered ro ON ro.scope = rp.scope
+)
+SELECT 'dealer' AS layout, scope, cadence, as_of, period_start, period_end, period_label AS file_stem,
+       'Interlock ' || cadence || ' ' || upper(scope) || ' report' AS subject,
+       {_summary_sql(_CADENCE_WORD)} AS summary, named_rows AS has_data
+FROM base WHERE is_state
+UNION ALL
+SELECT 'flat', scope, cadence, as_of, period_start, period_end, period_label,
+       'Interlock ' || cadence || ' old style ' || upper(scope) || ' report',
+       {_summary_sql(_CADENCE_WORD + " || ' Old Style'")}, any_rows
+FROM base WHERE is_state
+UNION ALL
+SELECT 'distributor', scope, cadence, as_of, period_start, period_end, period_label,
+       coalesce(distributor_name, upper(scope)) || ' Daily Activity Report',
+       'Report Type: ' || coalesce(distributor_name, upper(scope)) || ' Daily Activity Report | Date: '
+       || {_US.format("period_start")}, has_roster
+FROM base WHERE is_distributor"""

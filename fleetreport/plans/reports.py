@@ -15,6 +15,7 @@ from fleetreport.functions.text import name_key
 from fleetreport.operators.activity import active_groups, report_activity
 from fleetreport.operators.ordering import numbered
 from fleetreport.operators.periods import PERIOD_KEY, report_periods
+from fleetreport.operators.report_sql import REPORT_CTES
 from fleetreport.sources.tables import Tables
 
 # Maximum length of a dealer label (a sheet or folder name).
@@ -146,3 +147,79 @@ def distributor_daily_report(t: Tables, periods: DataFrame | None = None) -> Dat
     """Per distributor scope and period, the full dealer roster with placeholders."""
     dp = distributor_periods(t, periods)
     return distributor_report_rows(t, report_activity(t, dp), dp)
+
+
+# Reference SQL of the three layouts (DuckDB dialect), built on the report sections.
+_LAYOUT_CTES = REPORT_CTES + """,
+state_scopes AS (SELECT DISTINCT scope FROM scopes WHERE territory_id IS NOT NULL),
+distributor_scopes AS (SELECT DISTINCT scope FROM scopes WHERE distributor_id IS NOT NULL),
+ranked AS (
+    SELECT scope, period_start, period_end, name_key, company_name AS group_name,
+           CAST(row_number() OVER (PARTITION BY scope, period_start, period_end ORDER BY first_rank, name_key)
+                AS INTEGER) AS dealer_ord
+    FROM active
+),
+roster AS (
+    SELECT scope, name_key, min(company_name) AS company_name,
+           CAST(row_number() OVER (PARTITION BY scope ORDER BY name_key) AS INTEGER) AS dealer_ord
+    FROM (SELECT DISTINCT s.scope, d.dealer_id, d.company_name, lower(rtrim(d.company_name)) AS name_key
+          FROM dealers d JOIN scopes s ON s.distributor_id = d.distributor_id
+          WHERE d.company_name IS NOT NULL) r
+    GROUP BY scope, name_key
+)"""
+
+STATE_DEALER_REPORT_SQL = _LAYOUT_CTES + """
+SELECT a.scope, a.period_start, a.period_end, g.name_key, g.group_name AS company_name,
+       substring(g.group_name, 1, 31) AS dealer_label, g.dealer_ord, a.section,
+       CASE a.section WHEN 'installs' THEN 1 WHEN 'removals' THEN 2 WHEN 'lock_codes' THEN 3 ELSE 4 END AS section_ord,
+       CAST(row_number() OVER (PARTITION BY a.scope, a.period_start, a.period_end, g.name_key, a.section
+            ORDER BY a.activity_date NULLS FIRST, a.full_name NULLS FIRST, a.driver_id NULLS FIRST,
+                     a.report_id NULLS FIRST) AS INTEGER) AS row_ord,
+       a.driver_id, a.report_id, a.full_name, a.license_number, a.activity_date, a.sub_dealer, a.detail,
+       false AS is_placeholder
+FROM activity a JOIN ranked g
+  ON g.scope = a.scope AND g.period_start = a.period_start AND g.period_end = a.period_end
+ AND g.name_key = lower(rtrim(a.company_name))
+WHERE a.scope IN (SELECT scope FROM state_scopes)"""
+
+STATE_FLAT_REPORT_SQL = _LAYOUT_CTES + """
+SELECT scope, period_start, period_end, company_name, section,
+       CASE section WHEN 'installs' THEN 1 WHEN 'removals' THEN 2 WHEN 'downloads' THEN 3 ELSE 4 END AS section_ord,
+       CAST(row_number() OVER (PARTITION BY scope, period_start, period_end, section
+            ORDER BY lower(rtrim(company_name)) NULLS FIRST, activity_date NULLS FIRST, full_name NULLS FIRST,
+                     driver_id NULLS FIRST, report_id NULLS FIRST) AS INTEGER) AS row_ord,
+       driver_id, report_id, full_name, license_number, activity_date, sub_dealer, detail, false AS is_placeholder
+FROM activity WHERE scope IN (SELECT scope FROM state_scopes)"""
+
+DISTRIBUTOR_DAILY_REPORT_SQL = _LAYOUT_CTES + """,
+req AS (
+    SELECT p.scope, p.period_start, p.period_end, r.name_key, r.company_name, r.dealer_ord
+    FROM periods p JOIN roster r ON r.scope = p.scope
+    WHERE p.scope IN (SELECT scope FROM distributor_scopes)
+),
+filled AS (
+    SELECT q.scope, q.period_start, q.period_end, q.name_key, q.company_name, q.dealer_ord, a.section,
+           CAST(row_number() OVER (PARTITION BY q.scope, q.period_start, q.period_end, q.name_key, a.section
+                ORDER BY a.activity_date NULLS FIRST, a.full_name NULLS FIRST, a.driver_id NULLS FIRST,
+                         a.report_id NULLS FIRST) AS INTEGER) AS row_ord,
+           a.driver_id, a.report_id, a.full_name, a.license_number, a.activity_date, a.sub_dealer, a.detail,
+           false AS is_placeholder
+    FROM activity a JOIN req q
+      ON q.scope = a.scope AND q.period_start = a.period_start AND q.period_end = a.period_end
+     AND q.name_key = lower(rtrim(a.company_name))
+    WHERE a.section IN ('installs', 'removals', 'downloads')
+),
+slots AS (SELECT q.*, s.section FROM req q, (VALUES ('installs'), ('removals'), ('downloads')) s(section)),
+rows AS (
+    SELECT * FROM filled
+    UNION ALL
+    SELECT scope, period_start, period_end, name_key, company_name, dealer_ord, section, 1, NULL, NULL,
+           'No data', NULL, NULL, NULL, NULL, true
+    FROM slots s WHERE NOT EXISTS (
+        SELECT 1 FROM filled f WHERE f.scope = s.scope AND f.period_start = s.period_start
+          AND f.period_end = s.period_end AND f.name_key = s.name_key AND f.section = s.section)
+)
+SELECT scope, period_start, period_end, name_key, company_name, dealer_ord, section,
+       CASE section WHEN 'installs' THEN 1 WHEN 'removals' THEN 2 ELSE 3 END AS section_ord, row_ord,
+       driver_id, report_id, full_name, license_number, activity_date, sub_dealer, detail, is_placeholder
+FROM rows"""
