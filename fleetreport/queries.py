@@ -7,12 +7,19 @@ over the whole of those tables.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetreport.operators import activity as act
 from fleetreport.operators import dealers, device_logs, downloads as dl, lifecycle, periods as per, quality, scopes, trends
 from fleetreport.plans import manifest, reports
+from fleetreport.session import checkpoint_root
+from fleetreport.sources import ingest
 from fleetreport.sources.tables import load_tables
+from fleetreport.streaming import downloads as stream_dl
+from fleetreport.streaming import hourly, upsert
+from fleetreport.streaming.common import table_glob
 
 
 def report_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,3 +200,44 @@ def dealer_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dealer_name_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dealers.dealer_name_groups(load_tables(spark, tables_dir))
+
+
+def _run_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of a job, under the session's shared checkpoint folder."""
+    return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def streaming_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams the upload table through the download job and returns everything it emitted."""
+    t = load_tables(spark, tables_dir)
+    run = _run_folder(spark, "streaming_downloads")
+    stream_dl.stream_downloads(spark, table_glob(tables_dir, "device_reports"), t.drivers, t.dealers,
+                               f"{run}/sink", f"{run}/checkpoint")
+    return stream_dl.read_downloads(spark, f"{run}/sink")
+
+
+def streaming_lock_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = _run_folder(spark, "streaming_lock_alerts")
+    stream_dl.stream_lock_alerts(spark, table_glob(tables_dir, "device_reports"), f"{run}/sink",
+                                 f"{run}/checkpoint")
+    return stream_dl.read_alerts(spark, f"{run}/sink")
+
+
+def streaming_hourly_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = _run_folder(spark, "streaming_hourly_uploads")
+    hourly.stream_hourly_uploads(spark, table_glob(tables_dir, "device_reports"), f"{run}/sink",
+                                 f"{run}/checkpoint")
+    return hourly.read_hourly_uploads(spark, f"{run}/sink")
+
+
+def driver_last_seen_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = _run_folder(spark, "driver_last_seen_upsert")
+    upsert.stream_last_seen(spark, table_glob(tables_dir, "device_reports"), f"{run}/table", f"{run}/checkpoint")
+    return upsert.read_last_seen(spark, f"{run}/table")
+
+
+def upload_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingests the upload table as raw files and returns the clean, de-duplicated result."""
+    run = _run_folder(spark, "upload_ingest")
+    ingest.ingest_uploads(spark, table_glob(tables_dir, "device_reports"), f"{run}/target", f"{run}/checkpoint")
+    return ingest.read_clean_uploads(spark, f"{run}/target")
