@@ -17,6 +17,7 @@ from fleetreport.functions.logs import lock_text
 from fleetreport.functions.text import is_service_download, one_line
 from fleetreport.operators.periods import imported_window, in_periods, period_bounds, report_periods
 from fleetreport.operators.scopes import scoped_drivers
+from fleetreport.session import materialize
 from fleetreport.sources.tables import Tables
 
 DOWNLOAD_COLUMNS = ["scope", "period_start", "period_end", "company_name", "dealer_id", "driver_id",
@@ -60,13 +61,13 @@ def lock_codes_from(rows: DataFrame) -> DataFrame:
 
 def downloads(t: Tables, periods: DataFrame | None = None) -> DataFrame:
     """Every service download of an in-scope driver uploaded in a requested period."""
-    periods = report_periods(t) if periods is None else periods
+    periods = materialize(report_periods(t)) if periods is None else periods
     return downloads_from(scoped_service_downloads(t, periods))
 
 
 def lock_codes(t: Tables, periods: DataFrame | None = None) -> DataFrame:
     """The downloads whose device log holds a lock line, with the last such line's text."""
-    periods = report_periods(t) if periods is None else periods
+    periods = materialize(report_periods(t)) if periods is None else periods
     uploads = t.device_reports
     window = imported_window(period_bounds(periods))
     rows = (

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetreport.operators.periods import imported_window, in_periods, period_bounds, report_periods
 from fleetreport.operators.scopes import scoped_drivers
+from fleetreport.session import materialize
 from fleetreport.sources.tables import Tables
 
 INSTALL_COLUMNS = ["scope", "period_start", "period_end", "company_name", "dealer_id", "driver_id",
@@ -79,7 +80,7 @@ def installs(t: Tables, periods: DataFrame | None = None) -> DataFrame:
     Uploads after the latest period end cannot change a first upload that is
     inside a period, so they are filtered out at the scan.
     """
-    periods = report_periods(t) if periods is None else periods
+    periods = materialize(report_periods(t)) if periods is None else periods
     uploads = t.device_reports.where(imported_window(period_bounds(periods), lower=False))
     return installs_from(t, first_last_dates(uploads), periods)
 
@@ -90,14 +91,14 @@ def removals(t: Tables, periods: DataFrame | None = None) -> DataFrame:
     Uploads before the earliest period start cannot change a last upload that
     is inside a period, so they are filtered out at the scan.
     """
-    periods = report_periods(t) if periods is None else periods
+    periods = materialize(report_periods(t)) if periods is None else periods
     uploads = t.device_reports.where(imported_window(period_bounds(periods), upper=False))
     return removals_from(t, first_last_dates(uploads), periods)
 
 
 def blocked_removals(t: Tables, periods: DataFrame | None = None) -> DataFrame:
     """Drivers removals would list but drops because they still hold a product-1 item."""
-    periods = report_periods(t) if periods is None else periods
+    periods = materialize(report_periods(t)) if periods is None else periods
     uploads = t.device_reports.where(imported_window(period_bounds(periods), upper=False))
     rows = in_periods(_scoped_dates(t, first_last_dates(uploads)), periods, "last_date")
     held = (

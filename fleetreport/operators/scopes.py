@@ -33,22 +33,40 @@ def drivers_with_dealer(t: Tables) -> DataFrame:
 
 
 def scoped_drivers(t: Tables) -> DataFrame:
-    """One row per (scope, driver) the scope covers, with dealer and distributor."""
+    """One row per (scope, driver) the scope covers, with dealer and distributor.
+
+    The rules of a scope are folded into one row per (scope, territory) and
+    one per (scope, distributor), and a distributor rule skips drivers that
+    a territory rule of the same scope already covers.  Each driver therefore
+    meets each scope at most once and no de-duplicating shuffle is needed;
+    both joins are broadcast hash joins against the small rule table.
+    """
     drivers = drivers_with_dealer(t)
-    by_territory = (
-        t.scopes.where(F.col("territory_id").isNotNull())
-        .select("scope", "territory_id", F.col("dealer_id").alias("only_dealer"))
-    )
+    territory_rules = t.scopes.where(F.col("territory_id").isNotNull())
+    by_territory = territory_rules.groupBy("scope", "territory_id").agg(
+        F.max(F.col("dealer_id").isNull()).alias("any_dealer"),
+        F.collect_set("dealer_id").alias("only_dealers"))
     territory_members = drivers.join(
         F.broadcast(by_territory),
         (drivers["territory_id"] == by_territory["territory_id"])
-        & (by_territory["only_dealer"].isNull() | (by_territory["only_dealer"] == drivers["dealer_id"])),
+        & (by_territory["any_dealer"] | F.array_contains(by_territory["only_dealers"], drivers["dealer_id"])),
     ).select("scope", *[drivers[c] for c in SCOPED_DRIVER_COLUMNS[1:]])
+
+    scope_territories = territory_rules.groupBy("scope").agg(
+        F.collect_list(F.struct("territory_id", "dealer_id")).alias("territory_rules"))
     by_distributor = (
         t.scopes.where(F.col("distributor_id").isNotNull()).select("scope", "distributor_id").distinct()
+        .join(scope_territories, "scope", "left")
     )
-    distributor_members = drivers.join(F.broadcast(by_distributor), "distributor_id").select(SCOPED_DRIVER_COLUMNS)
-    return territory_members.unionByName(distributor_members).dropDuplicates(["scope", "driver_id"])
+    covered = F.exists(
+        F.coalesce(by_distributor["territory_rules"], F.array().cast(scope_territories.schema["territory_rules"].dataType)),
+        lambda r: (r["territory_id"] == drivers["territory_id"])
+        & (r["dealer_id"].isNull() | (r["dealer_id"] == drivers["dealer_id"])))
+    distributor_members = drivers.join(
+        F.broadcast(by_distributor),
+        (drivers["distributor_id"] == by_distributor["distributor_id"]) & ~F.coalesce(covered, F.lit(False)),
+    ).select("scope", *[drivers[c] for c in SCOPED_DRIVER_COLUMNS[1:]])
+    return territory_members.unionByName(distributor_members)
 
 
 def scoped_uploads(t: Tables) -> DataFrame:

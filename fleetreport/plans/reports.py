@@ -16,6 +16,7 @@ from fleetreport.operators.activity import active_groups, report_activity
 from fleetreport.operators.ordering import numbered
 from fleetreport.operators.periods import PERIOD_KEY, report_periods
 from fleetreport.operators.report_sql import REPORT_CTES
+from fleetreport.session import materialize
 from fleetreport.sources.tables import Tables
 
 # Maximum length of a dealer label (a sheet or folder name).
@@ -133,20 +134,20 @@ def distributor_report_rows(t: Tables, activity: DataFrame, periods: DataFrame)
 
 def state_dealer_report(t: Tables, periods: DataFrame | None = None) -> DataFrame:
     """Per state scope and period, rows grouped by dealer name: installs, removals, lock codes, downloads."""
-    sp = state_periods(t, periods)
-    return dealer_report_rows(report_activity(t, sp))
+    sp = materialize(state_periods(t, periods))
+    return dealer_report_rows(materialize(report_activity(t, sp)))
 
 
 def state_flat_report(t: Tables, periods: DataFrame | None = None) -> DataFrame:
     """Per state scope and period, one flat report across all dealers."""
-    sp = state_periods(t, periods)
-    return flat_report_rows(report_activity(t, sp))
+    sp = materialize(state_periods(t, periods))
+    return flat_report_rows(materialize(report_activity(t, sp)))
 
 
 def distributor_daily_report(t: Tables, periods: DataFrame | None = None) -> DataFrame:
     """Per distributor scope and period, the full dealer roster with placeholders."""
-    dp = distributor_periods(t, periods)
-    return distributor_report_rows(t, report_activity(t, dp), dp)
+    dp = materialize(distributor_periods(t, periods))
+    return distributor_report_rows(t, materialize(report_activity(t, dp)), dp)
 
 
 # Reference SQL of the three layouts (DuckDB dialect), built on the report sections.

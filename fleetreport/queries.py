@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetreport.operators import activity as act
 from fleetreport.operators import dealers, device_logs, downloads as dl, lifecycle, periods as per, quality, scopes, trends
 from fleetreport.plans import manifest, reports
-from fleetreport.session import checkpoint_root
+from fleetreport.session import checkpoint_root, materialize
 from fleetreport.sources import ingest
 from fleetreport.sources.tables import load_tables
 from fleetreport.streaming import downloads as stream_dl
@@ -96,15 +96,17 @@ def lock_rate_by_dealer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
-    return act.report_activity(t).select(act.ACTIVITY_COLUMNS)
+    return act.report_activity(t, materialize(per.report_periods(t))).select(act.ACTIVITY_COLUMNS)
 
 
 def section_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return act.section_counts(act.report_activity(load_tables(spark, tables_dir)))
+    t = load_tables(spark, tables_dir)
+    return act.section_counts(act.report_activity(t, materialize(per.report_periods(t))))
 
 
 def active_dealers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return act.active_dealers(act.report_activity(load_tables(spark, tables_dir)))
+    t = load_tables(spark, tables_dir)
+    return act.active_dealers(act.report_activity(t, materialize(per.report_periods(t))))
 
 
 def dealer_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,7 +127,7 @@ def distributor_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
-    periods = per.report_periods(t)
+    periods = materialize(per.report_periods(t))
     return manifest.report_manifest(t, periods, act.report_activity(t, periods))
 
 

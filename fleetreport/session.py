@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the plans rely on: adaptive execution re-plans joins from measured
 # sizes and splits skewed join partitions; timestamps carry no zone.
@@ -40,3 +40,14 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise ValueError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where one intermediate result feeds several parts of a plan: each
+    part reads the copy instead of recomputing it, and the lineage is cut so
+    that a lost executor costs a re-read rather than a recomputation.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
