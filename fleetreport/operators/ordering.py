@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetreport.operators.joins import small_lookup
+
 
 def numbered(df: DataFrame, group: list[str], order: list[str], name: str,
              bucket_depth: int = 1) -> DataFrame:
@@ -94,6 +96,6 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, name: str,
         bucketed.groupBy("_range").agg(F.max(value_col).alias("_range_max"))
         .withColumn("_before", F.max("_range_max").over(earlier)).drop("_range_max")
     )
-    return (bucketed.join(F.broadcast(ranges), "_range")
+    return (bucketed.join(small_lookup(ranges), "_range")
             .withColumn(name, F.greatest("_inside", "_before"))
             .drop("_range", "_inside", "_before"))

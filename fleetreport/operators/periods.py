@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetreport.functions.dates import CADENCES, period_end, period_label, period_start
+from fleetreport.operators.joins import small_lookup
 from fleetreport.sources.tables import Tables
 
 PERIOD_KEY = ["scope", "period_start", "period_end"]
@@ -20,7 +21,7 @@ class InvalidRequests(ValueError):
 def _requests_with_scope_flag(t: Tables) -> DataFrame:
     keys = t.scopes.select("scope").distinct().withColumn("scope_known", F.lit(True))
     requests = t.report_requests.select("scope", "cadence", "as_of").distinct()
-    return requests.join(F.broadcast(keys), "scope", "left")
+    return requests.join(small_lookup(keys, bounded_by=t.scopes), "scope", "left")
 
 
 def request_validation(t: Tables) -> DataFrame:
@@ -81,10 +82,11 @@ def period_bounds(periods: DataFrame) -> tuple[dt.date, dt.date] | None:
 def in_periods(df: DataFrame, periods: DataFrame, date_col: str) -> DataFrame:
     """Attach every period of the row's scope that contains ``date_col``.
 
-    The period table holds one row per request, so it is broadcast and the
-    join is a hash join on scope with a range condition.
+    The period table holds one row per request, so it is broadcast (after a
+    bounded size check) and the join is a hash join on scope with a range
+    condition; the fact side is never shuffled for it.
     """
-    p = F.broadcast(distinct_periods(periods))
+    p = small_lookup(distinct_periods(periods), bounded_by=periods)
     cond = (df["scope"] == p["scope"]) & df[date_col].between(p["period_start"], p["period_end"])
     return df.join(p, cond).drop(p["scope"])
 

@@ -6,8 +6,10 @@ in that territory, optionally only those of one dealer; a distributor row
 covers the drivers of every dealer of that distributor.  Drivers whose
 dealer is unknown, or whose dealer's distributor is unknown, are in no scope.
 
-The scope table is tiny, so both membership joins are broadcast hash joins
-against the driver table, which is never shuffled for them.
+The rule tables built from ``scopes`` hold tens of rows, so both membership
+joins are broadcast hash joins against the driver table, which is then never
+shuffled for them; the broadcast is hinted only after a bounded row count
+confirms the rule table is small (``small_lookup``).
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetreport.operators.joins import small_lookup
 from fleetreport.sources.tables import Tables
 
 SCOPED_DRIVER_COLUMNS = ["scope", "driver_id", "dealer_id", "distributor_id", "territory_id",
@@ -39,7 +42,7 @@ def scoped_drivers(t: Tables) -> DataFrame:
     one per (scope, distributor), and a distributor rule skips drivers that
     a territory rule of the same scope already covers.  Each driver therefore
     meets each scope at most once and no de-duplicating shuffle is needed;
-    both joins are broadcast hash joins against the small rule table.
+    both joins broadcast the small rule table once its size is checked.
     """
     drivers = drivers_with_dealer(t)
     territory_rules = t.scopes.where(F.col("territory_id").isNotNull())
@@ -47,7 +50,7 @@ def scoped_drivers(t: Tables) -> DataFrame:
         F.max(F.col("dealer_id").isNull()).alias("any_dealer"),
         F.collect_set("dealer_id").alias("only_dealers"))
     territory_members = drivers.join(
-        F.broadcast(by_territory),
+        small_lookup(by_territory, bounded_by=t.scopes),
         (drivers["territory_id"] == by_territory["territory_id"])
         & (by_territory["any_dealer"] | F.array_contains(by_territory["only_dealers"], drivers["dealer_id"])),
     ).select("scope", *[drivers[c] for c in SCOPED_DRIVER_COLUMNS[1:]])
@@ -63,7 +66,7 @@ def scoped_drivers(t: Tables) -> DataFrame:
         lambda r: (r["territory_id"] == drivers["territory_id"])
         & (r["dealer_id"].isNull() | (r["dealer_id"] == drivers["dealer_id"])))
     distributor_members = drivers.join(
-        F.broadcast(by_distributor),
+        small_lookup(by_distributor, bounded_by=t.scopes),
         (drivers["distributor_id"] == by_distributor["distributor_id"]) & ~F.coalesce(covered, F.lit(False)),
     ).select("scope", *[drivers[c] for c in SCOPED_DRIVER_COLUMNS[1:]])
     return territory_members.unionByName(distributor_members)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetreport.functions.dates import iso_week
 from fleetreport.operators.periods import PERIOD_KEY
+from fleetreport.operators.joins import small_lookup
 from fleetreport.operators.report_sql import REPORT_CTES
 from fleetreport.plans.reports import dealer_roster
 from fleetreport.sources.tables import Tables
@@ -86,10 +87,10 @@ def report_manifest(t: Tables, periods: DataFrame, activity: DataFrame, brand: s
     )
     roster = dealer_roster(t).groupBy("scope").agg(F.lit(True).alias("has_roster"))
     base = (
-        periods.join(F.broadcast(kinds), "scope")
-        .join(F.broadcast(names), "scope", "left")
+        periods.join(small_lookup(kinds, bounded_by=t.scopes), "scope")
+        .join(small_lookup(names, bounded_by=t.scopes), "scope", "left")
         .join(facts, PERIOD_KEY, "left")
-        .join(F.broadcast(roster), "scope", "left")
+        .join(small_lookup(roster, bounded_by=t.scopes), "scope", "left")
     )
     common = ["scope", "cadence", "as_of", "period_start", "period_end", F.col("period_label").alias("file_stem")]
     dealer = base.where("is_state").select(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetreport.functions.text import name_key
 from fleetreport.operators.activity import active_groups, report_activity
 from fleetreport.operators.ordering import numbered
+from fleetreport.operators.joins import small_lookup
 from fleetreport.operators.periods import PERIOD_KEY, report_periods
 from fleetreport.operators.report_sql import REPORT_CTES
 from fleetreport.session import materialize
@@ -57,12 +58,12 @@ def distributor_scopes(t: Tables) -> DataFrame:
 
 def state_periods(t: Tables, periods: DataFrame | None = None) -> DataFrame:
     periods = report_periods(t) if periods is None else periods
-    return periods.join(F.broadcast(territory_scopes(t)), "scope", "left_semi")
+    return periods.join(small_lookup(territory_scopes(t), bounded_by=t.scopes), "scope", "left_semi")
 
 
 def distributor_periods(t: Tables, periods: DataFrame | None = None) -> DataFrame:
     periods = report_periods(t) if periods is None else periods
-    return periods.join(F.broadcast(distributor_scopes(t)), "scope", "left_semi")
+    return periods.join(small_lookup(distributor_scopes(t), bounded_by=t.scopes), "scope", "left_semi")
 
 
 def dealer_report_rows(activity: DataFrame) -> DataFrame:
@@ -98,7 +99,7 @@ def dealer_roster(t: Tables) -> DataFrame:
     dealers = t.dealers.where(F.col("company_name").isNotNull())
     w = Window.partitionBy("scope").orderBy("name_key")
     return (
-        dealers.join(F.broadcast(by_distributor), "distributor_id")
+        dealers.join(small_lookup(by_distributor, bounded_by=t.scopes), "distributor_id")
         .withColumn("name_key", name_key("company_name"))
         .groupBy("scope", "name_key")
         .agg(F.min("company_name").alias("company_name"), F.count_distinct("dealer_id").alias("dealer_count"))

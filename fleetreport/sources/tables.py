@@ -99,9 +99,14 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one table stored as ``{tables_dir}/{name}.parquet``."""
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    return conform(df, SCHEMAS[name])
+    """Read one table stored as ``{tables_dir}/{name}.parquet`` with its declared schema.
+
+    The schema is given to the reader, so no file footer is opened on the
+    Spark driver to infer it: planning cost does not grow with the number of
+    files, and a file whose columns drift fails at the scan instead of
+    silently changing the plan.
+    """
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def load_tables(spark: SparkSession, tables_dir: str) -> Tables:
