@@ -61,21 +61,32 @@ def last_lock_line(raw_report: Column) -> Column:
     return drop_final_cr(F.try_element_at(lines, F.lit(-1)))
 
 
+def has_lock_line(raw_report: Column) -> Column:
+    """True when the log holds a lock line (false for a NULL log); nothing is extracted."""
+    return F.coalesce(raw_report.rlike(LOCK_LINE_PATTERN), F.lit(False))
+
+
 def joined_fields(fields: Column, positions: tuple[int, ...]) -> Column:
-    """Fields at 1-based ``positions`` joined by single spaces; missing ones count as empty."""
-    parts = [F.coalesce(F.try_element_at(fields, F.lit(p)), F.lit("")) for p in positions]
-    return F.concat_ws(" ", *parts)
+    """Fields at consecutive 1-based ``positions`` joined by single spaces; missing ones count as empty.
+
+    The array is padded with empty strings and sliced, so ``fields`` is
+    referenced once and evaluated once per row.  NULL when ``fields`` is NULL.
+    """
+    first, count = positions[0], len(positions)
+    if list(positions) != list(range(first, first + count)):
+        raise ValueError(f"positions must be consecutive: {positions}")
+    padded = F.concat(fields, F.array_repeat(F.lit(""), first + count - 1))
+    return F.array_join(F.slice(padded, first, count), " ")
 
 
 def lock_text(raw_report: Column, positions: tuple[int, ...] = (2, 3, 4, 5, 6, 7, 8)) -> Column:
     """Fields of the last lock line joined by spaces, nothing trimmed; NULL without a lock line.
 
     The default positions are event through text3; ``(6, 7, 8)`` gives the
-    three free-text fields only.
+    three free-text fields only.  The log is searched once and only the
+    matched line is split into fields.
     """
-    line = last_lock_line(raw_report)
-    text = joined_fields(csv_fields(line), positions)
-    return F.when(line.isNotNull(), text)
+    return joined_fields(csv_fields(last_lock_line(raw_report)), positions)
 
 
 def log_lines(raw_report: Column) -> Column:

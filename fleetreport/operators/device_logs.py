@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetreport.functions.logs import LOCK_CODE, LOG_FIELDS, csv_fields, lock_text, log_lines, record_code
+from fleetreport.functions.logs import LOCK_CODE, LOG_FIELDS, csv_fields, has_lock_line, lock_text, log_lines, record_code
 from fleetreport.functions.text import is_service_download
 from fleetreport.sources.tables import Tables
 
@@ -100,7 +100,7 @@ def lock_rate_by_dealer(t: Tables) -> DataFrame:
     rows = (
         t.device_reports.where(is_service_download())
         .select("report_id", "driver_id", F.trunc(F.to_date("imported"), "month").alias("month_start"),
-                lock_text(F.col("raw_report")).isNotNull().alias("locked"))
+                has_lock_line(F.col("raw_report")).alias("locked"))
         .dropDuplicates(["report_id"])
         .join(t.drivers.select("driver_id", "dealer_id"), "driver_id")
     )
