@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetreport.operators import activity as act
-from fleetreport.operators import dealers, device_logs, downloads as dl, lifecycle, periods as per, quality, scopes, trends
+from fleetreport.operators import dealers, device_logs, downloads as dl, inventory, lifecycle, periods as per, quality, scopes, trends
 from fleetreport.plans import manifest, reports
 from fleetreport.session import checkpoint_root, materialize
 from fleetreport.sources import ingest
@@ -204,6 +204,18 @@ def dealer_name_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dealers.dealer_name_groups(load_tables(spark, tables_dir))
 
 
+def duplicate_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inventory.duplicate_items(load_tables(spark, tables_dir))
+
+
+def inventory_by_dealer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inventory.inventory_by_dealer(load_tables(spark, tables_dir))
+
+
+def license_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inventory.license_collisions(load_tables(spark, tables_dir))
+
+
 def _run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the session's shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"

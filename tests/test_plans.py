@@ -1,5 +1,7 @@
 """Physical plans: no Python in the hot path, pruned scans and pushed filters."""
 
+import re
+
 from fleetreport import queries as q
 
 
@@ -25,3 +27,16 @@ def test_download_scan_pushes_the_date_range(spark, small_dir):
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "device_reports" in line]
     assert scans and all("imported" in s.split("PushedFilters")[1] for s in scans)
     assert all("raw_report" not in s for s in scans)
+
+
+def _windows(plan: str) -> list[str]:
+    return [line for line in plan.splitlines() if "Window [" in line]
+
+
+def test_windows_are_partitioned(spark, small_dir):
+    # A window without a partition key sorts all of its input in one task.
+    for query in (q.state_dealer_report, q.state_flat_report, q.distributor_daily_report,
+                  q.service_intervals, q.dealer_activity_ranking, q.active_dealers, q.dealer_roster):
+        windows = _windows(_plan(query(spark, small_dir)))
+        assert windows, query.__name__
+        assert all(re.search(r"Window \[.*\], \[.*\], \[", w) for w in windows), query.__name__

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from fleetreport import queries as q
-from fleetreport.operators import dealers, device_logs, lifecycle, periods, quality, report_sql, scopes, trends
+from fleetreport.operators import dealers, device_logs, inventory, lifecycle, periods, quality, report_sql, scopes, trends
 from fleetreport.plans import manifest, reports
 from fleetreport.sources import ingest
 from fleetreport.streaming import downloads as stream_dl
@@ -55,6 +55,9 @@ CASES = {
     "removal_notice_check": (q.removal_notice_check, quality.REMOVAL_NOTICE_CHECK_SQL),
     "dealer_labels": (q.dealer_labels, dealers.DEALER_LABELS_SQL),
     "dealer_name_groups": (q.dealer_name_groups, dealers.DEALER_NAME_GROUPS_SQL),
+    "duplicate_items": (q.duplicate_items, inventory.DUPLICATE_ITEMS_SQL),
+    "inventory_by_dealer": (q.inventory_by_dealer, inventory.INVENTORY_BY_DEALER_SQL),
+    "license_collisions": (q.license_collisions, inventory.LICENSE_COLLISIONS_SQL),
     "streaming_downloads": (q.streaming_downloads, stream_dl.STREAMING_DOWNLOADS_SQL),
     "streaming_lock_alerts": (q.streaming_lock_alerts, stream_dl.STREAMING_LOCK_ALERTS_SQL),
     "streaming_hourly_uploads": (q.streaming_hourly_uploads, hourly.STREAMING_HOURLY_UPLOADS_SQL),
@@ -72,7 +75,8 @@ def test_matches_reference_sql(spark, small_dir, name):
 # The dirty copy of the tables (nulls, repeated rows and keys) sits beside the scale folders.
 ODD_NAMES = ["installs", "removals", "downloads", "lock_codes", "report_activity", "device_log_events",
              "state_dealer_report", "state_flat_report", "distributor_daily_report", "report_manifest",
-             "duplicate_uploads", "late_arrivals", "upload_ingest", "request_validation"]
+             "duplicate_uploads", "late_arrivals", "upload_ingest", "request_validation", "duplicate_items",
+             "inventory_by_dealer", "license_collisions"]
 
 
 @pytest.mark.parametrize("name", ODD_NAMES)
