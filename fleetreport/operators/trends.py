@@ -106,6 +106,31 @@ def service_intervals(t: Tables) -> DataFrame:
         F.datediff("download_date", "previous_download_date").cast("int").alias("gap_days"))
 
 
+def upload_gaps(t: Tables, min_gap_days: int = 30) -> DataFrame:
+    """Pauses of more than ``min_gap_days`` calendar days between a driver's consecutive uploads.
+
+    Uploads of any type count, as for installs and removals; a driver whose
+    uploads stop and later resume is neither removed nor installed again by
+    the first/last-upload rule, so these pauses are listed for review.  Each
+    row is the upload that ends a pause, with the one before it; the dealer
+    is the driver's (null for drivers missing from ``drivers``).
+    """
+    uploads = (
+        t.device_reports.where(F.col("imported").isNotNull())
+        .select("report_id", "driver_id", "imported", F.to_date("imported").alias("upload_date"))
+        .dropDuplicates(["report_id"])
+    )
+    rows = previous_in_sequence(uploads, "driver_id", "upload_date", ["imported", "report_id"],
+                                ["report_id", "imported", "upload_date"])
+    gap = F.datediff("upload_date", "previous_upload_date")
+    return (
+        rows.where(gap > min_gap_days)
+        .join(t.drivers.select("driver_id", "dealer_id"), "driver_id", "left")
+        .select("driver_id", "dealer_id", "previous_report_id", F.col("previous_imported").alias("paused_at"),
+                "report_id", F.col("imported").alias("resumed_at"), gap.cast("int").alias("gap_days"))
+    )
+
+
 def overdue_services(t: Tables, as_of: dt.date | None = None, max_gap_days: int = 60) -> DataFrame:
     """Device holders whose last service download on or before ``as_of`` is over ``max_gap_days`` old.
 
@@ -312,3 +337,15 @@ ev AS (
 SELECT territory_id, m AS month_start, sum(i) AS installs, sum(r) AS removals, sum(d) AS downloads
 FROM ev GROUP BY ALL"""
 
+
+UPLOAD_GAPS_SQL = """
+WITH u AS (SELECT DISTINCT report_id, driver_id, imported FROM device_reports WHERE imported IS NOT NULL),
+seq AS (
+    SELECT *, lag(report_id) OVER w AS previous_report_id, lag(imported) OVER w AS paused_at
+    FROM u WINDOW w AS (PARTITION BY driver_id ORDER BY imported, report_id)
+)
+SELECT s.driver_id, d.dealer_id, s.previous_report_id, s.paused_at, s.report_id, s.imported AS resumed_at,
+       CAST(datediff('day', CAST(s.paused_at AS DATE), CAST(s.imported AS DATE)) AS INTEGER) AS gap_days
+FROM seq s LEFT JOIN drivers d ON d.driver_id = s.driver_id
+WHERE datediff('day', CAST(s.paused_at AS DATE), CAST(s.imported AS DATE)) > 30
+"""

@@ -152,6 +152,11 @@ def overdue_services(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.overdue_services(load_tables(spark, tables_dir), max_gap_days=60)
 
 
+def upload_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pauses of more than 30 days between a driver's consecutive uploads."""
+    return trends.upload_gaps(load_tables(spark, tables_dir), min_gap_days=30)
+
+
 def dealer_activity_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.dealer_activity_ranking(load_tables(spark, tables_dir))
 

@@ -45,6 +45,7 @@ CASES = {
     "program_durations": (q.program_durations, trends.PROGRAM_DURATIONS_SQL),
     "service_intervals": (q.service_intervals, trends.SERVICE_INTERVALS_SQL),
     "overdue_services": (q.overdue_services, trends.OVERDUE_SERVICES_SQL),
+    "upload_gaps": (q.upload_gaps, trends.UPLOAD_GAPS_SQL),
     "upload_volume_daily": (q.upload_volume_daily, trends.UPLOAD_VOLUME_DAILY_SQL),
     "install_cohort_retention": (q.install_cohort_retention, trends.INSTALL_COHORT_RETENTION_SQL),
     "territory_monthly_activity": (q.territory_monthly_activity, trends.TERRITORY_MONTHLY_ACTIVITY_SQL),
@@ -76,7 +77,7 @@ def test_matches_reference_sql(spark, small_dir, name):
 ODD_NAMES = ["installs", "removals", "downloads", "lock_codes", "report_activity", "device_log_events",
              "state_dealer_report", "state_flat_report", "distributor_daily_report", "report_manifest",
              "duplicate_uploads", "late_arrivals", "upload_ingest", "request_validation", "duplicate_items",
-             "inventory_by_dealer", "license_collisions"]
+             "inventory_by_dealer", "license_collisions", "upload_gaps"]
 
 
 @pytest.mark.parametrize("name", ODD_NAMES)
