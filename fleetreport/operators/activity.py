@@ -1,10 +1,11 @@
 """All four report sections for many scopes and periods in one plan.
 
-``report_activity`` reads the upload table twice: once for the per-driver
-first and last dates (two columns, whole history) and once, restricted to
-the requested date range, for service downloads with their lock code.
-Every scope and period of the run is answered from those two scans; the
-number of scans does not grow with scopes, dealers or downloads.
+``report_activity`` reads the upload table for the per-driver first and
+last dates (two columns, whole history, one partial aggregate shared by
+installs and removals) and, restricted to the requested date range, for
+service downloads with their lock code.  Every scope and period of the run
+is answered from those scans; their number does not grow with scopes,
+dealers or downloads.
 """
 
 from __future__ import annotations
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 
 from fleetreport.functions.text import name_key
 from fleetreport.operators.downloads import downloads_from, lock_codes_from, scoped_service_downloads
-from fleetreport.operators.lifecycle import first_last_dates, installs_from, removals_from
-from fleetreport.operators.periods import PERIOD_KEY, report_periods
+from fleetreport.operators.lifecycle import device_holders, first_last_dates
+from fleetreport.operators.periods import PERIOD_KEY, in_periods, report_periods
+from fleetreport.operators.scopes import scoped_drivers
 from fleetreport.sources.tables import Tables
 
 SECTIONS = ("installs", "removals", "downloads", "lock_codes")
@@ -27,18 +29,8 @@ ACTIVITY_COLUMNS = ["scope", "period_start", "period_end", "section", "company_n
 def report_activity(t: Tables, periods: DataFrame | None = None) -> DataFrame:
     """Union of installs, removals, downloads and lock codes over all valid requests."""
     periods = report_periods(t) if periods is None else periods
-    spans = first_last_dates(t.device_reports)
     service = scoped_service_downloads(t, periods, with_lock=True)
-    null_id = F.lit(None).cast("bigint")
     null_text = F.lit(None).cast("string")
-    inst = installs_from(t, spans, periods).select(
-        *PERIOD_KEY, F.lit("installs").alias("section"), "company_name", "dealer_id", "driver_id",
-        null_id.alias("report_id"), "full_name", "license_number", F.col("install_date").alias("activity_date"),
-        "sub_dealer", null_text.alias("detail"))
-    rem = removals_from(t, spans, periods).select(
-        *PERIOD_KEY, F.lit("removals").alias("section"), "company_name", "dealer_id", "driver_id",
-        null_id.alias("report_id"), "full_name", "license_number", F.col("removal_date").alias("activity_date"),
-        "sub_dealer", null_text.alias("detail"))
     dl = downloads_from(service).select(
         *PERIOD_KEY, F.lit("downloads").alias("section"), "company_name", "dealer_id", "driver_id",
         "report_id", "full_name", "license_number", F.col("download_date").alias("activity_date"),
@@ -47,7 +39,34 @@ def report_activity(t: Tables, periods: DataFrame | None = None) -> DataFrame:
         *PERIOD_KEY, F.lit("lock_codes").alias("section"), "company_name", "dealer_id", "driver_id",
         "report_id", "full_name", "license_number", F.col("service_date").alias("activity_date"),
         null_text.alias("sub_dealer"), F.col("lock_code").alias("detail"))
-    return inst.unionByName(rem).unionByName(dl).unionByName(lc)
+    return lifecycle_rows(t, periods).unionByName(dl).unionByName(lc)
+
+
+def lifecycle_rows(t: Tables, periods: DataFrame) -> DataFrame:
+    """Installs and removals as activity rows, from one aggregate of the whole upload history.
+
+    Each driver's first and last upload dates become two events, which are
+    joined to the driver's scopes and to the periods once.  Installs keep
+    every event; removals keep only drivers holding no device.  Computing
+    both sections in one branch keeps a single scan and shuffle of
+    ``(driver_id, imported)``: as two branches each would keep only the
+    aggregate it needs, and the two aggregates could not be shared.
+    """
+    events = first_last_dates(t.device_reports).select(
+        "driver_id",
+        F.explode(F.array(
+            F.struct(F.lit("installs").alias("section"), F.col("first_date").alias("activity_date")),
+            F.struct(F.lit("removals").alias("section"), F.col("last_date").alias("activity_date")),
+        )).alias("event"),
+    ).select("driver_id", "event.section", "event.activity_date")
+    holders = device_holders(t).distinct().withColumn("holds_device", F.lit(True))
+    members = scoped_drivers(t).join(holders, "driver_id", "left")
+    rows = in_periods(events.join(members, "driver_id"), periods, "activity_date")
+    rows = rows.where((F.col("section") == "installs") | F.col("holds_device").isNull())
+    return rows.select(
+        *PERIOD_KEY, "section", "company_name", "dealer_id", "driver_id", F.lit(None).cast("bigint").alias("report_id"),
+        "full_name", "license_number", "activity_date", F.col("employer_name").alias("sub_dealer"),
+        F.lit(None).cast("string").alias("detail"))
 
 
 def section_counts(activity: DataFrame) -> DataFrame:
