@@ -40,3 +40,11 @@ def test_windows_are_partitioned(spark, small_dir):
         windows = _windows(_plan(query(spark, small_dir)))
         assert windows, query.__name__
         assert all(re.search(r"Window \[.*\], \[.*\], \[", w) for w in windows), query.__name__
+
+
+def test_activity_scans_the_history_once(spark, small_dir):
+    # Installs and removals share one aggregate of (driver_id, imported) over the whole history.
+    plan = _plan(q.report_activity(spark, small_dir))
+    history = [line for line in plan.splitlines() if "FileScan parquet" in line and "device_reports" in line
+               and "ReadSchema: struct<driver_id:bigint,imported:timestamp_ntz>" in line]
+    assert len(history) == 1
