@@ -28,9 +28,15 @@ def new_run_id() -> str:
 
 
 def write_report(rows: DataFrame, path: str, partitions: list[str], run_id: str, fmt: str = "parquet") -> None:
-    """Write report rows partitioned by ``partitions``, replacing only those partitions."""
+    """Write report rows partitioned by ``partitions``, replacing only those partitions.
+
+    Rows are rebalanced by the partition columns: each report partition is
+    written by few tasks, and one that holds a large share of the rows (a
+    big flat-report section) is split across tasks by adaptive execution.
+    Readers order rows by the ordinal columns, not by file.
+    """
     (rows.withColumn("run_id", F.lit(run_id))
-     .repartition(*[F.col(c) for c in partitions])
+     .hint("rebalance", *partitions)
      .sortWithinPartitions(*[c for c in rows.columns if c.endswith("_ord")] or partitions)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partitions).format(fmt).save(path))

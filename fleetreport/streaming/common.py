@@ -46,9 +46,20 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def rebalanced(df: DataFrame, partitions: list[str]) -> DataFrame:
+    """``df`` regrouped by its output partition columns before a partitioned write.
+
+    Without it every task writes one file per partition value it holds
+    (tasks times dates files); the rebalance hint gathers each value into
+    few tasks, and adaptive execution splits a value that holds a large
+    share of the rows and merges small ones.
+    """
+    return df.hint("rebalance", *partitions) if partitions else df
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, partitions: list[str] | None = None) -> None:
     """Write one batch's rows under ``batch_id=<id>``, replacing that batch's earlier attempt."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    (rebalanced(df, partitions or []).withColumn("batch_id", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id", *(partitions or [])).parquet(path))
 
