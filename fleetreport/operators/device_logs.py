@@ -19,29 +19,43 @@ from fleetreport.sources.tables import Tables
 EVENT_COLUMNS = ["report_id", "driver_id", "upload_date", "line_no", *LOG_FIELDS, "field_count"]
 
 
-def last_lock_event(t: Tables) -> DataFrame:
-    """Per upload with a lock line, fields 2 to 8 of its last lock line joined by spaces."""
+def uploads_of(t: Tables, report_ids: DataFrame | None = None) -> DataFrame:
+    """The upload table, or only the uploads whose report_id is in ``report_ids``.
+
+    The lookup is a semi-join on the id, applied before any log is parsed;
+    a small id table is broadcast by the planner, a large one shuffled.
+    """
+    if report_ids is None:
+        return t.device_reports
+    return t.device_reports.join(report_ids.select("report_id"), "report_id", "left_semi")
+
+
+def last_lock_event(t: Tables, report_ids: DataFrame | None = None) -> DataFrame:
+    """Per upload with a lock line, fields 2 to 8 of its last lock line joined by spaces.
+
+    ``report_ids`` (a table with a ``report_id`` column) limits the result to those uploads.
+    """
     return (
-        t.device_reports.select("report_id", "driver_id", lock_text(F.col("raw_report")).alias("lock_text"))
+        uploads_of(t, report_ids).select("report_id", "driver_id", lock_text(F.col("raw_report")).alias("lock_text"))
         .where(F.col("lock_text").isNotNull())
         .dropDuplicates(["report_id"])
     )
 
 
-def last_lock_text(t: Tables) -> DataFrame:
+def last_lock_text(t: Tables, report_ids: DataFrame | None = None) -> DataFrame:
     """Per upload with a lock line, only text1 to text3 of its last lock line."""
     return (
-        t.device_reports.select("report_id", "driver_id",
+        uploads_of(t, report_ids).select("report_id", "driver_id",
                                 lock_text(F.col("raw_report"), (6, 7, 8)).alias("lock_text"))
         .where(F.col("lock_text").isNotNull())
         .dropDuplicates(["report_id"])
     )
 
 
-def _lines(t: Tables) -> DataFrame:
+def _lines(t: Tables, report_ids: DataFrame | None = None) -> DataFrame:
     """Every non-empty log line of every distinct upload, with its number and fields."""
     uploads = (
-        t.device_reports.where(F.col("raw_report").isNotNull())
+        uploads_of(t, report_ids).where(F.col("raw_report").isNotNull())
         .select("report_id", "driver_id", "imported", "raw_report")
         .dropDuplicates(["report_id"])
     )
@@ -55,9 +69,12 @@ def _lines(t: Tables) -> DataFrame:
     )
 
 
-def device_log_events(t: Tables) -> DataFrame:
-    """One row per non-empty log line with its positional fields and field count."""
-    lines = _lines(t)
+def device_log_events(t: Tables, report_ids: DataFrame | None = None) -> DataFrame:
+    """One row per non-empty log line with its positional fields and field count.
+
+    ``report_ids`` (a table with a ``report_id`` column) limits the result to those uploads.
+    """
+    lines = _lines(t, report_ids)
     fields = F.col("fields")
     cols = [record_code(fields[0]).alias("code")]
     cols += [F.try_element_at(fields, F.lit(i + 1)).alias(name) for i, name in enumerate(LOG_FIELDS) if i > 0]

@@ -6,6 +6,9 @@ not a server-side removal notice.  Its lock code is the text of the last
 the scan, before any shuffle, so the large ``raw_report`` column never moves
 between executors.  Redelivered copies of an upload are dropped after the
 filters, on the narrow remaining columns.
+
+The section queries take an optional ``dealer`` name that narrows them to
+that dealer's drivers, compared ignoring case and trailing spaces.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 from fleetreport.functions.logs import lock_text
 from fleetreport.functions.text import is_service_download, one_line
 from fleetreport.operators.periods import imported_window, in_periods, period_bounds, report_periods
-from fleetreport.operators.scopes import scoped_drivers
+from fleetreport.operators.scopes import dealer_only, scoped_drivers
 from fleetreport.session import materialize
 from fleetreport.sources.tables import Tables
 
@@ -59,15 +62,17 @@ def lock_codes_from(rows: DataFrame) -> DataFrame:
         *LOCK_CODE_COLUMNS[:-2], F.col("download_date").alias("service_date"), "lock_code")
 
 
-def downloads(t: Tables, periods: DataFrame | None = None) -> DataFrame:
+def downloads(t: Tables, periods: DataFrame | None = None, dealer: str | None = None) -> DataFrame:
     """Every service download of an in-scope driver uploaded in a requested period."""
     periods = materialize(report_periods(t)) if periods is None else periods
+    t = dealer_only(t, dealer)
     return downloads_from(scoped_service_downloads(t, periods))
 
 
-def lock_codes(t: Tables, periods: DataFrame | None = None) -> DataFrame:
+def lock_codes(t: Tables, periods: DataFrame | None = None, dealer: str | None = None) -> DataFrame:
     """The downloads whose device log holds a lock line, with the last such line's text."""
     periods = materialize(report_periods(t)) if periods is None else periods
+    t = dealer_only(t, dealer)
     uploads = t.device_reports
     window = imported_window(period_bounds(periods))
     rows = (

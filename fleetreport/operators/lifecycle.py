@@ -6,6 +6,9 @@ only ``driver_id`` and ``imported`` and is computed with partial (map-side)
 aggregation, so a driver that sends a large share of all uploads costs one
 row per input partition in the shuffle.  Dimensions are joined after the
 aggregate, never before it.
+
+The section queries take an optional ``dealer`` name that narrows them to
+that dealer's drivers, compared ignoring case and trailing spaces.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetreport.operators.periods import imported_window, in_periods, period_bounds, report_periods
-from fleetreport.operators.scopes import scoped_drivers
+from fleetreport.operators.scopes import dealer_only, scoped_drivers
 from fleetreport.session import materialize
 from fleetreport.sources.tables import Tables
 
@@ -74,31 +77,34 @@ def removals_from(t: Tables, spans: DataFrame, periods: DataFrame) -> DataFrame:
                        F.col("employer_name").alias("sub_dealer"))
 
 
-def installs(t: Tables, periods: DataFrame | None = None) -> DataFrame:
+def installs(t: Tables, periods: DataFrame | None = None, dealer: str | None = None) -> DataFrame:
     """Drivers whose first-ever upload falls in a requested period of their scope.
 
     Uploads after the latest period end cannot change a first upload that is
     inside a period, so they are filtered out at the scan.
     """
     periods = materialize(report_periods(t)) if periods is None else periods
+    t = dealer_only(t, dealer)
     uploads = t.device_reports.where(imported_window(period_bounds(periods), lower=False))
     return installs_from(t, first_last_dates(uploads), periods)
 
 
-def removals(t: Tables, periods: DataFrame | None = None) -> DataFrame:
+def removals(t: Tables, periods: DataFrame | None = None, dealer: str | None = None) -> DataFrame:
     """Drivers whose last-ever upload falls in a requested period and who hold no device.
 
     Uploads before the earliest period start cannot change a last upload that
     is inside a period, so they are filtered out at the scan.
     """
     periods = materialize(report_periods(t)) if periods is None else periods
+    t = dealer_only(t, dealer)
     uploads = t.device_reports.where(imported_window(period_bounds(periods), upper=False))
     return removals_from(t, first_last_dates(uploads), periods)
 
 
-def blocked_removals(t: Tables, periods: DataFrame | None = None) -> DataFrame:
+def blocked_removals(t: Tables, periods: DataFrame | None = None, dealer: str | None = None) -> DataFrame:
     """Drivers removals would list but drops because they still hold a product-1 item."""
     periods = materialize(report_periods(t)) if periods is None else periods
+    t = dealer_only(t, dealer)
     uploads = t.device_reports.where(imported_window(period_bounds(periods), upper=False))
     rows = in_periods(_scoped_dates(t, first_last_dates(uploads)), periods, "last_date")
     held = (

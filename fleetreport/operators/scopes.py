@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetreport.functions.text import name_key
 from fleetreport.operators.joins import small_lookup
 from fleetreport.sources.tables import Tables
 
@@ -35,6 +36,18 @@ def drivers_with_dealer(t: Tables) -> DataFrame:
     return t.drivers.join(dealers, "dealer_id")
 
 
+def dealer_only(t: Tables, dealer_name: str | None) -> Tables:
+    """The bundle narrowed to dealers named ``dealer_name``, ignoring case and trailing spaces.
+
+    Every report section reaches drivers through their dealer, so narrowing
+    the (small) dealer table narrows all of them; the upload scans are
+    unchanged.  ``None`` leaves the bundle as it is.
+    """
+    if dealer_name is None:
+        return t
+    return t.replace(dealers=t.dealers.where(name_key("company_name") == name_key(F.lit(dealer_name))))
+
+
 def scoped_drivers(t: Tables) -> DataFrame:
     """One row per (scope, driver) the scope covers, with dealer and distributor.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetreport.functions.logs import lock_text
 from fleetreport.operators.device_logs import device_log_events, last_lock_event, malformed_log_lines
-from fleetreport.sources.tables import tables_from_rows
+from fleetreport.sources.tables import load_tables, tables_from_rows
 
 # (raw_report, expected last lock text) pairs; the logs are made up for the test.
 LOCK_CASES = [
@@ -76,3 +76,14 @@ def test_last_lock_event_once_per_upload(spark):
     row = (7, 1, when, "Details", "ok", "2D,e")
     got = last_lock_event(_uploads(spark, [row, row])).collect()
     assert [(r.report_id, r.lock_text) for r in got] == [(7, "e      ")]
+
+
+def test_lookup_by_report_id(spark, small_dir):
+    t = load_tables(spark, small_dir)
+    full = last_lock_event(t)
+    ids = [r.report_id for r in full.orderBy("report_id").limit(5).collect()] + [-1]
+    wanted = spark.createDataFrame([(i,) for i in ids], "report_id bigint")
+    got = last_lock_event(t, wanted)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, full.where(F.col("report_id").isin(ids)).collect()))
+    lines = device_log_events(t, wanted)
+    assert lines.select("report_id").distinct().count() == 5
