@@ -84,3 +84,27 @@ def lock_codes(t: Tables, periods: DataFrame | None = None, dealer: str | None =
         .join(scoped_drivers(t), "driver_id")
     )
     return lock_codes_from(in_periods(rows, periods, "download_date"))
+
+
+REPEAT_LOCKOUT_COLUMNS = ["scope", "period_start", "period_end", "company_name", "dealer_id", "driver_id",
+                          "full_name", "license_number", "lock_downloads", "first_service_date", "last_service_date"]
+
+
+def repeat_lockouts(t: Tables, periods: DataFrame | None = None, min_downloads: int = 2,
+                    dealer: str | None = None) -> DataFrame:
+    """Per scope and period, drivers whose lock codes appear in ``min_downloads`` or more downloads.
+
+    A driver locked out again and again needs a technician's visit; the rows
+    come from the lock-code section and are counted per driver with a
+    partial aggregate.
+    """
+    rows = lock_codes(t, periods, dealer)
+    keys = ["scope", "period_start", "period_end", "company_name", "dealer_id", "driver_id", "full_name",
+            "license_number"]
+    return (
+        rows.groupBy(*keys)
+        .agg(F.count_distinct("report_id").alias("lock_downloads"),
+             F.min("service_date").alias("first_service_date"), F.max("service_date").alias("last_service_date"))
+        .where(F.col("lock_downloads") >= min_downloads)
+        .select(REPEAT_LOCKOUT_COLUMNS)
+    )

@@ -19,6 +19,15 @@ DOWNLOADS_SQL = REPORT_CTES + "\nSELECT * FROM downloads"
 LOCK_CODES_SQL = REPORT_CTES + "\nSELECT * FROM lock_codes"
 REPORT_ACTIVITY_SQL = REPORT_CTES + "\nSELECT * FROM activity"
 
+# Drivers with lock codes in two or more downloads of one scope and period.
+REPEAT_LOCKOUTS_SQL = REPORT_CTES + """
+SELECT scope, period_start, period_end, company_name, dealer_id, driver_id, full_name, license_number,
+       count(DISTINCT report_id) AS lock_downloads, min(service_date) AS first_service_date,
+       max(service_date) AS last_service_date
+FROM lock_codes
+GROUP BY scope, period_start, period_end, company_name, dealer_id, driver_id, full_name, license_number
+HAVING count(DISTINCT report_id) >= 2"""
+
 SECTION_COUNTS_SQL = REPORT_CTES + """
 SELECT scope, period_start, period_end, lower(rtrim(company_name)) AS name_key,
        count(*) FILTER (WHERE section = 'installs') AS installs,

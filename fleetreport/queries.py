@@ -66,6 +66,11 @@ def lock_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dl.lock_codes(load_tables(spark, tables_dir))
 
 
+def repeat_lockouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drivers with lock codes in two or more downloads of one requested scope and period."""
+    return dl.repeat_lockouts(load_tables(spark, tables_dir), min_downloads=2)
+
+
 def last_lock_event(spark: SparkSession, tables_dir: str) -> DataFrame:
     return device_logs.last_lock_event(load_tables(spark, tables_dir))
 

@@ -24,6 +24,7 @@ CASES = {
     "blocked_removals": (q.blocked_removals, report_sql.BLOCKED_REMOVALS_SQL),
     "downloads": (q.downloads, report_sql.DOWNLOADS_SQL),
     "lock_codes": (q.lock_codes, report_sql.LOCK_CODES_SQL),
+    "repeat_lockouts": (q.repeat_lockouts, report_sql.REPEAT_LOCKOUTS_SQL),
     "last_lock_event": (q.last_lock_event, device_logs.LAST_LOCK_EVENT_SQL),
     "last_lock_text": (q.last_lock_text, device_logs.LAST_LOCK_TEXT_SQL),
     "device_log_events": (q.device_log_events, device_logs.DEVICE_LOG_EVENTS_SQL),
@@ -77,7 +78,7 @@ def test_matches_reference_sql(spark, small_dir, name):
 ODD_NAMES = ["installs", "removals", "downloads", "lock_codes", "report_activity", "device_log_events",
              "state_dealer_report", "state_flat_report", "distributor_daily_report", "report_manifest",
              "duplicate_uploads", "late_arrivals", "upload_ingest", "request_validation", "duplicate_items",
-             "inventory_by_dealer", "license_collisions", "upload_gaps"]
+             "inventory_by_dealer", "license_collisions", "upload_gaps", "repeat_lockouts"]
 
 
 @pytest.mark.parametrize("name", ODD_NAMES)
