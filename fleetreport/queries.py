@@ -23,46 +23,57 @@ from fleetreport.streaming.common import table_glob
 
 
 def report_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each valid request `(scope, cadence, as_of)` with its period start, end and label."""
     return per.report_periods(load_tables(spark, tables_dir))
 
 
 def request_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every request that cannot run (null date, unknown cadence, unknown scope) and why."""
     return per.request_validation(load_tables(spark, tables_dir))
 
 
 def scoped_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The drivers each scope key covers, with dealer and distributor."""
     return scopes.scoped_drivers(load_tables(spark, tables_dir))
 
 
 def scoped_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every upload of an in-scope driver, with its scope, driver and dealer."""
     return scopes.scoped_uploads(load_tables(spark, tables_dir))
 
 
 def scope_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drivers counted in two or more scopes."""
     return scopes.scope_overlap(load_tables(spark, tables_dir))
 
 
 def driver_upload_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each driver's first and last upload over the whole history, and upload count."""
     return lifecycle.driver_upload_span(load_tables(spark, tables_dir))
 
 
 def installs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per requested scope and period, the in-scope drivers whose first-ever upload falls in the period."""
     return lifecycle.installs(load_tables(spark, tables_dir))
 
 
 def removals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per requested scope and period, drivers whose last-ever upload falls in the period and who hold no device."""
     return lifecycle.removals(load_tables(spark, tables_dir))
 
 
 def blocked_removals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drivers whose last upload is in the period but who still hold a device, with the serials."""
     return lifecycle.blocked_removals(load_tables(spark, tables_dir))
 
 
 def downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per requested scope and period, the service downloads uploaded in the period, removal notices excepted."""
     return dl.downloads(load_tables(spark, tables_dir))
 
 
 def lock_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per requested scope and period, the downloads whose device log has a lock line, with its text."""
     return dl.lock_codes(load_tables(spark, tables_dir))
 
 
@@ -72,83 +83,102 @@ def repeat_lockouts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def last_lock_event(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per upload, the fields of the last lock line of its device log, joined by spaces."""
     return device_logs.last_lock_event(load_tables(spark, tables_dir))
 
 
 def last_lock_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per upload, only the three free-text fields of the last lock line of its device log."""
     return device_logs.last_lock_text(load_tables(spark, tables_dir))
 
 
 def device_log_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per log line with its eight positional fields."""
     return device_logs.device_log_events(load_tables(spark, tables_dir))
 
 
 def log_code_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and uploads per record code, with short and long line counts."""
     return device_logs.log_code_profile(load_tables(spark, tables_dir))
 
 
 def malformed_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log lines that do not have exactly eight fields."""
     return device_logs.malformed_log_lines(load_tables(spark, tables_dir))
 
 
 def lock_event_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly counts of all lock lines by event name."""
     return device_logs.lock_event_trend(load_tables(spark, tables_dir))
 
 
 def lock_rate_by_dealer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly share of service downloads that carry a lock event, per dealer."""
     return device_logs.lock_rate_by_dealer(load_tables(spark, tables_dir))
 
 
 def report_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All four sections in one long table, computed in one plan."""
     t = load_tables(spark, tables_dir)
     return act.report_activity(t, materialize(per.report_periods(t))).select(act.ACTIVITY_COLUMNS)
 
 
 def section_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per section for each scope, period and dealer name."""
     t = load_tables(spark, tables_dir)
     return act.section_counts(act.report_activity(t, materialize(per.report_periods(t))))
 
 
 def active_dealers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dealer names with any install, removal or download, in first-seen order."""
     t = load_tables(spark, tables_dir)
     return act.active_dealers(act.report_activity(t, materialize(per.report_periods(t))))
 
 
 def dealer_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All dealer names of each distributor scope, sorted."""
     return reports.dealer_roster(load_tables(spark, tables_dir))
 
 
 def state_dealer_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state scope and period, rows grouped by dealer with dealer, section and row ordinals."""
     return reports.state_dealer_report(load_tables(spark, tables_dir))
 
 
 def state_flat_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state scope and period, one flat report across dealers."""
     return reports.state_flat_report(load_tables(spark, tables_dir))
 
 
 def distributor_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per distributor scope, the whole roster with a `No data` row in each empty section."""
     return reports.distributor_daily_report(load_tables(spark, tables_dir))
 
 
 def report_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per report: layout, period, file stem, subject, summary and whether it has data."""
     t = load_tables(spark, tables_dir)
     periods = materialize(per.report_periods(t))
     return manifest.report_manifest(t, periods, act.report_activity(t, periods))
 
 
 def monthly_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Install, removal, download and lock-code counts per scope and month over the whole history."""
     return trends.monthly_history(load_tables(spark, tables_dir))
 
 
 def installed_base_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drivers with a device in service at each month end, per dealer."""
     return trends.installed_base_by_month(load_tables(spark, tables_dir))
 
 
 def program_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dealer, how long drivers stay in the program."""
     return trends.program_durations(load_tables(spark, tables_dir))
 
 
 def service_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days between consecutive service downloads of each driver."""
     return trends.service_intervals(load_tables(spark, tables_dir))
 
 
@@ -163,66 +193,82 @@ def upload_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dealer_activity_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per scope and period, the ten dealer names with the most downloads."""
     return trends.dealer_activity_ranking(load_tables(spark, tables_dir))
 
 
 def upload_volume_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily uploads per dealer and type class."""
     return trends.upload_volume_daily(load_tables(spark, tables_dir))
 
 
 def approx_active_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dealer and month, exact uploads and a sketch estimate of distinct uploading drivers."""
     return trends.approx_active_drivers(load_tables(spark, tables_dir))
 
 
 def approx_service_interval_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dealer, approximate median and 90th percentile of days between service downloads."""
     return trends.approx_service_interval_quantiles(load_tables(spark, tables_dir))
 
 
 def install_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drivers by install month still uploading N months later."""
     return trends.install_cohort_retention(load_tables(spark, tables_dir))
 
 
 def territory_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same counts per territory and month, independent of scope presets."""
     return trends.territory_monthly_activity(load_tables(spark, tables_dir))
 
 
 def orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows reports drop because a driver, dealer or distributor reference is missing."""
     return quality.orphan_references(load_tables(spark, tables_dir))
 
 
 def duplicate_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploads delivered more than once, and distinct uploads that look identical."""
     return quality.duplicate_uploads(load_tables(spark, tables_dir))
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploads that arrived after later-timed uploads, with how late."""
     return quality.late_arrivals(load_tables(spark, tables_dir))
 
 
 def report_type_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upload types as stored and which variants count as service downloads."""
     return quality.report_type_profile(load_tables(spark, tables_dir))
 
 
 def removal_notice_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drivers with a server-side removal notice who kept uploading."""
     return quality.removal_notice_check(load_tables(spark, tables_dir))
 
 
 def dealer_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """31-character dealer labels, flagging labels shared by different dealers."""
     return dealers.dealer_labels(load_tables(spark, tables_dir))
 
 
 def dealer_name_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dealer ids whose names merge in reports (differ only in case or trailing spaces)."""
     return dealers.dealer_name_groups(load_tables(spark, tables_dir))
 
 
 def duplicate_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inventory items entered more than once under new ids, with the first id and copies."""
     return inventory.duplicate_items(load_tables(spark, tables_dir))
 
 
 def inventory_by_dealer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items per holder's dealer and product, with distinct serials, holders and unassigned stock."""
     return inventory.inventory_by_dealer(load_tables(spark, tables_dir))
 
 
 def license_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drivers whose licence numbers agree once case, spaces and punctuation are ignored."""
     return inventory.license_collisions(load_tables(spark, tables_dir))
 
 
@@ -232,7 +278,7 @@ def _run_folder(spark: SparkSession, job: str) -> str:
 
 
 def streaming_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streams the upload table through the download job and returns everything it emitted."""
+    """Each service download emitted once, with driver and dealer, as upload files arrive."""
     t = load_tables(spark, tables_dir)
     run = _run_folder(spark, "streaming_downloads")
     stream_dl.stream_downloads(spark, table_glob(tables_dir, "device_reports"), t.drivers, t.dealers,
@@ -241,6 +287,7 @@ def streaming_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_lock_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alert per service download whose device log has a lock line, as upload files arrive."""
     run = _run_folder(spark, "streaming_lock_alerts")
     stream_dl.stream_lock_alerts(spark, table_glob(tables_dir, "device_reports"), f"{run}/sink",
                                  f"{run}/checkpoint")
@@ -248,6 +295,7 @@ def streaming_lock_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_hourly_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly upload counts per type class, updated when late uploads arrive."""
     run = _run_folder(spark, "streaming_hourly_uploads")
     hourly.stream_hourly_uploads(spark, table_glob(tables_dir, "device_reports"), f"{run}/sink",
                                  f"{run}/checkpoint")
@@ -255,6 +303,7 @@ def streaming_hourly_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def driver_last_seen_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A per-driver first/last-upload table merged batch by batch."""
     run = _run_folder(spark, "driver_last_seen_upsert")
     upsert.stream_last_seen(spark, table_glob(tables_dir, "device_reports"), f"{run}/table", f"{run}/checkpoint")
     return upsert.read_last_seen(spark, f"{run}/table")
