@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetreport.functions.logs import LOCK_CODE, LOG_FIELDS, csv_fields, has_lock_line, lock_text, log_lines, record_code
+from fleetreport.functions.logs import (LOCK_CODE, LOG_FIELDS, csv_fields, has_lock_line, lock_text,
+                                        log_lines, record_code)
 from fleetreport.functions.text import is_service_download
 from fleetreport.sources.tables import Tables
 

@@ -12,7 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetreport.operators import activity as act
-from fleetreport.operators import dealers, device_logs, downloads as dl, inventory, lifecycle, periods as per, quality, scopes, trends
+from fleetreport.operators import (dealers, device_logs, downloads as dl, inventory, lifecycle,
+                                   periods as per, quality, scopes, trends)
 from fleetreport.plans import manifest, reports
 from fleetreport.session import checkpoint_root, materialize
 from fleetreport.sources import ingest

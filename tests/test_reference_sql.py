@@ -5,7 +5,8 @@ import os
 import pytest
 
 from fleetreport import queries as q
-from fleetreport.operators import dealers, device_logs, inventory, lifecycle, periods, quality, report_sql, scopes, trends
+from fleetreport.operators import (dealers, device_logs, inventory, lifecycle, periods, quality, report_sql,
+                                   scopes, trends)
 from fleetreport.plans import manifest, reports
 from fleetreport.sources import ingest
 from fleetreport.streaming import downloads as stream_dl
