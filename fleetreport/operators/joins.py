@@ -28,10 +28,18 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 100_000
 
 _checked: "weakref.WeakKeyDictionary[DataFrame, dict[int, bool]]" = weakref.WeakKeyDictionary()
+_counted: "weakref.WeakKeyDictionary[DataFrame, int]" = weakref.WeakKeyDictionary()
+
+
+def remember_rows(df: DataFrame, rows: int) -> None:
+    """Record the exact row count of ``df``, measured by a job that ran anyway, for later checks."""
+    _counted[df] = rows
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """True when ``df`` holds at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
+    if df in _counted:
+        return _counted[df] <= max_rows
     answers = _checked.setdefault(df, {})
     if max_rows not in answers:
         answers[max_rows] = df.limit(max_rows + 1).count() <= max_rows

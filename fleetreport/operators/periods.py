@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetreport.functions.dates import CADENCES, period_end, period_label, period_start
-from fleetreport.operators.joins import small_lookup
+from fleetreport.operators.joins import remember_rows, small_lookup
 from fleetreport.sources.tables import Tables
 
 PERIOD_KEY = ["scope", "period_start", "period_end"]
@@ -71,10 +71,13 @@ def period_bounds(periods: DataFrame) -> tuple[dt.date, dt.date] | None:
     """Earliest start and latest end over all periods (one aggregated row).
 
     Used to add a literal date range to fact scans so that Parquet row groups
-    and import-date partitions outside every period are skipped.
+    and import-date partitions outside every period are skipped.  The same
+    job counts the periods, which later decides their broadcast.
     """
-    row = periods.agg(F.min("period_start").alias("lo"), F.max("period_end").alias("hi")).first()
-    if row is None or row["lo"] is None:
+    row = periods.agg(F.min("period_start").alias("lo"), F.max("period_end").alias("hi"),
+                      F.count("*").alias("n")).first()
+    remember_rows(periods, row["n"])
+    if row["lo"] is None:
         return None
     return row["lo"], row["hi"]
 

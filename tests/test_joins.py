@@ -38,3 +38,12 @@ def test_bound_taken_from_the_source_table(spark):
     hinted = small_lookup(grouped, max_rows=20, bounded_by=source)
     assert hinted is grouped  # the source holds 50 rows, over the bound of 20
     assert small_lookup(grouped, max_rows=50, bounded_by=source) is not grouped
+
+
+def test_remembered_count_decides_without_a_job(spark):
+    from fleetreport.operators.joins import remember_rows
+
+    df = spark.range(5)
+    remember_rows(df, 1_000)
+    assert not fits_broadcast(df, max_rows=10)
+    assert fits_broadcast(df, max_rows=1_000)
