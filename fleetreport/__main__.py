@@ -58,8 +58,11 @@ def main(argv: list[str] | None = None) -> int:
     spark = _session(args)
     if args.command == "reports":
         from fleetreport.plans.jobs import run_reports
-        from fleetreport.sources.tables import load_tables
+        from fleetreport.sources.tables import check_columns, load_tables
 
+        missing = {name: cols for name, cols in check_columns(spark, args.tables).items() if cols}
+        if missing:
+            parser.error(f"input tables lack declared columns: {missing}")
         run_id = run_reports(spark, load_tables(spark, args.tables), args.out, strict=args.strict)
         print(run_id)
         return 0

@@ -102,13 +102,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table stored as ``{tables_dir}/{name}.parquet`` with its declared schema.
 
     The schema is given to the reader, so no file footer is opened on the
-    Spark driver to infer it: planning cost does not grow with the number of
-    files, and a file whose columns drift fails at the scan instead of
-    silently changing the plan.
+    Spark driver to infer it and the plan does not depend on what the files
+    happen to hold.  A column stored with another type fails at the scan; a
+    column missing from a file reads as NULL, so sources must carry every
+    declared column (``check_columns`` verifies that when wanted).
     """
     return spark.read.schema(SCHEMAS[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def check_columns(spark: SparkSession, tables_dir: str) -> dict[str, list[str]]:
+    """Declared columns missing from each stored table (empty lists when all are there).
+
+    Reads each table's stored schema (one file footer per table), for use
+    before a run on a new source.
+    """
+    missing = {}
+    for name, schema in SCHEMAS.items():
+        stored = set(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").columns)
+        missing[name] = [f.name for f in schema.fields if f.name not in stored]
+    return missing
+
+
 def load_tables(spark: SparkSession, tables_dir: str) -> Tables:
     """Read all seven tables from one folder."""
     return Tables(**{name: read_table(spark, tables_dir, name) for name in TABLE_NAMES})

@@ -48,3 +48,4 @@ def test_validation_reasons_and_duplicates(spark):
     assert len(check_requests(t)) == 6
     with pytest.raises(InvalidRequests):
         check_requests(t, strict=True)
+
