@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetreport.operators.joins import small_lookup
+from fleetreport.operators.joins import BROADCAST_MAX_ROWS
 
 
 def numbered(df: DataFrame, group: list[str], order: list[str], name: str,
@@ -96,6 +96,9 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, name: str,
         bucketed.groupBy("_range").agg(F.max(value_col).alias("_range_max"))
         .withColumn("_before", F.max("_range_max").over(earlier)).drop("_range_max")
     )
-    return (bucketed.join(small_lookup(ranges), "_range")
+    # one row per range: at most (hi - lo) // width + 1 rows, known without running anything
+    ranges_at_most = (hi - lo) // width + 1
+    ranges = F.broadcast(ranges) if ranges_at_most <= BROADCAST_MAX_ROWS else ranges
+    return (bucketed.join(ranges, "_range")
             .withColumn(name, F.greatest("_inside", "_before"))
             .drop("_range", "_inside", "_before"))
