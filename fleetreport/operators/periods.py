@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetreport.functions.dates import CADENCES, period_end, period_label, period_start
-from fleetreport.operators.joins import remember_rows, small_lookup
+from fleetreport.operators.joins import BROADCAST_MAX_ROWS, fits_broadcast, remember_rows, small_lookup
 from fleetreport.sources.tables import Tables
 
 PERIOD_KEY = ["scope", "period_start", "period_end"]
@@ -82,16 +82,25 @@ def period_bounds(periods: DataFrame) -> tuple[dt.date, dt.date] | None:
     return row["lo"], row["hi"]
 
 
-def in_periods(df: DataFrame, periods: DataFrame, date_col: str) -> DataFrame:
+def in_periods(df: DataFrame, periods: DataFrame, date_col: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Attach every period of the row's scope that contains ``date_col``.
 
-    The period table holds one row per request, so it is broadcast (after a
-    bounded size check) and the join is a hash join on scope with a range
-    condition; the fact side is never shuffled for it.
+    The period table holds one row per request, so it is normally broadcast
+    (after a bounded size check) and the join is a hash join on scope with a
+    range condition; the fact side is never shuffled for it.  Beyond
+    ``max_rows`` periods, each period is expanded into its days and joined
+    on (scope, day), a shuffle join whose key spreads the rows of a scope
+    over many tasks.
     """
-    p = small_lookup(distinct_periods(periods), bounded_by=periods)
-    cond = (df["scope"] == p["scope"]) & df[date_col].between(p["period_start"], p["period_end"])
-    return df.join(p, cond).drop(p["scope"])
+    p = distinct_periods(periods)
+    if fits_broadcast(periods, max_rows):
+        p = F.broadcast(p)
+        cond = (df["scope"] == p["scope"]) & df[date_col].between(p["period_start"], p["period_end"])
+        return df.join(p, cond).drop(p["scope"])
+    days = p.select("scope", "period_start", "period_end",
+                    F.explode(F.sequence("period_start", "period_end")).alias("_day"))
+    cond = (df["scope"] == days["scope"]) & (df[date_col] == days["_day"])
+    return df.join(days, cond).drop(days["scope"], days["_day"])
 
 
 def imported_window(bounds: tuple[dt.date, dt.date] | None, lower: bool = True, upper: bool = True):

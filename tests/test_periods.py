@@ -49,3 +49,26 @@ def test_validation_reasons_and_duplicates(spark):
     with pytest.raises(InvalidRequests):
         check_requests(t, strict=True)
 
+
+
+def test_period_join_beyond_the_broadcast_bound(spark):
+    from pyspark.sql import functions as F
+
+    from fleetreport.operators.periods import in_periods
+
+    periods = spark.createDataFrame(
+        [("tn", dt.date(2024, 2, 1), dt.date(2024, 2, 29)), ("tn", dt.date(2024, 2, 26), dt.date(2024, 3, 3)),
+         ("az", dt.date(2024, 2, 29), dt.date(2024, 2, 29))],
+        "scope string, period_start date, period_end date")
+    rows = spark.createDataFrame(
+        [(1, "tn", dt.date(2024, 2, 27)), (2, "tn", dt.date(2024, 3, 3)), (3, "az", dt.date(2024, 2, 29)),
+         (4, "az", dt.date(2024, 3, 1)), (5, "tn", None), (6, None, dt.date(2024, 2, 27))],
+        "driver_id bigint, scope string, d date")
+    small = in_periods(rows, periods, "d")
+    large = in_periods(rows, periods, "d", max_rows=1)
+    assert small.columns == large.columns
+    def collect(df):
+        return sorted(tuple(r) for r in df.orderBy(F.col("driver_id")).collect())
+
+    assert collect(small) == collect(large)
+    assert [r[0] for r in collect(small)] == [1, 1, 2, 3]
