@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetreport.operators import activity as act
 from fleetreport.operators import (dealers, device_logs, downloads as dl, inventory, lifecycle,
                                    periods as per, quality, scopes, trends)
-from fleetreport.plans import manifest, reports
+from fleetreport.plans import manifest, reports, summary
 from fleetreport.session import checkpoint_root, materialize
 from fleetreport.sources import ingest
 from fleetreport.sources.tables import load_tables
@@ -163,6 +163,11 @@ def report_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return manifest.report_manifest(t, periods, act.report_activity(t, periods))
 
 
+def dealer_period_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per request and dealer name group, section counts of the period next to the period before it."""
+    return summary.dealer_period_summary(load_tables(spark, tables_dir))
+
+
 def monthly_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Install, removal, download and lock-code counts per scope and month over the whole history."""
     return trends.monthly_history(load_tables(spark, tables_dir))

@@ -7,7 +7,7 @@ import pytest
 from fleetreport import queries as q
 from fleetreport.operators import (dealers, device_logs, inventory, lifecycle, periods, quality, report_sql,
                                    scopes, trends)
-from fleetreport.plans import manifest, reports
+from fleetreport.plans import manifest, reports, summary
 from fleetreport.sources import ingest
 from fleetreport.streaming import downloads as stream_dl
 from fleetreport.streaming import hourly, upsert
@@ -43,6 +43,7 @@ CASES = {
     "state_flat_report": (q.state_flat_report, reports.STATE_FLAT_REPORT_SQL),
     "distributor_daily_report": (q.distributor_daily_report, reports.DISTRIBUTOR_DAILY_REPORT_SQL),
     "report_manifest": (q.report_manifest, manifest.REPORT_MANIFEST_SQL),
+    "dealer_period_summary": (q.dealer_period_summary, summary.DEALER_PERIOD_SUMMARY_SQL),
     "installed_base_by_month": (q.installed_base_by_month, trends.INSTALLED_BASE_BY_MONTH_SQL),
     "program_durations": (q.program_durations, trends.PROGRAM_DURATIONS_SQL),
     "service_intervals": (q.service_intervals, trends.SERVICE_INTERVALS_SQL),
@@ -79,7 +80,8 @@ def test_matches_reference_sql(spark, small_dir, name):
 ODD_NAMES = ["installs", "removals", "downloads", "lock_codes", "report_activity", "device_log_events",
              "state_dealer_report", "state_flat_report", "distributor_daily_report", "report_manifest",
              "duplicate_uploads", "late_arrivals", "upload_ingest", "request_validation", "duplicate_items",
-             "inventory_by_dealer", "license_collisions", "upload_gaps", "repeat_lockouts"]
+             "inventory_by_dealer", "license_collisions", "upload_gaps", "repeat_lockouts",
+             "dealer_period_summary"]
 
 
 @pytest.mark.parametrize("name", ODD_NAMES)
