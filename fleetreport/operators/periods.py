@@ -51,9 +51,10 @@ def check_requests(t: Tables, strict: bool = False) -> list:
 
 def report_periods(t: Tables) -> DataFrame:
     """One row per distinct valid request with its period bounds and label."""
-    r = _requests_with_scope_flag(t).where(
-        F.col("scope_known") & F.col("as_of").isNotNull() & F.col("cadence").isin(*CADENCES)
-    )
+    # a semi-join keeps each request once however many rows its scope key has
+    r = (t.report_requests.select("scope", "cadence", "as_of").distinct()
+         .where(F.col("as_of").isNotNull() & F.col("cadence").isin(*CADENCES))
+         .join(small_lookup(t.scopes.select("scope"), bounded_by=t.scopes), "scope", "left_semi"))
     start = period_start(F.col("cadence"), F.col("as_of"))
     return (
         r.select("scope", "cadence", "as_of", start.alias("period_start"))
