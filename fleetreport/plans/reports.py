@@ -2,8 +2,9 @@
 
 A workbook of sheets, sections and rows becomes rows carrying
 ``dealer_ord``, ``section_ord`` and ``row_ord``; a writer or a reader sorts
-by them.  Row numbers are computed with ``numbered`` so a section that holds
-a large share of all rows is still numbered by many tasks.
+by them.  Row numbers are computed with ``numbered``, bucketed down to one
+customer name on one day, so a section or a dealer that holds a large share
+of all rows is still numbered by many tasks.
 """
 
 from __future__ import annotations
@@ -75,7 +76,7 @@ def dealer_report_rows(activity: DataFrame) -> DataFrame:
         .join(groups, PERIOD_KEY + ["name_key"])
         .withColumn("section_ord", _section_ord(DEALER_SECTION_ORDER))
     )
-    rows = numbered(rows, PERIOD_KEY + ["name_key", "section"], ROW_ORDER, "row_ord")
+    rows = numbered(rows, PERIOD_KEY + ["name_key", "section"], ROW_ORDER, "row_ord", bucket_depth=2)
     return rows.select(
         *PERIOD_KEY, "name_key", "company_name",
         F.substring("company_name", 1, LABEL_LENGTH).alias("dealer_label"),
@@ -87,7 +88,7 @@ def flat_report_rows(activity: DataFrame) -> DataFrame:
     """Flat layout: all dealers, NULL names included, numbered per section."""
     rows = activity.withColumn("name_key", name_key("company_name")) \
         .withColumn("section_ord", _section_ord(FLAT_SECTION_ORDER))
-    rows = numbered(rows, PERIOD_KEY + ["section"], ["name_key"] + ROW_ORDER, "row_ord", bucket_depth=2)
+    rows = numbered(rows, PERIOD_KEY + ["section"], ["name_key"] + ROW_ORDER, "row_ord", bucket_depth=3)
     return rows.select(
         *PERIOD_KEY, "company_name", "section", "section_ord", "row_ord", "driver_id", "report_id", "full_name",
         "license_number", "activity_date", "sub_dealer", "detail", F.lit(False).alias("is_placeholder"))
@@ -116,7 +117,7 @@ def distributor_report_rows(t: Tables, activity: DataFrame, periods: DataFrame)
         .withColumn("name_key", name_key("company_name")).drop("company_name", "dealer_id")
         .join(requested, PERIOD_KEY + ["name_key"])
     )
-    rows = numbered(rows, PERIOD_KEY + ["name_key", "section"], ROW_ORDER, "row_ord").withColumn(
+    rows = numbered(rows, PERIOD_KEY + ["name_key", "section"], ROW_ORDER, "row_ord", bucket_depth=2).withColumn(
         "is_placeholder", F.lit(False))
     slots = requested.withColumn("section", F.explode(F.array(*[F.lit(s) for s in DISTRIBUTOR_SECTION_ORDER])))
     empty = slots.join(rows.select(*PERIOD_KEY, "name_key", "section").distinct(),
