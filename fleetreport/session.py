@@ -32,13 +32,16 @@ def build_session(master: str | None = None, app_name: str = "fleetreport", **co
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``; the cluster names it.  Jobs never fall
-    back to a machine-local folder: without the setting they fail.
+    Read from the session: ``spark.checkpoint.dir`` (the cluster names it),
+    else the folder set on the SparkContext with ``setCheckpointDir``.  Jobs
+    never fall back to a machine-local folder: without either they fail.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         raise ValueError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
-    spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
