@@ -63,3 +63,16 @@ def test_ordinals_are_dense(spark, small_dir):
         F.count("*").alias("n"), F.max("row_ord").alias("top"), F.count_distinct("row_ord").alias("distinct"))
     for r in rows.collect():
         assert r.n == r.top == r.distinct
+
+
+def test_at_most_one_install_and_removal_per_scope_over_disjoint_periods(spark, small_dir):
+    # every calendar month of the history, for every scope key: disjoint periods covering all uploads
+    t = load_tables(spark, small_dir)
+    months = F.sequence(F.lit(dt.date(2022, 12, 1)), F.lit(dt.date(2025, 1, 1)), F.expr("INTERVAL 1 MONTH"))
+    periods = (t.scopes.select("scope").distinct()
+               .select("scope", F.explode(months).alias("period_start"))
+               .withColumn("period_end", F.last_day("period_start")))
+    for section in (installs, removals):
+        rows = section(t, periods)
+        assert rows.count() > 0
+        assert rows.groupBy("scope", "driver_id").count().where("count > 1").count() == 0, section.__name__
