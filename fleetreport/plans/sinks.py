@@ -63,3 +63,18 @@ def read_report(spark: SparkSession, report_path: str, manifest_path: str, layou
     )
     rows = spark.read.parquet(report_path)
     return rows.join(current, ["scope", "period_start", "period_end", "run_id"], "left_semi")
+
+
+def report_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows a report gained (``added``) and lost (``dropped``) between two versions of it.
+
+    Typical use: the current stored rows of a report against freshly computed
+    ones, to explain a rerun (a later upload or a newly assigned device
+    erases a past removal).  Ordinal columns and the run id are left out of
+    the comparison, since ordinals move whenever rows come or go; repeated
+    rows are compared by their number of copies.
+    """
+    cols = [c for c in after.columns if c != "run_id" and not c.endswith("_ord")]
+    old, new = before.select(cols), after.select(cols)
+    return (new.exceptAll(old).withColumn("change", F.lit("added"))
+            .unionByName(old.exceptAll(new).withColumn("change", F.lit("dropped"))))

@@ -4,8 +4,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from fleetreport.operators.activity import report_activity
 from fleetreport.plans import sinks
 from fleetreport.plans.jobs import ReportPaths, run_reports
+from fleetreport.plans.reports import dealer_report_rows
 from tests.fixtures import AS_OF, UPLOADS, golden_tables
 
 
@@ -35,3 +37,21 @@ def test_run_and_rerun(spark, scratch):
     assert current.count() == 5 and {r.run_id for r in current.collect()} == {"run-2"}
     az = current.where("scope = 'az' AND layout = 'dealer'").first()
     assert az.has_data is False and az.period_start == dt.date(2024, 2, 1)
+
+
+def test_changes_between_report_versions(spark, scratch):
+    requests = [("tn", "monthly", AS_OF)]
+    t = golden_tables(spark, requests)
+    run_reports(spark, t, scratch, run_id="run-1")
+    paths = ReportPaths(scratch)
+    stored = sinks.read_report(spark, paths.dealer, paths.manifest, "dealer")
+    before = spark.createDataFrame(stored.collect(), stored.schema)  # kept apart from the files a rerun replaces
+
+    fewer = [u for u in UPLOADS if u[0] not in (31, 32)]
+    t2 = t.replace(device_reports=spark.createDataFrame(fewer, t.device_reports.schema))
+    fresh = dealer_report_rows(report_activity(t2))
+
+    changes = sinks.report_changes(before, fresh).collect()
+    assert changes and {r.change for r in changes} == {"dropped"}
+    assert {r.name_key for r in changes} == {"alder"}
+    assert sinks.report_changes(before, before).count() == 0
