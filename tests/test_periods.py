@@ -72,3 +72,33 @@ def test_period_join_beyond_the_broadcast_bound(spark):
 
     assert collect(small) == collect(large)
     assert [r[0] for r in collect(small)] == [1, 1, 2, 3]
+
+
+def _python_period(cadence, as_of):
+    """The period rules written with the standard library, for comparison."""
+    if cadence == "daily":
+        start = as_of - dt.timedelta(days=1)
+        return start, start
+    if cadence == "weekly":
+        # the last Monday strictly before the day six days earlier, then the six days after it
+        anchor = as_of - dt.timedelta(days=6)
+        start = anchor - dt.timedelta(days=anchor.weekday() or 7)
+        return start, start + dt.timedelta(days=6)
+    first = as_of.replace(day=1)
+    end = first - dt.timedelta(days=1)
+    return end.replace(day=1), end
+
+
+def test_period_rules_on_every_day_of_a_decade(spark):
+    from pyspark.sql import functions as F
+
+    from fleetreport.functions.dates import period_end, period_start
+
+    days = spark.range(0, (dt.date(2029, 1, 1) - dt.date(2018, 1, 1)).days).select(
+        F.date_add(F.lit(dt.date(2018, 1, 1)), F.col("id").cast("int")).alias("as_of"))
+    rows = days.select("as_of", F.explode(F.array(*[F.lit(c) for c in ("daily", "weekly", "monthly")])).alias("cadence")) \
+        .withColumn("start", period_start(F.col("cadence"), F.col("as_of"))) \
+        .withColumn("end", period_end(F.col("cadence"), F.col("start"))).collect()
+    assert len(rows) == 3 * 4018
+    for r in rows:
+        assert (r.start, r.end) == _python_period(r.cadence, r.as_of), (r.cadence, r.as_of)
