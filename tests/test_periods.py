@@ -96,7 +96,8 @@ def test_period_rules_on_every_day_of_a_decade(spark):
 
     days = spark.range(0, (dt.date(2029, 1, 1) - dt.date(2018, 1, 1)).days).select(
         F.date_add(F.lit(dt.date(2018, 1, 1)), F.col("id").cast("int")).alias("as_of"))
-    rows = days.select("as_of", F.explode(F.array(*[F.lit(c) for c in ("daily", "weekly", "monthly")])).alias("cadence")) \
+    cadences = F.array(*[F.lit(c) for c in ("daily", "weekly", "monthly")])
+    rows = days.select("as_of", F.explode(cadences).alias("cadence")) \
         .withColumn("start", period_start(F.col("cadence"), F.col("as_of"))) \
         .withColumn("end", period_end(F.col("cadence"), F.col("start"))).collect()
     assert len(rows) == 3 * 4018
