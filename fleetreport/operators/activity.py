@@ -26,8 +26,12 @@ ACTIVITY_COLUMNS = ["scope", "period_start", "period_end", "section", "company_n
                     "report_id", "full_name", "license_number", "activity_date", "sub_dealer", "detail"]
 
 
-def report_activity(t: Tables, periods: DataFrame | None = None) -> DataFrame:
-    """Union of installs, removals, downloads and lock codes over all valid requests."""
+def report_activity(t: Tables, periods: DataFrame | None = None, spans: DataFrame | None = None) -> DataFrame:
+    """Union of installs, removals, downloads and lock codes over all valid requests.
+
+    ``spans`` may pass in ``first_last_dates`` of the uploads when the caller
+    has computed it already.
+    """
     periods = report_periods(t) if periods is None else periods
     service = scoped_service_downloads(t, periods, with_lock=True)
     null_text = F.lit(None).cast("string")
@@ -39,10 +43,10 @@ def report_activity(t: Tables, periods: DataFrame | None = None) -> DataFrame:
         *PERIOD_KEY, F.lit("lock_codes").alias("section"), "company_name", "dealer_id", "driver_id",
         "report_id", "full_name", "license_number", F.col("service_date").alias("activity_date"),
         null_text.alias("sub_dealer"), F.col("lock_code").alias("detail"))
-    return lifecycle_rows(t, periods).unionByName(dl).unionByName(lc)
+    return lifecycle_rows(t, periods, spans).unionByName(dl).unionByName(lc)
 
 
-def lifecycle_rows(t: Tables, periods: DataFrame) -> DataFrame:
+def lifecycle_rows(t: Tables, periods: DataFrame, spans: DataFrame | None = None) -> DataFrame:
     """Installs and removals as activity rows, from one aggregate of the whole upload history.
 
     Each driver's first and last upload dates become two events, which are
@@ -52,7 +56,8 @@ def lifecycle_rows(t: Tables, periods: DataFrame) -> DataFrame:
     ``(driver_id, imported)``: as two branches each would keep only the
     aggregate it needs, and the two aggregates could not be shared.
     """
-    events = first_last_dates(t.device_reports).select(
+    spans = first_last_dates(t.device_reports) if spans is None else spans
+    events = spans.select(
         "driver_id",
         F.explode(F.array(
             F.struct(F.lit("installs").alias("section"), F.col("first_date").alias("activity_date")),

@@ -20,15 +20,20 @@ from fleetreport.operators.downloads import downloads as scoped_downloads
 from fleetreport.operators.lifecycle import device_holders, first_last_dates
 from fleetreport.operators.ordering import previous_in_sequence
 from fleetreport.operators.periods import PERIOD_KEY, report_periods
+from fleetreport.session import materialize
 from fleetreport.sources.tables import Tables
 
 
-def history_months(t: Tables) -> tuple[dt.date, dt.date] | None:
-    """First days of the months of the earliest and latest non-null ``imported`` (one aggregated row)."""
-    row = t.device_reports.agg(F.min("imported").alias("lo"), F.max("imported").alias("hi")).first()
+def history_months(spans: DataFrame) -> tuple[dt.date, dt.date] | None:
+    """First days of the months of the earliest and latest upload, from per-driver first and last dates.
+
+    ``spans`` is ``first_last_dates`` of the uploads (one row per driver), so
+    the range costs an aggregate over drivers, not another scan of the uploads.
+    """
+    row = spans.agg(F.min("first_date").alias("lo"), F.max("last_date").alias("hi")).first()
     if row is None or row["lo"] is None:
         return None
-    return row["lo"].date().replace(day=1), row["hi"].date().replace(day=1)
+    return row["lo"].replace(day=1), row["hi"].replace(day=1)
 
 
 def _month_series(lo: dt.date, hi: dt.date) -> F.Column:
@@ -37,7 +42,8 @@ def _month_series(lo: dt.date, hi: dt.date) -> F.Column:
 
 def monthly_history(t: Tables) -> DataFrame:
     """Install, removal, download and lock-code counts per scope and calendar month, zeros included."""
-    months = history_months(t)
+    spans = materialize(first_last_dates(t.device_reports))
+    months = history_months(spans)
     keys = t.scopes.select("scope").distinct()
     if months is None:
         return keys.select("scope", F.lit(None).cast("date").alias("month_start"),
@@ -47,7 +53,7 @@ def monthly_history(t: Tables) -> DataFrame:
         .withColumn("period_end", F.last_day("period_start"))
     )
     counts = (
-        report_activity(t, periods).groupBy("scope", "period_start")
+        report_activity(t, periods, spans=spans).groupBy("scope", "period_start")
         .agg(*[F.count_if(F.col("section") == s).alias(s) for s in SECTIONS])
     )
     return (
@@ -57,9 +63,10 @@ def monthly_history(t: Tables) -> DataFrame:
     )
 
 
-def registered_spans(t: Tables) -> DataFrame:
+def registered_spans(t: Tables, spans: DataFrame | None = None) -> DataFrame:
     """First and last upload dates of drivers present in ``drivers``, with their dealer and territory."""
-    return first_last_dates(t.device_reports).join(
+    spans = first_last_dates(t.device_reports) if spans is None else spans
+    return spans.join(
         t.drivers.select("driver_id", "dealer_id", "territory_id"), "driver_id")
 
 
@@ -211,8 +218,9 @@ def approx_service_interval_quantiles(t: Tables) -> DataFrame:
 
 def install_cohort_retention(t: Tables) -> DataFrame:
     """Per install month and months since: cohort size and drivers still uploading then."""
-    months = history_months(t)
-    spans = registered_spans(t).select(
+    all_spans = materialize(first_last_dates(t.device_reports))
+    months = history_months(all_spans)
+    spans = registered_spans(t, all_spans).select(
         F.trunc("first_date", "month").alias("install_month"), F.trunc("last_date", "month").alias("last_month"))
     if months is None:
         return spans.select("install_month", F.lit(0).alias("months_after"), F.lit(0).cast("bigint").alias(
