@@ -1,7 +1,7 @@
 """Command line: run the report job, or write one named query's result.
 
     python -m fleetreport [--master URL] reports --tables DIR --out DIR [--strict]
-    python -m fleetreport query NAME --tables DIR --out DIR [--format parquet]
+    python -m fleetreport query NAME --tables DIR --out DIR [--format parquet] [--dealer NAME]
     python -m fleetreport list
 
 The checkpoint folder is read from the session's ``spark.checkpoint.dir``;
@@ -23,6 +23,15 @@ def named_queries() -> dict:
             if fn.__module__ == queries.__name__ and not name.startswith("_")}
 
 
+def dealer_sections() -> dict:
+    """The section queries that take a dealer name, by query name."""
+    from fleetreport.operators import downloads, lifecycle
+
+    return {"installs": lifecycle.installs, "removals": lifecycle.removals,
+            "blocked_removals": lifecycle.blocked_removals, "downloads": downloads.downloads,
+            "lock_codes": downloads.lock_codes, "repeat_lockouts": downloads.repeat_lockouts}
+
+
 def _session(args):
     from fleetreport.session import build_session
 
@@ -48,6 +57,7 @@ def main(argv: list[str] | None = None) -> int:
     one.add_argument("--tables", required=True)
     one.add_argument("--out", required=True)
     one.add_argument("--format", default="parquet")
+    one.add_argument("--dealer", help="narrow a section query to one dealer name (case and trailing spaces ignored)")
 
     sub.add_parser("list", help="print the names of the queries")
     args = parser.parse_args(argv)
@@ -69,7 +79,16 @@ def main(argv: list[str] | None = None) -> int:
     fn = named_queries().get(args.name)
     if fn is None:
         parser.error(f"unknown query {args.name!r}; see 'list'")
-    fn(spark, args.tables).write.mode("overwrite").format(args.format).save(args.out)
+    if args.dealer is None:
+        result = fn(spark, args.tables)
+    else:
+        from fleetreport.sources.tables import load_tables
+
+        section = dealer_sections().get(args.name)
+        if section is None:
+            parser.error(f"--dealer applies to: {', '.join(sorted(dealer_sections()))}")
+        result = section(load_tables(spark, args.tables), dealer=args.dealer)
+    result.write.mode("overwrite").format(args.format).save(args.out)
     return 0
 
 

@@ -2,7 +2,11 @@
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from fleetreport.__main__ import main, named_queries
+from fleetreport.functions.text import name_key
 
 
 def test_every_query_is_listed(capsys):
@@ -26,3 +30,20 @@ def test_report_job_writes_every_layout(spark, small_dir, scratch, capsys):
     assert main(["reports", "--tables", small_dir, "--out", out]) == 0
     assert capsys.readouterr().out.strip()
     assert sorted(os.listdir(out)) == ["dealer_report", "distributor_report", "flat_report", "manifest"]
+
+
+def test_section_query_for_one_dealer(spark, small_dir, scratch):
+    everyone = spark.read.parquet(_write(spark, small_dir, scratch, "all", []))
+    name = everyone.where(F.col("company_name").isNotNull()).orderBy("company_name").first()["company_name"]
+    one = spark.read.parquet(_write(spark, small_dir, scratch, "one", ["--dealer", name.upper() + " "]))
+    expected = everyone.where(name_key("company_name") == name_key(F.lit(name)))
+    assert one.count() == expected.count() > 0
+    with pytest.raises(SystemExit):
+        main(["query", "report_periods", "--tables", small_dir, "--out", os.path.join(scratch, "x"),
+              "--dealer", name])
+
+
+def _write(spark, small_dir, scratch, label, extra):
+    out = os.path.join(scratch, label)
+    assert main(["query", "downloads", "--tables", small_dir, "--out", out, *extra]) == 0
+    return out
