@@ -36,8 +36,10 @@ def _session(args):
     from fleetreport.session import build_session
 
     spark = build_session(master=args.master)
-    if args.checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", args.checkpoint_dir)
+    # the setting is fixed once a session runs; the folder goes on the SparkContext instead
+    if (args.checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None)
+            and spark.sparkContext.getCheckpointDir() is None):
+        spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
     return spark
 
 
