@@ -23,10 +23,11 @@ def _rows(n=400, seed=7):
 def test_numbered_matches_row_number(spark):
     df = spark.createDataFrame(_rows(), "g string, d date, name string, id long")
     order = ["d", "name", "id"]
-    got = numbered(df, ["g"], order, "n", bucket_depth=2).select("id", "n")
     w = Window.partitionBy("g").orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    want = df.withColumn("n", F.row_number().over(w)).select("id", "n")
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    want = sorted(map(tuple, df.withColumn("n", F.row_number().over(w)).select("id", "n").collect()))
+    for depth in (1, 2, 3):
+        got = numbered(df, ["g"], order, "n", bucket_depth=depth).select("id", "n")
+        assert sorted(map(tuple, got.collect())) == want, depth
 
 
 def test_previous_in_sequence_matches_lag(spark):
