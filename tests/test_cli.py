@@ -47,3 +47,15 @@ def _write(spark, small_dir, scratch, label, extra):
     out = os.path.join(scratch, label)
     assert main(["query", "downloads", "--tables", small_dir, "--out", out, *extra]) == 0
     return out
+
+
+def test_report_job_refuses_tables_missing_a_column(spark, small_dir, scratch):
+    copy = os.path.join(scratch, "tables")
+    os.makedirs(copy)
+    for name in os.listdir(small_dir):
+        if name != "dealers.parquet":
+            os.symlink(os.path.join(small_dir, name), os.path.join(copy, name))
+    spark.read.parquet(f"{small_dir}/dealers.parquet").drop("distributor_id").write.parquet(f"{copy}/dealers.parquet")
+    with pytest.raises(SystemExit):
+        main(["reports", "--tables", copy, "--out", os.path.join(scratch, "out")])
+    assert not os.path.exists(os.path.join(scratch, "out"))
