@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fleetreport.llm import decontamination, packing, quality, secrets, shards, simhash, transducer
+from fleetreport.llm.tokens import tokenizer_path
+from fleetreport.session import checkpoint_root
 
-from fleetreport.llm import decontamination, quality, secrets, simhash
+VOCABULARY, END_OF_TEXT = "byte_bpe_50k.json", 50256
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -29,3 +36,22 @@ def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def simhash_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint of every document and the group of near duplicates it belongs to."""
     return simhash.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def training_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as binary token shards in training order; returns where each sequence went."""
+    folder = f"{checkpoint_root(spark)}/training-shards-{uuid.uuid4().hex}"
+    return shards.write_shards(_table(spark, tables_dir, "documents"), folder, tokenizer_path(VOCABULARY),
+                               end=END_OF_TEXT)
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents cut and packed into sequences of 1024 tokens; one row per piece."""
+    return packing.packed(_table(spark, tables_dir, "documents"), tokenizer_path(VOCABULARY)).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a training sequence."""
+    return (transducer.token_counts(_table(spark, tables_dir, "documents"), tokenizer_path(VOCABULARY))
+            .withColumn("over_limit", F.col("n_tokens") > packing.SEQUENCE))
