@@ -70,8 +70,9 @@ def measured(docs: DataFrame, text: str = "text", stratum: str = "lang") -> Data
         F.size("lines").alias("n_lines"),
         F.regexp_count("text", F.lit("[A-Z]")).alias("n_capitals"))
     share = lambda part, whole: F.col(part) / F.greatest(F.col(whole), F.lit(1))
+    # The row number keeps filters on the verdict above this step: pushed below, they would compute it per word.
     return counts.select(
-        "row", "stratum", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        F.monotonically_increasing_id().alias("row_no"), "row", "stratum", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         share("n_symbols", "word_chars").alias("symbol_share"),
         share("n_dup_lines", "n_lines").alias("repeated_line_share"),
         share("n_repeat_words", "n_words").alias("repeated_word_share"),
@@ -156,4 +157,4 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     measures = measured(docs)
     cutoffs = learned_cutoffs(measures.select(F.col("row.doc_id").alias("doc_id"), "*").drop("row"), labels)
-    return judged(measures, cutoffs).where("kept").select("row.*")
+    return judged(measures, cutoffs).where(F.col("kept") & (F.col("row_no") >= 0)).select("row.*")

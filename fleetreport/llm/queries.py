@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetreport.llm import decontamination, packing, quality, secrets, shards, simhash, transducer
+from fleetreport.llm import (decontamination, languages, packing, quality, scoring, secrets, shards, simhash,
+                             transducer)
 from fleetreport.llm.tokens import tokenizer_path
 from fleetreport.session import checkpoint_root
 
@@ -55,3 +56,21 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it is longer than a training sequence."""
     return (transducer.token_counts(_table(spark, tables_dir, "documents"), tokenizer_path(VOCABULARY))
             .withColumn("over_limit", F.col("n_tokens") > packing.SEQUENCE))
+
+
+def _held_out(parts: int, part: int):
+    """Whether a document belongs to the part that is kept from learning, by a checksum of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
+
+
+def text_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from two thirds of the labelled ones."""
+    docs = _table(spark, tables_dir, "documents")
+    model = languages.fitted(docs.where(~_held_out(3, 1)))
+    return languages.identified(docs, model).select("doc_id", _held_out(3, 1).alias("held_out"), "lang_pred", "score")
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of every document under a unigram and an attention model, learned from six sevenths of them."""
+    docs = _table(spark, tables_dir, "documents").withColumn("held_out", _held_out(7, 2))
+    return scoring.scored(docs, tokenizer_path(VOCABULARY))

@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetreport.llm.storage import stored
-from fleetreport.llm.words import whole_text
+from fleetreport.llm.words import row_key, whole_text
+from fleetreport.operators.joins import small_lookup
 
 REACH = 200
 BIN = 1024
@@ -152,3 +153,33 @@ def secret_report(docs: DataFrame) -> DataFrame:
         "doc_id", count("assign"), count("access"), count("hex"),
         F.sha2(_listed("certain"), 256).alias("base_sha256"), _listed("spans").alias("spans"),
         (F.size("spans") - F.size("certain")).cast("long").alias("n_linked"))
+
+
+def redacted(docs: DataFrame, mark: str = "<secret>") -> DataFrame:
+    """The rows of ``docs`` with every reported span of ``text`` replaced by ``mark``, and ``n_chars`` counted anew.
+
+    Overlapping spans become one mark.  Texts without spans, null ones too, and all other columns stay as they are.
+    """
+    keyed = docs.select(row_key("doc_id", "text").alias("doc_id"), "text")
+    spans = (secret_spans(keyed).where(F.size("spans") > 0).dropDuplicates(["doc_id"])
+             .select(F.col("doc_id").alias("key"), F.explode("spans").alias("s")).select("key", "s.start", "s.stop"))
+    earlier = Window.partitionBy("key").orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
+    cuts = stored(
+        spans.withColumn("done", F.coalesce(F.max("stop").over(earlier), F.lit(0)))
+        .where((F.col("stop") > F.col("done")))
+        .groupBy("key").agg(F.sort_array(F.collect_list(F.struct(
+            F.greatest("start", "done").alias("start"), "stop", (F.col("start") < F.col("done")).alias("joined")))).alias("cuts")),
+        "secret-cuts")
+
+    text, number = F.col("row.text"), lambda c: c.cast("int")
+    before = lambda i: F.coalesce(F.get("cuts", i - 1)["stop"], F.lit(0))
+    part = lambda cut, i: F.concat(F.substring(text, number(before(i) + 1), number(cut["start"] - before(i))),
+                                   F.when(cut["joined"], "").otherwise(mark))
+    rest = F.substring(text, number(F.element_at("cuts", -1)["stop"] + 1), F.length(text))
+    clean = F.when(F.col("cuts").isNull(), text).otherwise(F.concat(F.array_join(F.transform("cuts", part), ""), rest))
+    joined = (docs.select(F.struct("*").alias("row"), row_key("doc_id", "text").alias("key"))
+              .join(small_lookup(cuts), "key", "left").withColumn("clean", clean))
+    return joined.select(*[
+        F.col("clean").alias("text") if name == "text"
+        else F.when(F.col("cuts").isNull(), F.col("row.n_chars")).otherwise(F.length("clean")).cast(kind).alias(name)
+        if name == "n_chars" else F.col("row").getField(name).alias(name) for name, kind in docs.dtypes])
