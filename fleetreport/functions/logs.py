@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 LOG_FIELDS = ("code", "event", "date_stamp", "time_stamp", "event_code", "text1", "text2", "text3")
 
 # One field followed by its comma: a quoted field (quotes doubled inside) or
-# any run of non-commas.  Applied to ``line + ','`` it yields every field.
-FIELD_PATTERN = r'("(?:[^"]|"")*"|[^,]*),'
+# any run of non-commas.  Applied to ``line + ','`` it yields every field.  The
+# possessive quantifiers never give characters back, so fields of any length are matched without recursion.
+QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+FIELD_PATTERN = rf'({QUOTED}|[^,]*),'
 
 # A whole lock line: the first field is ``2D`` once every space is removed,
 # bare or quoted, optionally followed by more fields.  Line feeds are the only
@@ -39,7 +41,7 @@ def drop_final_cr(line: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """A quoted field loses its outer quotes and has doubled quotes halved."""
-    quoted = field.rlike(r'^"(?:[^"]|"")*"$')
+    quoted = field.rlike(rf"^{QUOTED}\z")
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(quoted, inner).otherwise(field)
 

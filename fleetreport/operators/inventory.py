@@ -64,7 +64,7 @@ def inventory_by_dealer(t: Tables) -> DataFrame:
 
 def license_key(license_number: Column) -> Column:
     """A licence number compared loosely: letters and digits only, upper-cased; leading zeros kept."""
-    return F.upper(F.regexp_replace(license_number, r"[^0-9A-Za-z]", ""))
+    return F.upper(F.regexp_replace(license_number, r"[^\p{L}\p{N}]", ""))
 
 
 def license_collisions(t: Tables) -> DataFrame:
@@ -106,7 +106,7 @@ GROUP BY d.dealer_id, i.product_id
 # Drivers sharing a loosely compared licence number (DuckDB dialect).
 LICENSE_COLLISIONS_SQL = """
 WITH k AS (
-    SELECT *, upper(regexp_replace(license_number, '[^0-9A-Za-z]', '', 'g')) AS license_key FROM drivers
+    SELECT *, upper(regexp_replace(license_number, '[^\p{L}\p{N}]', '', 'g')) AS license_key FROM drivers
 ),
 g AS (SELECT license_key, count(*) AS drivers_sharing FROM k
       WHERE license_key IS NOT NULL AND license_key <> '' GROUP BY license_key HAVING count(*) > 1)

@@ -9,14 +9,16 @@ executor afterwards costs a re-read rather than a re-run of the lineage.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetreport.operators.activity import report_activity
 from fleetreport.operators.periods import check_requests, report_periods
 from fleetreport.plans import manifest as mf
 from fleetreport.plans import reports, sinks
-from fleetreport.session import checkpoint_root
+from fleetreport.session import materialize
 from fleetreport.sources.tables import Tables
 
 
@@ -44,25 +46,59 @@ class ReportPaths:
 
 
 def run_reports(spark: SparkSession, t: Tables, out_root: str, run_id: str | None = None,
-                strict: bool = False, **wording: str) -> str:
-    """Build and write every report the requests ask for; returns the run id.
+                strict: bool = False, layouts: tuple[str, ...] = tuple(sinks.LAYOUTS), **wording: str) -> str:
+    """Build and store every report the requests ask for, in the given layouts; returns the run id.
 
-    Invalid requests are listed before anything runs and, in strict mode,
-    stop the run.
+    Invalid requests are listed before anything runs and, in strict mode, stop the run.  The manifest is written
+    last: until then readers keep seeing the earlier reports.
     """
     check_requests(t, strict=strict)
     run_id = run_id or sinks.new_run_id()
-    checkpoint_root(spark)
-    periods = report_periods(t).checkpoint(eager=True)
-    activity = report_activity(t, periods).checkpoint(eager=True)
+    periods = report_periods(t)
+    if "distributor" not in layouts:
+        periods = reports.state_periods(t, periods)
+    elif len(layouts) == 1:
+        periods = reports.distributor_periods(t, periods)
+    periods = materialize(periods)
+    activity = materialize(report_activity(t, periods))
     paths = ReportPaths(out_root.rstrip("/"))
 
-    state_activity = activity.join(reports.territory_scopes(t), "scope", "left_semi")
-    sinks.write_report(reports.dealer_report_rows(state_activity), paths.dealer, sinks.DEALER_PARTITIONS, run_id)
-    sinks.write_report(reports.flat_report_rows(state_activity), paths.flat, sinks.FLAT_PARTITIONS, run_id)
-    dist = periods.join(reports.distributor_scopes(t), "scope", "left_semi")
-    dist_activity = activity.join(reports.distributor_scopes(t), "scope", "left_semi")
-    sinks.write_report(reports.distributor_report_rows(t, dist_activity, dist), paths.distributor,
-                       sinks.DISTRIBUTOR_PARTITIONS, run_id)
-    sinks.write_manifest(mf.report_manifest(t, periods, activity, **wording), paths.manifest, run_id)
+    state = activity.join(reports.territory_scopes(t), "scope", "left_semi")
+    if "dealer" in layouts:
+        sinks.write_report(reports.dealer_report_rows(state), paths.dealer, "dealer", run_id)
+    if "flat" in layouts:
+        sinks.write_report(reports.flat_report_rows(state), paths.flat, "flat", run_id)
+    if "distributor" in layouts:
+        scopes = reports.distributor_scopes(t)
+        rows = reports.distributor_report_rows(t, activity.join(scopes, "scope", "left_semi"),
+                                               periods.join(scopes, "scope", "left_semi"))
+        sinks.write_report(rows, paths.distributor, "distributor", run_id)
+    manifest = mf.report_manifest(t, periods, activity, **wording).where(F.col("layout").isin(*layouts))
+    sinks.write_manifest(manifest, paths.manifest, run_id)
     return run_id
+
+
+def stored_report(spark: SparkSession, t: Tables, out_root: str, layout: str) -> DataFrame:
+    """Store one layout of every requested report under ``out_root`` and return the rows read back."""
+    run_reports(spark, t, out_root, layouts=(layout,))
+    paths = ReportPaths(out_root.rstrip("/"))
+    return sinks.read_report(spark, getattr(paths, layout), paths.manifest, layout).drop("run_id")
+
+
+def report_run(spark: SparkSession, t: Tables, out_root: str) -> DataFrame:
+    """Store every requested report in each layout, then count what the store holds for each."""
+    run_reports(spark, t, out_root)
+    paths = ReportPaths(out_root.rstrip("/"))
+    key = sinks.REPORT_KEY
+    reports_run = (sinks.current_manifest(spark, paths.manifest).groupBy(*key)
+                   .agg(F.max("has_data").alias("stored")))
+    in_section = lambda name: F.count_if((F.col("section") == name) & ~F.col("is_placeholder")).alias(name)
+    counted = [
+        sinks.read_report(spark, getattr(paths, layout), paths.manifest, layout)
+        .groupBy(F.lit(layout).alias("layout"), *key[1:])
+        .agg(F.count_distinct(F.lower(F.rtrim("company_name"))).alias("dealers"), in_section("installs"),
+             in_section("removals"), in_section("lock_codes"), in_section("downloads"),
+             F.count_if("is_placeholder").alias("placeholders"))
+        for layout in sinks.LAYOUTS]
+    counts = reduce(DataFrame.unionByName, counted)
+    return reports_run.join(counts, key, "left").fillna(0).select(*key, "stored", *counts.columns[len(key):])

@@ -1,10 +1,8 @@
-"""Writers for report tables and the manifest, and readers that keep the current run.
+"""Stored reports: every run keeps its rows apart, and the manifest says which run is current.
 
-Report rows are written with dynamic partition overwrite, so a rerun
-replaces exactly the partitions it writes.  A partition whose dealer or
-section vanished since an earlier run would stay behind; every row therefore
-carries its ``run_id`` and readers keep only rows of the run the manifest
-records as current for that report.
+A run writes its rows under its own ``run_id`` folder and its manifest rows last.  Readers take, for each layout,
+scope and period, the run whose manifest was written last.  So a rerun replaces the whole report at once, whatever
+dealers vanished since, and a run that stops midway changes nothing that readers see.
 """
 
 from __future__ import annotations
@@ -15,53 +13,68 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-DEALER_PARTITIONS = ["scope", "period_start", "period_end", "name_key"]
-FLAT_PARTITIONS = ["scope", "period_start", "period_end", "section"]
-DISTRIBUTOR_PARTITIONS = ["scope", "period_start", "period_end", "name_key"]
-
-REPORT_KEY = ["layout", "scope", "cadence", "as_of"]
+from fleetreport.streaming.common import path_exists
+
+_REQUEST = "scope string, period_start date, period_end date"
+_DRIVER = ("section string, section_ord int, row_ord int, driver_id bigint, report_id bigint, full_name string, "
+           "license_number string, activity_date date, sub_dealer string, detail string, is_placeholder boolean")
+# The columns of each layout, and those that name the folders its rows are written to.
+LAYOUTS = {
+    "dealer": (f"{_REQUEST}, name_key string, company_name string, dealer_label string, dealer_ord int, {_DRIVER}",
+               ["scope", "period_start", "name_key"]),
+    "flat": (f"{_REQUEST}, company_name string, {_DRIVER}", ["scope", "period_start", "section"]),
+    "distributor": (f"{_REQUEST}, name_key string, company_name string, dealer_ord int, {_DRIVER}",
+                    ["scope", "period_start", "name_key"]),
+}
+MANIFEST_SCHEMA = ("layout string, scope string, cadence string, as_of date, period_start date, period_end date, "
+                   "file_stem string, subject string, summary string, has_data boolean, run_id string, "
+                   "written_at timestamp")
+REPORT_KEY = ["layout", "scope", "period_start", "period_end"]
 
 
 def new_run_id() -> str:
-    """A sortable, unique run id: UTC time then a random suffix."""
+    """A unique run id: UTC time then a random suffix."""
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
-def write_report(rows: DataFrame, path: str, partitions: list[str], run_id: str, fmt: str = "parquet") -> None:
-    """Write report rows partitioned by ``partitions``, replacing only those partitions.
+def write_report(rows: DataFrame, path: str, layout: str, run_id: str) -> None:
+    """Write one run's rows of a layout; a repeated attempt of the same run replaces them.
 
-    Rows are rebalanced by the partition columns: each report partition is
-    written by few tasks, and one that holds a large share of the rows (a
-    big flat-report section) is split across tasks by adaptive execution.
-    Readers order rows by the ordinal columns, not by file.
+    Folder names come from copies of the columns (``in_...``), so names such as ``007`` or a blank one are read back
+    as stored.  Rows are rebalanced by folder: few tasks write each, and a large one is split.
     """
-    (rows.withColumn("run_id", F.lit(run_id))
-     .hint("rebalance", *partitions)
-     .sortWithinPartitions(*[c for c in rows.columns if c.endswith("_ord")] or partitions)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partitions).format(fmt).save(path))
+    schema, folders = LAYOUTS[layout]
+    copies = [f"in_{name}" for name in folders]
+    (rows.withColumns({copy: F.col(name).cast("string") for copy, name in zip(copies, folders)})
+     .hint("rebalance", *copies)
+     .sortWithinPartitions(*copies, *[c for c in rows.columns if c.endswith("_ord")])
+     .write.mode("overwrite").partitionBy(*copies).parquet(f"{path}/run_id={run_id}"))
 
 
 def write_manifest(manifest: DataFrame, path: str, run_id: str) -> None:
-    """Append this run's manifest rows; earlier runs stay for audit."""
-    (manifest.withColumn("run_id", F.lit(run_id))
+    """Append this run's manifest rows, which makes the run current; earlier ones stay for audit."""
+    (manifest.withColumns({"run_id": F.lit(run_id), "written_at": F.current_timestamp()})
      .coalesce(1).write.mode("append").parquet(path))
 
 
 def current_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """The latest run's manifest row of every report."""
-    m = spark.read.parquet(path)
-    w = Window.partitionBy(*REPORT_KEY).orderBy(F.col("run_id").desc())
-    return m.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n")
+    """The manifest rows of the current run of every layout, scope and period."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], MANIFEST_SCHEMA)
+    latest = F.first("run_id").over(Window.partitionBy(*REPORT_KEY).orderBy(F.desc("written_at"), F.desc("run_id")))
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(path).withColumn("_latest", latest).where(
+        "run_id = _latest").drop("_latest")
 
 
 def read_report(spark: SparkSession, report_path: str, manifest_path: str, layout: str) -> DataFrame:
-    """Rows of a report layout that belong to each report's current run."""
-    current = (
-        current_manifest(spark, manifest_path).where(F.col("layout") == layout)
-        .select("scope", "period_start", "period_end", "run_id").distinct()
-    )
-    rows = spark.read.parquet(report_path)
+    """The current rows of a layout, with their ``run_id``; none when nothing was stored."""
+    schema, folders = LAYOUTS[layout]
+    if not path_exists(spark, report_path):
+        return spark.createDataFrame([], f"{schema}, run_id string")
+    stored = f"{schema}, run_id string, " + ", ".join(f"in_{name} string" for name in folders)
+    current = (current_manifest(spark, manifest_path).where(F.col("layout") == layout)
+               .select("scope", "period_start", "period_end", "run_id").distinct())
+    rows = spark.read.schema(stored).parquet(report_path).drop(*[f"in_{name}" for name in folders])
     return rows.join(current, ["scope", "period_start", "period_end", "run_id"], "left_semi")
 
 

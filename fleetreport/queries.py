@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetreport.operators import activity as act
 from fleetreport.operators import (dealers, device_logs, downloads as dl, inventory, lifecycle,
                                    periods as per, quality, scopes, trends)
-from fleetreport.plans import manifest, reports, summary
+from fleetreport.plans import jobs, manifest, reports, sinks, summary
 from fleetreport.session import checkpoint_root, materialize
 from fleetreport.sources import ingest
 from fleetreport.sources.tables import load_tables
@@ -143,24 +143,31 @@ def dealer_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def state_dealer_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per state scope and period, rows grouped by dealer with dealer, section and row ordinals."""
-    return reports.state_dealer_report(load_tables(spark, tables_dir))
+    return jobs.stored_report(spark, load_tables(spark, tables_dir), _run_folder(spark, "state_dealer_report"), "dealer")
 
 
 def state_flat_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per state scope and period, one flat report across dealers."""
-    return reports.state_flat_report(load_tables(spark, tables_dir))
+    return jobs.stored_report(spark, load_tables(spark, tables_dir), _run_folder(spark, "state_flat_report"), "flat")
 
 
 def distributor_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per distributor scope, the whole roster with a `No data` row in each empty section."""
-    return reports.distributor_daily_report(load_tables(spark, tables_dir))
+    return jobs.stored_report(spark, load_tables(spark, tables_dir), _run_folder(spark, "distributor_daily_report"), "distributor")
 
 
 def report_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per report: layout, period, file stem, subject, summary and whether it has data."""
     t = load_tables(spark, tables_dir)
     periods = materialize(per.report_periods(t))
-    return manifest.report_manifest(t, periods, act.report_activity(t, periods))
+    path = _run_folder(spark, "report_manifest")
+    sinks.write_manifest(manifest.report_manifest(t, periods, act.report_activity(t, periods)), path, sinks.new_run_id())
+    return sinks.current_manifest(spark, path).select(manifest.MANIFEST_COLUMNS)
+
+
+def report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store every requested report in each layout and count what the store then holds."""
+    return jobs.report_run(spark, load_tables(spark, tables_dir), _run_folder(spark, "report_run"))
 
 
 def dealer_period_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

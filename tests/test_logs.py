@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from fleetreport.functions.logs import lock_text
+from fleetreport.functions.logs import csv_fields, drop_final_cr, lock_text
 from fleetreport.operators.device_logs import device_log_events, last_lock_event, malformed_log_lines
 from fleetreport.sources.tables import load_tables, tables_from_rows
 
@@ -87,3 +87,10 @@ def test_lookup_by_report_id(spark, small_dir):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, full.where(F.col("report_id").isin(ids)).collect()))
     lines = device_log_events(t, wanted)
     assert lines.select("report_id").distinct().count() == 5
+
+
+def test_fields_of_any_length_and_a_doubled_final_return(spark):
+    long, quotes = "x" * 200_000, '""' * 100_000
+    lines = spark.createDataFrame([(f'2D,"{long},y",b',), (f'2D,"{quotes}",b',), ('2D,"z"\r\r',)], "line string")
+    fields = [r[0] for r in lines.select(csv_fields(drop_final_cr(lines.line))).collect()]
+    assert fields == [["2D", f"{long},y", "b"], ["2D", '"' * 100_000, "b"], ["2D", '"z"\r']]

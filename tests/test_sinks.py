@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from fleetreport.operators.activity import report_activity
 from fleetreport.plans import sinks
-from fleetreport.plans.jobs import ReportPaths, run_reports
+from fleetreport.plans.jobs import ReportPaths, report_run, run_reports
 from fleetreport.plans.reports import dealer_report_rows
 from tests.fixtures import AS_OF, UPLOADS, golden_tables
 
@@ -55,3 +55,41 @@ def test_changes_between_report_versions(spark, scratch):
     assert changes and {r.change for r in changes} == {"dropped"}
     assert {r.name_key for r in changes} == {"alder"}
     assert sinks.report_changes(before, before).count() == 0
+
+
+def test_latest_written_run_is_current_whatever_its_name_and_date(spark, scratch):
+    t = golden_tables(spark, [("tn", "monthly", AS_OF)])
+    paths = ReportPaths(scratch)
+    run_reports(spark, t, scratch, run_id="run-9")
+    # the same month asked for on another day, after one dealer's downloads vanished
+    later = golden_tables(spark, [("tn", "monthly", AS_OF + dt.timedelta(days=1))]).replace(
+        device_reports=spark.createDataFrame([u for u in UPLOADS if u[0] not in (31, 32)], t.device_reports.schema))
+    run_reports(spark, later, scratch, run_id="run-10")
+    rows = sinks.read_report(spark, paths.dealer, paths.manifest, "dealer")
+    assert {r.run_id for r in rows.collect()} == {"run-10"} and rows.where("name_key = 'alder'").count() == 0
+
+    # a run that stops before its manifest is written changes nothing
+    sinks.write_report(rows.drop("run_id").limit(1), paths.dealer, "dealer", "run-11")
+    again = sinks.read_report(spark, paths.dealer, paths.manifest, "dealer")
+    assert {r.run_id for r in again.collect()} == {"run-10"}
+
+
+def test_names_are_read_back_as_stored(spark, scratch):
+    t = golden_tables(spark, [("tn", "monthly", AS_OF)])
+    run_reports(spark, t, scratch, run_id="1")
+    paths = ReportPaths(scratch)
+    row = sinks.read_report(spark, paths.dealer, paths.manifest, "dealer").drop("run_id").limit(1)
+    named = row.withColumn("name_key", F.explode(F.array(F.lit("007"), F.lit(""), F.lit("a/b=c"))))
+    sinks.write_report(named, paths.dealer, "dealer", "1")
+    assert {r.name_key for r in sinks.read_report(spark, paths.dealer, paths.manifest, "dealer").collect()} == {"007", "", "a/b=c"}
+
+
+def test_nothing_stored_reads_as_no_rows(spark, scratch):
+    paths = ReportPaths(scratch)
+    assert sinks.read_report(spark, paths.dealer, paths.manifest, "dealer").count() == 0
+    t = golden_tables(spark, [("tn", "monthly", dt.date(1999, 1, 5))])
+    run_reports(spark, t, scratch)
+    assert sinks.read_report(spark, paths.flat, paths.manifest, "flat").count() == 0
+    runs = report_run(spark, golden_tables(spark, [("tn", "monthly", AS_OF), ("tn", "monthly", dt.date(1999, 1, 5))]), scratch)
+    assert {(r.layout, r.stored, r.downloads > 0) for r in runs.collect()} == {
+        ("dealer", True, True), ("flat", True, True), ("dealer", False, False), ("flat", False, False)}
