@@ -97,10 +97,22 @@ class Attention:
         return x, q, k, v, weight, mixed, mixed @ p["out"] + p["pairs"][seen[:, HALF - 1:-1]]
 
     def log_chances(self, windows: np.ndarray) -> np.ndarray:
-        """Natural log probability of each class in the second half of each window."""
-        logits = self._forward(windows)[-1]
-        logits -= logits.max(-1, keepdims=True)
-        return (np.take_along_axis(logits, windows[:, HALF:, None], 2)[..., 0] - np.log(np.exp(logits).sum(-1)))
+        """Natural log probability of each class in the second half of each window.
+
+        The same sums as in ``_forward``, with few passes over the large arrays: projections are looked up by
+        class, and weights are normalised after mixing.
+        """
+        p, seen = self.p, windows[:, :-1]
+        query = (p["embed"] @ p["query"] * np.float32(WIDTH ** -0.5))[seen[:, HALF - 1:]]
+        weight = query @ (p["embed"] @ p["key"])[seen].transpose(0, 2, 1)
+        weight += p["near"][self.back] + self.mask
+        np.exp(weight, out=weight)
+        mixed = weight @ (p["embed"] @ p["value"])[seen]
+        mixed /= weight.sum(-1, keepdims=True)
+        logits = mixed @ p["out"]
+        logits += p["pairs"][seen[:, HALF - 1:]]
+        chosen = np.take_along_axis(logits, windows[:, HALF:, None], 2)[..., 0]
+        return chosen - np.log(np.exp(logits, out=logits).sum(-1))
 
     def fit(self, windows: np.ndarray, turns: int = 2, rate: float = 0.01) -> "Attention":
         """Start from smoothed pair frequencies, then follow the gradient (Adam) for ``turns`` passes."""
@@ -184,11 +196,11 @@ class Scorer:
         """log10 probability of each text's subwords and its end."""
         classes, total = self._classed(texts)
         windows, owners = windows_of(classes, self.model.start)
-        for at in range(0, len(windows), 512):
-            some = windows[at:at + 512]
+        for at in range(0, len(windows), 64):
+            some = windows[at:at + 64]
             real = some[:, HALF:] < self.model.start
             chances = self.model.log_chances(np.where(np.pad(real, ((0, 0), (HALF, 0)), constant_values=True), some, 0))
-            np.add.at(total, owners[at:at + 512], (chances * real).sum(1))
+            np.add.at(total, owners[at:at + 64], (chances * real).sum(1))
         return total / np.log(10)
 
 
