@@ -104,7 +104,7 @@ GROUP BY d.dealer_id, i.product_id
 """
 
 # Drivers sharing a loosely compared licence number (DuckDB dialect).
-LICENSE_COLLISIONS_SQL = """
+LICENSE_COLLISIONS_SQL = r"""
 WITH k AS (
     SELECT *, upper(regexp_replace(license_number, '[^\p{L}\p{N}]', '', 'g')) AS license_key FROM drivers
 ),
