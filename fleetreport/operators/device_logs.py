@@ -1,10 +1,10 @@
 """Device logs as tables: one row per line, lock lines, and profiles of the lines.
 
 Logs are split and parsed with built-in array and regular-expression
-functions inside the scan.  Where an upload may be delivered twice, copies
-are dropped either on narrow per-upload values (``last_lock_event``) or on
-the upload before its log is exploded (``device_log_events``), never on the
-exploded lines.
+functions inside the scan.  An upload may be delivered twice, as identical
+rows; copies are dropped after the log has been reduced to the lines, counts
+or text that a result needs, so the log itself is never shuffled.  Only
+``device_log_events``, which returns nearly all of it, drops copies first.
 """
 
 from __future__ import annotations
@@ -37,8 +37,8 @@ def last_lock_event(t: Tables, report_ids: DataFrame | None = None) -> DataFrame
     ``report_ids`` (a table with a ``report_id`` column) limits the result to those uploads.
     """
     return (
-        uploads_of(t, report_ids).select("report_id", "driver_id", lock_text(F.col("raw_report")).alias("lock_text"))
-        .where(F.col("lock_text").isNotNull())
+        uploads_of(t, report_ids).where(has_lock_line(F.col("raw_report")))
+        .select("report_id", "driver_id", lock_text(F.col("raw_report")).alias("lock_text"))
         .dropDuplicates(["report_id"])
     )
 
@@ -46,36 +46,34 @@ def last_lock_event(t: Tables, report_ids: DataFrame | None = None) -> DataFrame
 def last_lock_text(t: Tables, report_ids: DataFrame | None = None) -> DataFrame:
     """Per upload with a lock line, only text1 to text3 of its last lock line."""
     return (
-        uploads_of(t, report_ids).select("report_id", "driver_id",
-                                lock_text(F.col("raw_report"), (6, 7, 8)).alias("lock_text"))
-        .where(F.col("lock_text").isNotNull())
+        uploads_of(t, report_ids).where(has_lock_line(F.col("raw_report")))
+        .select("report_id", "driver_id", lock_text(F.col("raw_report"), (6, 7, 8)).alias("lock_text"))
         .dropDuplicates(["report_id"])
     )
 
 
-def _lines(t: Tables, report_ids: DataFrame | None = None) -> DataFrame:
-    """Every non-empty log line of every distinct upload, with its number and fields."""
-    uploads = (
-        uploads_of(t, report_ids).where(F.col("raw_report").isNotNull())
-        .select("report_id", "driver_id", "imported", "raw_report")
-        .dropDuplicates(["report_id"])
-    )
-    lines = uploads.select(
-        "report_id", "driver_id", F.to_date("imported").alias("upload_date"),
+def _lines(uploads: DataFrame, *extra: str) -> DataFrame:
+    """Every non-empty log line of every row of ``uploads``, with its number and fields and the ``extra`` columns."""
+    lines = uploads.where(F.col("raw_report").isNotNull()).select(
+        "report_id", "driver_id", F.to_date("imported").alias("upload_date"), *extra,
         F.posexplode(log_lines(F.col("raw_report"))).alias("pos", "line"),
     ).where(F.col("line") != "")
     return lines.select(
-        "report_id", "driver_id", "upload_date", (F.col("pos") + 1).cast("int").alias("line_no"),
+        "report_id", "driver_id", "upload_date", *extra, (F.col("pos") + 1).cast("int").alias("line_no"),
         "line", csv_fields(F.col("line")).alias("fields"),
     )
 
 
-def device_log_events(t: Tables, report_ids: DataFrame | None = None) -> DataFrame:
+def device_log_events(t: Tables, report_ids: DataFrame | None = None, redelivered: bool = True) -> DataFrame:
     """One row per non-empty log line with its positional fields and field count.
 
-    ``report_ids`` (a table with a ``report_id`` column) limits the result to those uploads.
+    ``report_ids`` (a table with a ``report_id`` column) limits the result to those uploads.  Pass
+    ``redelivered=False`` for uploads known to be distinct, such as the ingested ones: nothing is shuffled then.
     """
-    lines = _lines(t, report_ids)
+    uploads = uploads_of(t, report_ids).where(F.col("raw_report").isNotNull())
+    if redelivered:
+        uploads = uploads.select("report_id", "driver_id", "imported", "raw_report").dropDuplicates(["report_id"])
+    lines = _lines(uploads)
     fields = F.col("fields")
     cols = [record_code(fields[0]).alias("code")]
     cols += [F.try_element_at(fields, F.lit(i + 1)).alias(name) for i, name in enumerate(LOG_FIELDS) if i > 0]
@@ -84,28 +82,45 @@ def device_log_events(t: Tables, report_ids: DataFrame | None = None) -> DataFra
 
 
 def log_code_profile(t: Tables) -> DataFrame:
-    """Per record code: lines, uploads holding it, and lines shorter or longer than eight fields."""
+    """Per record code: lines, uploads holding it, and lines shorter or longer than eight fields.
+
+    Lines are counted per delivered row and code inside the scan; the copies of an upload have equal counts, of
+    which one is kept.
+    """
+    delivered = t.device_reports.withColumn("delivery", F.monotonically_increasing_id())
+    size = F.size("fields")
+    per_delivery = (
+        _lines(delivered, "delivery").select("report_id", "delivery", record_code(F.col("fields")[0]).alias("code"),
+                                             (size < 8).alias("short"), (size > 8).alias("long"))
+        .groupBy("report_id", "delivery", "code")
+        .agg(F.count("*").alias("lines"), F.count_if("short").alias("short"), F.count_if("long").alias("long"))
+    )
     return (
-        device_log_events(t).groupBy("code")
-        .agg(F.count("*").alias("line_count"), F.count_distinct("report_id").alias("upload_count"),
-             F.count_if(F.col("field_count") < 8).alias("short_lines"),
-             F.count_if(F.col("field_count") > 8).alias("long_lines"))
+        per_delivery.dropDuplicates(["report_id", "code"]).groupBy("code")
+        .agg(F.sum("lines").alias("line_count"), F.count("*").alias("upload_count"),
+             F.sum("short").alias("short_lines"), F.sum("long").alias("long_lines"))
     )
 
 
 def malformed_log_lines(t: Tables) -> DataFrame:
     """Log lines that do not have exactly eight fields, for data-quality follow-up."""
-    lines = _lines(t).withColumn("field_count", F.size("fields").cast("int"))
+    lines = _lines(t.device_reports).withColumn("field_count", F.size("fields").cast("int"))
     return lines.where(F.col("field_count") != 8).select(
         "report_id", "driver_id", "line_no", "field_count",
         F.when(F.col("field_count") < 8, F.lit("short")).otherwise(F.lit("long")).alias("problem"),
         "line",
-    )
+    ).dropDuplicates(["report_id", "line_no"])
 
 
 def lock_event_trend(t: Tables) -> DataFrame:
     """Monthly counts of every lock line by event name (all lock lines, not only the last)."""
-    events = device_log_events(t).where((F.col("code") == LOCK_CODE) & F.col("upload_date").isNotNull())
+    locked = t.device_reports.where(F.col("imported").isNotNull() & has_lock_line(F.col("raw_report")))
+    events = (
+        _lines(locked).where(record_code(F.col("fields")[0]) == LOCK_CODE)
+        .select("report_id", "driver_id", "upload_date", "line_no",
+                F.try_element_at("fields", F.lit(2)).alias("event"))
+        .dropDuplicates(["report_id", "line_no"])
+    )
     return (
         events.groupBy(F.trunc("upload_date", "month").alias("month_start"), "event")
         .agg(F.count("*").alias("lock_lines"), F.count_distinct("report_id").alias("uploads"),

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetreport.functions.logs import lock_text
+from fleetreport.functions.logs import has_lock_line, lock_text
 from fleetreport.functions.text import is_service_download, one_line
 from fleetreport.operators.periods import imported_window, in_periods, period_bounds, report_periods
 from fleetreport.operators.scopes import dealer_only, scoped_drivers
@@ -69,20 +69,22 @@ def downloads(t: Tables, periods: DataFrame | None = None, dealer: str | None =
     return downloads_from(scoped_service_downloads(t, periods))
 
 
-def lock_codes(t: Tables, periods: DataFrame | None = None, dealer: str | None = None) -> DataFrame:
-    """The downloads whose device log holds a lock line, with the last such line's text."""
-    periods = materialize(report_periods(t)) if periods is None else periods
-    t = dealer_only(t, dealer)
-    uploads = t.device_reports
-    window = imported_window(period_bounds(periods))
-    rows = (
-        uploads.where(is_service_download()).where(window)
+def _locked_downloads(t: Tables, periods: DataFrame) -> DataFrame:
+    """Distinct service downloads with a lock line, imported in the range of all ``periods``."""
+    return (
+        t.device_reports.where(is_service_download()).where(imported_window(period_bounds(periods)))
+        .where(has_lock_line(F.col("raw_report")))
         .select("report_id", "driver_id", "imported", F.to_date("imported").alias("download_date"),
                 lock_text(F.col("raw_report")).alias("lock_code"))
-        .where(F.col("lock_code").isNotNull())
         .dropDuplicates(["report_id"])
-        .join(scoped_drivers(t), "driver_id")
     )
+
+
+def lock_codes(t: Tables, periods: DataFrame | None = None, dealer: str | None = None) -> DataFrame:
+    """The downloads whose device log holds a lock line, with the last such line's text."""
+    periods = materialize(report_periods(t)) if periods is None else periods
+    t = dealer_only(t, dealer)
+    rows = _locked_downloads(t, periods).join(scoped_drivers(t), "driver_id")
     return lock_codes_from(in_periods(rows, periods, "download_date"))
 
 
@@ -94,16 +96,20 @@ def repeat_lockouts(t: Tables, periods: DataFrame | None = None, min_downloads:
                     dealer: str | None = None) -> DataFrame:
     """Per scope and period, drivers whose lock codes appear in ``min_downloads`` or more downloads.
 
-    A driver locked out again and again needs a technician's visit; the rows
-    come from the lock-code section and are counted per driver with a
-    partial aggregate.
+    A driver locked out again and again needs a technician's visit.  The
+    downloads of the lock-code section are counted per driver and day before
+    the join with the scopes, so a very busy driver is one row per day there.
     """
-    rows = lock_codes(t, periods, dealer)
+    periods = materialize(report_periods(t)) if periods is None else periods
+    t = dealer_only(t, dealer)
+    days = (_locked_downloads(t, periods).groupBy("driver_id", F.col("download_date").alias("service_date"))
+            .agg(F.count("*").alias("downloads")))
+    rows = in_periods(days.join(scoped_drivers(t), "driver_id"), periods, "service_date")
     keys = ["scope", "period_start", "period_end", "company_name", "dealer_id", "driver_id", "full_name",
             "license_number"]
     return (
         rows.groupBy(*keys)
-        .agg(F.count_distinct("report_id").alias("lock_downloads"),
+        .agg(F.sum("downloads").alias("lock_downloads"),
              F.min("service_date").alias("first_service_date"), F.max("service_date").alias("last_service_date"))
         .where(F.col("lock_downloads") >= min_downloads)
         .select(REPEAT_LOCKOUT_COLUMNS)

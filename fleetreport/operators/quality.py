@@ -9,7 +9,7 @@ negligible probability.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetreport.functions.text import is_details, is_removal_notice
@@ -111,25 +111,37 @@ def report_type_profile(t: Tables) -> DataFrame:
 
 
 def removal_notice_check(t: Tables, grace_hours: int = 24) -> DataFrame:
-    """Drivers who kept uploading more than ``grace_hours`` after their latest removal notice."""
+    """Drivers who kept uploading more than ``grace_hours`` after their latest removal notice.
+
+    Uploads are first counted per driver and day, in all and after the day's last notice, so that a driver with a
+    large share of all uploads reaches the join as one row per day.
+    """
     uploads = (
         t.device_reports.where(F.col("imported").isNotNull())
         .select("report_id", "driver_id", "imported",
                 F.coalesce(is_removal_notice(), F.lit(False)).alias("notice"))
-        .dropDuplicates(["report_id"])
+        .dropDuplicates(["report_id"]).withColumn("day", F.to_date("imported"))
+    )
+    last_notice = F.max(F.when(F.col("notice"), F.struct("imported", "report_id")))
+    days = (
+        uploads.withColumn("day_notice", last_notice.over(Window.partitionBy("driver_id", "day")))
+        .groupBy("driver_id", "day")
+        .agg(F.count("*").alias("uploads"), F.max("imported").alias("last_imported"),
+             F.count_if(F.col("imported") > F.col("day_notice.imported")).alias("after_notice"),
+             F.max("day_notice").alias("day_notice"))
     )
     notices = (
-        uploads.where("notice").groupBy("driver_id")
-        .agg(F.max(F.struct("imported", "report_id")).alias("n"))
+        days.groupBy("driver_id").agg(F.max("day_notice").alias("n")).where(F.col("n").isNotNull())
         .select("driver_id", F.col("n.report_id").alias("notice_report_id"),
                 F.col("n.imported").alias("notice_imported"))
     )
+    notice_day = F.to_date("notice_imported")
     grace = F.expr(f"INTERVAL {int(grace_hours)} HOURS")
     return (
-        uploads.join(notices, "driver_id")
+        days.join(notices, "driver_id").where(F.col("day") >= notice_day)
         .groupBy("driver_id", "notice_report_id", "notice_imported")
-        .agg(F.count_if(F.col("imported") > F.col("notice_imported")).alias("later_uploads"),
-             F.max("imported").alias("last_imported"))
+        .agg(F.sum(F.when(F.col("day") > notice_day, F.col("uploads")).otherwise(F.col("after_notice")))
+             .alias("later_uploads"), F.max("last_imported").alias("last_imported"))
         .where(F.col("last_imported") > F.col("notice_imported") + grace)
     )
 

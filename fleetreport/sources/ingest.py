@@ -5,10 +5,11 @@ batches through ``foreachBatch``.  Per batch:
 
 * rows missing report_id, driver_id or imported go to quarantine (``null_key``);
 * exact repeats collapse to one row (compared by a 96-bit fingerprint of
-  every column, so the text itself never moves through a shuffle);
+  every column);
 * a report_id seen with two different contents, in this batch or against an
   earlier one, is quarantined (``conflicting_duplicate``) with every variant,
   including a variant that an earlier batch had accepted;
+* a row that is in quarantine already is not added again;
 * everything else is appended to the clean table, partitioned by import date.
 
 Each batch writes only under its own ``batch_id``, with dynamic overwrite, so
@@ -24,12 +25,17 @@ from pyspark.sql import functions as F
 
 from fleetreport.operators.quality import UPLOAD_VALUE_COLUMNS, fingerprint
 from fleetreport.sources.tables import UPLOAD_SCHEMA
-from fleetreport.streaming.common import earlier_batches, read_if_exists, run_available, upload_stream, write_batch
+from fleetreport.streaming.common import earlier_batches, path_exists, read_sink, run_available, upload_stream, write_batch
 
 UPLOAD_COLUMNS = [f.name for f in UPLOAD_SCHEMA.fields]
 CLEAN_COLUMNS = UPLOAD_COLUMNS + ["import_date"]
 QUARANTINE_COLUMNS = UPLOAD_COLUMNS + ["reason"]
 KEY_COLUMNS = ["report_id", "driver_id", "imported"]
+UPLOAD_SINK = ("report_id long, driver_id long, imported timestamp_ntz, report_type string, comment string, "
+               "raw_report string, row_fp struct<h64: long, h32: int>")
+CLEAN_SINK = f"{UPLOAD_SINK}, import_date date"
+QUARANTINE_SINK = f"{UPLOAD_SINK}, reason string"
+FILES_PER_BATCH = 1000
 
 
 def ingest_batch(spark: SparkSession, target: str, batch: DataFrame, batch_id: int) -> None:
@@ -40,11 +46,11 @@ def ingest_batch(spark: SparkSession, target: str, batch: DataFrame, batch_id: i
     valid = F.col("report_id").isNotNull() & F.col("driver_id").isNotNull() & F.col("imported").isNotNull()
     rows = rows.withColumn("valid", valid).persist()
     try:
-        null_key = rows.where(~F.col("valid")).select(*UPLOAD_COLUMNS, F.lit("null_key").alias("reason"))
+        null_key = rows.where(~F.col("valid")).select(*UPLOAD_COLUMNS, "row_fp", F.lit("null_key").alias("reason"))
         good = rows.where("valid").drop("valid")
 
-        earlier_clean = earlier_batches(spark, clean_path, batch_id)
-        earlier_bad = earlier_batches(spark, quarantine_path, batch_id)
+        earlier_clean = earlier_batches(spark, clean_path, CLEAN_SINK, batch_id)
+        earlier_bad = earlier_batches(spark, quarantine_path, QUARANTINE_SINK, batch_id)
         known = good.select("report_id", "row_fp")
         if earlier_clean is not None:
             previous = earlier_clean.join(good.select("report_id").distinct(), "report_id", "left_semi")
@@ -59,16 +65,20 @@ def ingest_batch(spark: SparkSession, target: str, batch: DataFrame, batch_id: i
                 .join(good.select("report_id"), "report_id", "left_semi")).distinct()
 
         bad_now = good.join(conflicted, "report_id", "left_semi").select(
-            *UPLOAD_COLUMNS, F.lit("conflicting_duplicate").alias("reason"))
+            *UPLOAD_COLUMNS, "row_fp", F.lit("conflicting_duplicate").alias("reason"))
         quarantine = null_key.unionByName(bad_now)
         accepted = good.join(conflicted, "report_id", "left_anti")
         if previous is not None:
             retracted = previous.join(conflicted, "report_id", "left_semi").select(
-                *UPLOAD_COLUMNS, F.lit("conflicting_duplicate").alias("reason"))
+                *UPLOAD_COLUMNS, "row_fp", F.lit("conflicting_duplicate").alias("reason"))
             quarantine = quarantine.unionByName(retracted)
             accepted = accepted.join(previous.select("report_id", "row_fp"), ["report_id", "row_fp"], "left_anti")
 
-        write_batch(quarantine.select(QUARANTINE_COLUMNS), quarantine_path, batch_id)
+        if earlier_bad is not None:
+            there = earlier_bad.select(F.col("report_id").alias("old_id"), F.col("row_fp").alias("old_fp"))
+            quarantine = quarantine.join(there, F.col("report_id").eqNullSafe(F.col("old_id"))
+                                         & (F.col("row_fp") == F.col("old_fp")), "left_anti")
+        write_batch(quarantine.dropDuplicates(["report_id", "row_fp"]), quarantine_path, batch_id)
         clean = accepted.withColumn("import_date", F.to_date("imported")).select(*CLEAN_COLUMNS, "row_fp")
         (clean.withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -78,24 +88,24 @@ def ingest_batch(spark: SparkSession, target: str, batch: DataFrame, batch_id: i
 
 
 def ingest_uploads(spark: SparkSession, source: str, target: str, checkpoint: str,
-                   max_files_per_trigger: int | None = None) -> None:
-    """Ingest every upload file available under ``source``; rerun to pick up new files."""
+                   max_files_per_trigger: int | None = FILES_PER_BATCH) -> None:
+    """Ingest every upload file available under ``source``, in batches of files; rerun to pick up new files."""
     stream = upload_stream(spark, source, max_files_per_trigger)
     run_available(stream, lambda batch, batch_id: ingest_batch(spark, target, batch, batch_id), checkpoint)
 
 
 def read_clean_uploads(spark: SparkSession, target: str) -> DataFrame:
     """The clean uploads table, without report ids quarantined as conflicting after acceptance."""
-    clean = spark.read.parquet(f"{target}/uploads")
-    bad = read_if_exists(spark, f"{target}/quarantine")
-    if bad is not None:
+    clean = read_sink(spark, f"{target}/uploads", CLEAN_SINK)
+    if path_exists(spark, f"{target}/quarantine"):
+        bad = read_sink(spark, f"{target}/quarantine", QUARANTINE_SINK)
         clean = clean.join(bad.where(F.col("reason") == "conflicting_duplicate").select("report_id").distinct(),
                            "report_id", "left_anti")
     return clean.select(CLEAN_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(f"{target}/quarantine").select(QUARANTINE_COLUMNS)
+    return read_sink(spark, f"{target}/quarantine", QUARANTINE_SINK).select(QUARANTINE_COLUMNS)
 
 
 # Clean uploads after ingesting the whole upload table (DuckDB dialect).

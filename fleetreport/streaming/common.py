@@ -6,7 +6,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from fleetreport.sources.tables import UPLOAD_SCHEMA
 
@@ -36,14 +35,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing has been written there yet."""
-    if not path_exists(spark, path):
-        return None
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A sink's rows, read with its declared columns, so that a sink without any row gives an empty table."""
+    return spark.read.schema(f"{schema}, batch_id long").parquet(path)
 
 
 def rebalanced(df: DataFrame, partitions: list[str]) -> DataFrame:
@@ -64,10 +58,11 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partitions: list[str] |
      .partitionBy("batch_id", *(partitions or [])).parquet(path))
 
 
-def earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """Rows written by batches before ``batch_id`` (a replayed batch never sees its own rows)."""
-    df = read_if_exists(spark, path)
-    return None if df is None else df.where(F.col("batch_id") < batch_id)
+def earlier_batches(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame | None:
+    """Rows written by batches before ``batch_id`` (a replayed batch never sees its own rows); None before the first."""
+    if not path_exists(spark, path):
+        return None
+    return read_sink(spark, path, schema).where(F.col("batch_id") < batch_id)
 
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:

@@ -15,16 +15,20 @@ from pyspark.sql import functions as F
 from fleetreport.functions.logs import lock_text
 from fleetreport.operators.device_logs import LOCK_EVENTS_CTE
 from fleetreport.functions.text import is_service_download, one_line
-from fleetreport.streaming.common import earlier_batches, run_available, upload_stream, write_batch
+from fleetreport.streaming.common import earlier_batches, read_sink, run_available, upload_stream, write_batch
 
 DOWNLOAD_COLUMNS = ["report_id", "driver_id", "dealer_id", "company_name", "imported", "download_date", "comment"]
 ALERT_COLUMNS = ["report_id", "driver_id", "imported", "lock_text"]
+DOWNLOAD_SINK = ("report_id long, driver_id long, dealer_id long, company_name string, imported timestamp_ntz, "
+                 "download_date date, comment string")
+ALERT_SINK = "report_id long, driver_id long, imported timestamp_ntz, lock_text string, alert_date date"
 
 
-def _new_rows(spark: SparkSession, batch: DataFrame, sink: str, batch_id: int, date_col: str) -> DataFrame:
+def _new_rows(spark: SparkSession, batch: DataFrame, sink: str, schema: str, batch_id: int,
+              date_col: str) -> DataFrame:
     """Rows of the batch whose report_id is not in the sink yet, one per report_id."""
     batch = batch.dropDuplicates(["report_id"])
-    done = earlier_batches(spark, sink, batch_id)
+    done = earlier_batches(spark, sink, schema, batch_id)
     if done is None:
         return batch
     dates = [r[0] for r in batch.select(date_col).distinct().collect()]
@@ -55,7 +59,8 @@ def stream_downloads(spark: SparkSession, source: str, drivers: DataFrame, deale
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = service_download_rows(batch, drivers, dealers)
-        write_batch(_new_rows(spark, rows, sink, batch_id, "download_date"), sink, batch_id, ["download_date"])
+        new = _new_rows(spark, rows, sink, DOWNLOAD_SINK, batch_id, "download_date")
+        write_batch(new, sink, batch_id, ["download_date"])
 
     run_available(stream, handle, checkpoint)
 
@@ -67,17 +72,17 @@ def stream_lock_alerts(spark: SparkSession, source: str, sink: str, checkpoint:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = lock_alert_rows(batch)
-        write_batch(_new_rows(spark, rows, sink, batch_id, "alert_date"), sink, batch_id, ["alert_date"])
+        write_batch(_new_rows(spark, rows, sink, ALERT_SINK, batch_id, "alert_date"), sink, batch_id, ["alert_date"])
 
     run_available(stream, handle, checkpoint)
 
 
 def read_downloads(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).select(DOWNLOAD_COLUMNS)
+    return read_sink(spark, sink, DOWNLOAD_SINK).select(DOWNLOAD_COLUMNS)
 
 
 def read_alerts(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).select(ALERT_COLUMNS)
+    return read_sink(spark, sink, ALERT_SINK).select(ALERT_COLUMNS)
 
 
 _SERVICE_FILTER = """imported IS NOT NULL AND lower(rtrim(report_type)) = 'details'

@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetreport.functions.text import type_class
-from fleetreport.streaming.common import earlier_batches, run_available, upload_stream, write_batch
+from fleetreport.streaming.common import earlier_batches, read_sink, run_available, upload_stream, write_batch
+
+SEEN_SINK = "report_id long, upload_date date"
+COUNT_SINK = "hour_start timestamp, type_class string, uploads long"
 
 
 def _unseen(spark: SparkSession, batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
     batch = batch.dropDuplicates(["report_id"])
-    seen = earlier_batches(spark, seen_path, batch_id)
+    seen = earlier_batches(spark, seen_path, SEEN_SINK, batch_id)
     if seen is None:
         return batch
     dates = [r[0] for r in batch.select("upload_date").distinct().collect()]
@@ -47,7 +50,7 @@ def stream_hourly_uploads(spark: SparkSession, source: str, sink: str, checkpoin
 
 def read_hourly_uploads(spark: SparkSession, sink: str) -> DataFrame:
     """Current hourly counts: the sum of every batch's increments."""
-    return (spark.read.parquet(f"{sink}/increments").groupBy("hour_start", "type_class")
+    return (read_sink(spark, f"{sink}/increments", COUNT_SINK).groupBy("hour_start", "type_class")
             .agg(F.sum("uploads").cast("bigint").alias("uploads")))
 
 

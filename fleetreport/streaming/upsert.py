@@ -13,9 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetreport.streaming.common import earlier_batches, run_available, upload_stream, write_batch
+from fleetreport.streaming.common import earlier_batches, read_sink, run_available, upload_stream, write_batch
 
 LAST_SEEN_COLUMNS = ["driver_id", "first_imported", "last_imported", "last_report_id", "uploads"]
+SEEN_SINK = "report_id long, upload_date date"
+STATE_SINK = ("driver_id long, first_imported timestamp_ntz, last_imported timestamp_ntz, last_report_id long, "
+              "uploads long")
 
 
 def _summarise(rows: DataFrame) -> DataFrame:
@@ -33,7 +36,7 @@ def merge_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int
     rows = (batch.where(F.col("imported").isNotNull())
             .select("report_id", "driver_id", "imported", F.to_date("imported").alias("upload_date"))
             .dropDuplicates(["report_id"]))
-    seen = earlier_batches(spark, seen_path, batch_id)
+    seen = earlier_batches(spark, seen_path, SEEN_SINK, batch_id)
     if seen is not None:
         dates = [r[0] for r in rows.select("upload_date").distinct().collect()]
         rows = rows.join(seen.where(F.col("upload_date").isin(dates)).select("report_id"), "report_id", "left_anti")
@@ -41,7 +44,7 @@ def merge_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int
     try:
         write_batch(rows.select("report_id", "upload_date"), seen_path, batch_id, ["upload_date"])
         new = _summarise(rows)
-        previous = earlier_batches(spark, state_path, batch_id)
+        previous = earlier_batches(spark, state_path, STATE_SINK, batch_id)
         if previous is not None:
             latest = previous.agg(F.max("batch_id")).first()[0]
             old = previous.where(F.col("batch_id") == latest).select(LAST_SEEN_COLUMNS)
@@ -66,7 +69,7 @@ def stream_last_seen(spark: SparkSession, source: str, table: str, checkpoint: s
 
 def read_last_seen(spark: SparkSession, table: str) -> DataFrame:
     """The latest version of the per-driver table."""
-    state = spark.read.parquet(f"{table}/state")
+    state = read_sink(spark, f"{table}/state", STATE_SINK)
     latest = state.agg(F.max("batch_id")).first()[0]
     return state.where(F.col("batch_id") == latest).select(LAST_SEEN_COLUMNS)
 

@@ -48,3 +48,25 @@ def test_activity_scans_the_history_once(spark, small_dir):
     history = [line for line in plan.splitlines() if "FileScan parquet" in line and "device_reports" in line
                and "ReadSchema: struct<driver_id:bigint,imported:timestamp_ntz>" in line]
     assert len(history) == 1
+
+
+def _exchanged(df) -> str:
+    """The output columns of every exchange in the plan."""
+    text = df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode
+                                                  .fromString("formatted"))
+    return "\n".join(re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", text))
+
+
+def test_log_profiles_never_shuffle_the_log(spark, small_dir):
+    for query in (q.log_code_profile, q.malformed_log_lines, q.lock_event_trend, q.lock_codes, q.last_lock_event):
+        columns = _exchanged(query(spark, small_dir))
+        assert "report_id" in columns and "raw_report" not in columns, query.__name__
+
+
+def test_busy_drivers_are_counted_per_day_before_joins(spark, small_dir):
+    plan = _plan(q.removal_notice_check(spark, small_dir))
+    below = plan[plan.index("Join"):]
+    assert re.search(r"HashAggregate\(keys=\[driver_id#\d+L?, day#\d+\]", below)
+    plan = _plan(q.repeat_lockouts(spark, small_dir))
+    below = plan[plan.index("Join"):]
+    assert re.search(r"HashAggregate\(keys=\[driver_id#\d+L?, (service_date|download_date)#\d+\]", below)

@@ -127,3 +127,27 @@ def test_ingest_quarantines_and_collapses(spark, scratch):
                  if r.report_id is not None)
     assert bad == [(2, "null_key", "ok"), (3, "conflicting_duplicate", "a"), (3, "conflicting_duplicate", "b"),
                    (4, "conflicting_duplicate", " padded "), (4, "conflicting_duplicate", "changed")]
+
+
+def test_quarantine_holds_each_row_once(spark, scratch):
+    target, ck = os.path.join(scratch, "target"), os.path.join(scratch, "ck")
+    when = ts("2024-02-01 10:00:00")
+    rows = [(None, 1, when, "Details", "no id", None), (2, None, when, "Details", "no driver", None),
+            (3, 1, when, "Details", "a", None), (3, 1, when, "Details", "b", None)]
+    ingest.ingest_uploads(spark, _source(spark, scratch, [(0, rows), (1, rows), (2, rows)]), target, ck,
+                          max_files_per_trigger=1)
+    assert sorted(r.comment for r in ingest.read_quarantine(spark, target).collect()) == [
+        "a", "b", "no driver", "no id"]
+    assert ingest.read_clean_uploads(spark, target).count() == 0
+
+
+def test_sinks_without_rows_are_empty_tables(spark, scratch):
+    rows = [(1, 1, None, "Summary", "ok", None)]
+    src = _source(spark, scratch, [(0, rows), (1, rows)])
+    at = lambda name: os.path.join(scratch, name)
+    sd.stream_lock_alerts(spark, src, at("alerts"), at("ck1"), max_files_per_trigger=1)
+    assert sd.read_alerts(spark, at("alerts")).count() == 0
+    hourly.stream_hourly_uploads(spark, src, at("hourly"), at("ck2"), max_files_per_trigger=1)
+    assert hourly.read_hourly_uploads(spark, at("hourly")).count() == 0
+    upsert.stream_last_seen(spark, src, at("seen"), at("ck3"), max_files_per_trigger=1)
+    assert upsert.read_last_seen(spark, at("seen")).count() == 0
