@@ -6,16 +6,19 @@ subword's probability is that of its class times its smoothed share of the class
 over all subwords.  The model's weights are fitted on ``SAMPLE`` training excerpts at most (a documented bound).
 
 Texts are scored in windows of ``WINDOW`` subwords.  Each window scores its second half and sees its first half
-as context, so every subword is scored once, with at least half a window before it.
+as context, so every subword is scored once, with at least half a window before it.  Subwords never cross words: each
+word is encoded with a space before it, once for many occurrences.
 
 Word counts are looked up in two ways: a word that makes up more than 1/``FREQUENT`` of all training words is among at
-most ``FREQUENT`` such words, and those are sent to every task; the rest are joined, and none of them is hot.
+most ``FREQUENT`` such words, of average length at most that of all words, and those are sent to every task; the rest
+are joined, and none of them is hot.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetreport.llm.storage import stored
-from fleetreport.llm.tokens import encoder
+from fleetreport.llm.tokens import Encode, encoder
 
 CLASSES = 96
 WIDTH = 16
@@ -31,7 +34,8 @@ WINDOW = 64
 HALF = WINDOW // 2
 SAMPLE = 600
 EXCERPT = 3000  # characters
-FREQUENT = 1 << 16
+FREQUENT = 1 << 18
+REMEMBERED = 200_000  # words that a task holds at a time
 
 
 def words_of_text(text: str | None) -> list[str]:
@@ -40,31 +44,47 @@ def words_of_text(text: str | None) -> list[str]:
             for word in (text or "").encode("utf-8", "surrogatepass").lower().split()]
 
 
+class WordPieces:
+    """Subword ids of texts given as lists of words; the ids of words met before are remembered."""
+
+    def __init__(self, encode: Encode):
+        self.encode, self.known = encode, {}
+
+    def __call__(self, texts: list[list[str]]) -> list[np.ndarray]:
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        new = [word for word in set(chain.from_iterable(texts)) if word not in self.known]
+        self.known.update(zip(new, (ids.tolist() for ids in self.encode([f" {word}" for word in new]))))
+        return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, text)), np.int64) for text in texts]
+
+
 def _counts(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Stored: ``word, subword, count`` over ``docs``, one of word and subword being null; "" is the end of a text."""
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, words, subwords = encoder(tokenizer), Counter(), Counter()
+        encode, words = encoder(tokenizer), Counter()
 
         def flush() -> pa.RecordBatch:
-            keys = [*words, *[None] * len(subwords)], [*[None] * len(words), *subwords]
+            ends = words.pop("", 0)
+            pieces = encode([f" {word}" for word in words])
+            times = np.repeat(np.fromiter(words.values(), np.int64), np.fromiter(map(len, pieces), np.int64))
+            totals = np.bincount(np.concatenate([np.zeros(0, np.int64), *pieces]).astype(np.int64), times)
+            subwords = np.flatnonzero(totals)
             out = pa.RecordBatch.from_arrays(
-                [pa.array(keys[0], pa.string()), pa.array(keys[1], pa.int64()),
-                 pa.array([*words.values(), *subwords.values()], pa.int64())], ["word", "subword", "count"])
+                [pa.array([*words, "", *[None] * len(subwords)], pa.string()),
+                 pa.array([*[None] * (len(words) + 1), *subwords.tolist()], pa.int64()),
+                 pa.array([*words.values(), ends, *totals[subwords].astype(np.int64).tolist()], pa.int64())],
+                ["word", "subword", "count"])
             words.clear()
-            subwords.clear()
             return out
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                texts = [words_of_text(text) for text in batch.column("text").slice(at, 200).to_pylist()]
-                for some in texts:
-                    words.update(some)
-                words[""] += len(texts)
-                ids, n = np.unique(np.concatenate(encode([" ".join(some) for some in texts])), return_counts=True)
-                subwords.update(dict(zip(ids.tolist(), n.tolist())))
-                if len(words) > 200_000:
+            for text in batch.column("text"):
+                words.update(words_of_text(text.as_py()))
+                words[""] += 1
+                if len(words) > REMEMBERED:
                     yield flush()
-        yield flush()
+        if words:
+            yield flush()
 
     found = docs.select("text").mapInArrow(each, "word string, subword long, count long")
     return stored(found.groupBy("word", "subword").agg(F.sum("count").alias("count")), "word-counts")
@@ -225,29 +245,33 @@ def scored(docs: DataFrame, tokenizer: str, held_out: str = "held_out") -> DataF
     start = 1 + F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - EXCERPT, F.lit(1))).cast("int")
     sample = (train.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) * F.lit(texts) < SAMPLE * (1 << 30))
               .select(F.substring(F.col("text"), start, F.lit(EXCERPT)).alias("text")).collect())
-    excerpts = sorted(" ".join(words_of_text(row["text"])) for row in sample)
-    scorer = Scorer(subwords | {-1: texts}, Tokenizer.from_file(tokenizer).get_vocab_size()).fit(encoder(tokenizer)(excerpts))
+    excerpts = WordPieces(encoder(tokenizer))(sorted(words_of_text(row["text"]) for row in sample))
+    scorer = Scorer(subwords | {-1: texts}, Tokenizer.from_file(tokenizer).get_vocab_size()).fit(excerpts)
     shared = docs.sparkSession.sparkContext.broadcast((often, scorer))
     floor = float(np.log10(n + v + 1))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, (often, scorer) = encoder(tokenizer), shared.value
+        pieces, (often, scorer) = WordPieces(encoder(tokenizer)), shared.value
         gains = {word: np.log10(c + 1) for word, c in often.items()}
         for batch in batches:
             for at in range(0, batch.num_rows, 100):
                 part = batch.slice(at, 100)
                 texts = [words_of_text(text) for text in part.column("text").to_pylist()]
-                scores = scorer.scores(encode([" ".join(some) for some in texts]))
-                tallies = [Counter(some) + Counter([""]) for some in texts]
+                scores = scorer.scores(pieces(texts))
+                tallies = [Counter([*some, ""]) for some in texts]
                 sizes = [len(some) + 1 for some in texts]
-                known = [sum(k for word, k in tally.items() if word in gains) for tally in tallies]
                 base = [sum(k * gains[word] for word, k in tally.items() if word in gains) - size * floor
                         for tally, size in zip(tallies, sizes)]
-                rare = [[{"word": word, "k": k} for word, k in tally.items() if word not in gains] for tally in tallies]
+                rare = [{word: k for word, k in tally.items() if word not in gains} for tally in tallies]
+                known = [size - sum(some.values()) for size, some in zip(sizes, rare)]
+                pairs = pa.StructArray.from_arrays(
+                    [pa.array([*chain.from_iterable(rare)], pa.string()),
+                     pa.array([*chain.from_iterable(some.values() for some in rare)], pa.int64())], ["word", "k"])
+                ends = pa.array(np.cumsum([0, *map(len, rare)]), pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("held_out"), pa.array(sizes, pa.int64()),
                      pa.array(known, pa.int64()), pa.array(base, pa.float64()), pa.array(scores, pa.float64()),
-                     pa.array(rare, pa.list_(pa.struct([("word", pa.string()), ("k", pa.int64())])))],
+                     pa.ListArray.from_arrays(ends, pairs)],
                     ["doc_id", "held_out", "n_tokens", "known", "base", "score", "rare"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -208,3 +208,12 @@ def test_unigram_scores_equal_counting(spark, vocabulary):
         assert row.n_tokens == len(words) and row.train_tokens == len(seen) and row.score < 0
         assert row.n_known == sum(word in seen for word in words)
         assert np.isclose(row.base_score, sum(np.log10((seen.count(word) + 1) / size) for word in words))
+
+
+def test_scores_of_texts_without_words(spark, vocabulary):
+    docs = spark.createDataFrame([(1, None, False), (2, "", False), (3, "new", True)],
+                                 "doc_id long, text string, held_out boolean")
+    rows = {row.doc_id: row for row in scoring.scored(docs, vocabulary).collect()}
+    assert [(rows[i].n_tokens, rows[i].n_known, rows[i].train_tokens) for i in (1, 2, 3)] == [
+        (1, 1, 2), (1, 1, 2), (2, 1, 2)]
+    assert scoring.scored(docs.where("held_out"), vocabulary).first().train_tokens == 0
