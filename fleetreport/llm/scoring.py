@@ -35,6 +35,7 @@ HALF = WINDOW // 2
 SAMPLE = 600
 EXCERPT = 3000  # characters
 FREQUENT = 1 << 18
+TOGETHER = 16  # windows scored at a time: their arrays fit a core's cache
 REMEMBERED = 200_000  # words that a task holds at a time
 
 
@@ -216,11 +217,11 @@ class Scorer:
         """log10 probability of each text's subwords and its end."""
         classes, total = self._classed(texts)
         windows, owners = windows_of(classes, self.model.start)
-        for at in range(0, len(windows), 64):
-            some = windows[at:at + 64]
+        for at in range(0, len(windows), TOGETHER):
+            some = windows[at:at + TOGETHER]
             real = some[:, HALF:] < self.model.start
             chances = self.model.log_chances(np.where(np.pad(real, ((0, 0), (HALF, 0)), constant_values=True), some, 0))
-            np.add.at(total, owners[at:at + 64], (chances * real).sum(1))
+            np.add.at(total, owners[at:at + TOGETHER], (chances * real).sum(1))
         return total / np.log(10)
 
 
