@@ -6,8 +6,8 @@ subword's probability is that of its class times its smoothed share of the class
 over all subwords.  The model's weights are fitted on ``SAMPLE`` training excerpts at most (a documented bound).
 
 Texts are scored in windows of ``WINDOW`` subwords.  Each window scores its second half and sees its first half
-as context, so every subword is scored once, with at least half a window before it.  Subwords never cross words: each
-word is encoded with a space before it, once for many occurrences.
+as context, so every subword is scored once, with at least half a window before it.  Texts are encoded with one space
+before each word.
 
 Word counts are looked up in two ways: a word that makes up more than 1/``FREQUENT`` of all training words is among at
 most ``FREQUENT`` such words, of average length at most that of all words, and those are sent to every task; the rest
@@ -16,7 +16,7 @@ are joined, and none of them is hot.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import chain
 
@@ -35,7 +35,7 @@ HALF = WINDOW // 2
 SAMPLE = 600
 EXCERPT = 3000  # characters
 FREQUENT = 1 << 18
-TOGETHER = 16  # windows scored at a time: their arrays fit a core's cache
+TOGETHER = 32  # windows scored at a time: their arrays fit a core's cache
 REMEMBERED = 200_000  # words that a task holds at a time
 
 
@@ -45,18 +45,9 @@ def words_of_text(text: str | None) -> list[str]:
             for word in (text or "").encode("utf-8", "surrogatepass").lower().split()]
 
 
-class WordPieces:
-    """Subword ids of texts given as lists of words; the ids of words met before are remembered."""
-
-    def __init__(self, encode: Encode):
-        self.encode, self.known = encode, {}
-
-    def __call__(self, texts: list[list[str]]) -> list[np.ndarray]:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [word for word in set(chain.from_iterable(texts)) if word not in self.known]
-        self.known.update(zip(new, (ids.tolist() for ids in self.encode([f" {word}" for word in new]))))
-        return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, text)), np.int64) for text in texts]
+def subwords_of(encode: Encode, texts: list[list[str]]) -> list[np.ndarray]:
+    """Subword ids of texts given as lists of words."""
+    return encode(["".join(f" {word}" for word in text) for text in texts])
 
 
 def _counts(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -66,8 +57,11 @@ def _counts(docs: DataFrame, tokenizer: str) -> DataFrame:
 
         def flush() -> pa.RecordBatch:
             ends = words.pop("", 0)
-            pieces = encode([f" {word}" for word in words])
-            times = np.repeat(np.fromiter(words.values(), np.int64), np.fromiter(map(len, pieces), np.int64))
+            alike = defaultdict(list)  # words that occur equally often are encoded as one text
+            for word, count in words.items():
+                alike[count].append(word)
+            pieces = subwords_of(encode, list(alike.values()))
+            times = np.repeat(np.fromiter(alike, np.int64), np.fromiter(map(len, pieces), np.int64))
             totals = np.bincount(np.concatenate([np.zeros(0, np.int64), *pieces]).astype(np.int64), times)
             subwords = np.flatnonzero(totals)
             out = pa.RecordBatch.from_arrays(
@@ -118,22 +112,23 @@ class Attention:
         return x, q, k, v, weight, mixed, mixed @ p["out"] + p["pairs"][seen[:, HALF - 1:-1]]
 
     def log_chances(self, windows: np.ndarray) -> np.ndarray:
-        """Natural log probability of each class in the second half of each window.
+        """Natural log probability of each class in the second half of each window; 0 past a text's end.
 
-        The same sums as in ``_forward``, with few passes over the large arrays: projections are looked up by
-        class, and weights are normalised after mixing.
+        The same sums as in ``_forward``, with few passes over the large arrays: queries, keys and values are looked
+        up by class, and values carry a one that adds up the weights.
         """
-        p, seen = self.p, windows[:, :-1]
-        query = (p["embed"] @ p["query"] * np.float32(WIDTH ** -0.5))[seen[:, HALF - 1:]]
-        weight = query @ (p["embed"] @ p["key"])[seen].transpose(0, 2, 1)
-        weight += p["near"][self.back] + self.mask
+        p, seen, last, target = self.p, windows[:, :-1], windows[:, HALF - 1:-1], windows[:, HALF:]
+        queries, keys = p["embed"] @ p["query"] * np.float32(WIDTH ** -0.5), p["embed"] @ p["key"]
+        values = np.pad(p["embed"] @ p["value"], ((0, 0), (0, 1)), constant_values=1)
+        weight = queries.take(last, 0) @ keys.take(seen, 0).transpose(0, 2, 1)
         np.exp(weight, out=weight)
-        mixed = weight @ (p["embed"] @ p["value"])[seen]
-        mixed /= weight.sum(-1, keepdims=True)
-        logits = mixed @ p["out"]
-        logits += p["pairs"][seen[:, HALF - 1:]]
-        chosen = np.take_along_axis(logits, windows[:, HALF:, None], 2)[..., 0]
-        return chosen - np.log(np.exp(logits, out=logits).sum(-1))
+        weight *= np.exp(p["near"][self.back] + self.mask)
+        mixed = (weight @ values.take(seen, 0)).reshape(-1, WIDTH + 1)
+        logits = (mixed[:, :-1] / mixed[:, -1:]) @ p["out"]
+        logits += p["pairs"].take(last.ravel(), 0)
+        chosen = logits[np.arange(len(logits)), np.minimum(target, self.start - 1).ravel()]
+        total = np.exp(logits, out=logits) @ np.ones(self.start, np.float32)
+        return (chosen - np.log(total)).reshape(target.shape) * (target < self.start)
 
     def fit(self, windows: np.ndarray, turns: int = 2, rate: float = 0.01) -> "Attention":
         """Start from smoothed pair frequencies, then follow the gradient (Adam) for ``turns`` passes."""
@@ -218,10 +213,7 @@ class Scorer:
         classes, total = self._classed(texts)
         windows, owners = windows_of(classes, self.model.start)
         for at in range(0, len(windows), TOGETHER):
-            some = windows[at:at + TOGETHER]
-            real = some[:, HALF:] < self.model.start
-            chances = self.model.log_chances(np.where(np.pad(real, ((0, 0), (HALF, 0)), constant_values=True), some, 0))
-            np.add.at(total, owners[at:at + TOGETHER], (chances * real).sum(1))
+            np.add.at(total, owners[at:at + TOGETHER], self.model.log_chances(windows[at:at + TOGETHER]).sum(1))
         return total / np.log(10)
 
 
@@ -246,19 +238,19 @@ def scored(docs: DataFrame, tokenizer: str, held_out: str = "held_out") -> DataF
     start = 1 + F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - EXCERPT, F.lit(1))).cast("int")
     sample = (train.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) * F.lit(texts) < SAMPLE * (1 << 30))
               .select(F.substring(F.col("text"), start, F.lit(EXCERPT)).alias("text")).collect())
-    excerpts = WordPieces(encoder(tokenizer))(sorted(words_of_text(row["text"]) for row in sample))
+    excerpts = subwords_of(encoder(tokenizer), sorted(words_of_text(row["text"]) for row in sample))
     scorer = Scorer(subwords | {-1: texts}, Tokenizer.from_file(tokenizer).get_vocab_size()).fit(excerpts)
     shared = docs.sparkSession.sparkContext.broadcast((often, scorer))
     floor = float(np.log10(n + v + 1))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, (often, scorer) = WordPieces(encoder(tokenizer)), shared.value
+        encode, (often, scorer) = encoder(tokenizer), shared.value
         gains = {word: np.log10(c + 1) for word, c in often.items()}
         for batch in batches:
             for at in range(0, batch.num_rows, 100):
                 part = batch.slice(at, 100)
                 texts = [words_of_text(text) for text in part.column("text").to_pylist()]
-                scores = scorer.scores(pieces(texts))
+                scores = scorer.scores(subwords_of(encode, texts))
                 tallies = [Counter([*some, ""]) for some in texts]
                 sizes = [len(some) + 1 for some in texts]
                 base = [sum(k * gains[word] for word, k in tally.items() if word in gains) - size * floor

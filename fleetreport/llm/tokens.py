@@ -63,7 +63,7 @@ def encoder(path: str) -> Encode:
         import tiktoken
 
         fast = tiktoken.Encoding("byte-level", pat_str=WORD, mergeable_ranks=found[0], special_tokens=found[1])
-        return lambda texts: [np.array(fast.encode(text, allowed_special="all"), np.uint32) for text in texts]
+        return lambda texts: [fast.encode_to_numpy(text, allowed_special="all") for text in texts]
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
