@@ -4,8 +4,9 @@
 report section that holds a large share of all rows would be sorted by a
 single task.  ``numbered`` computes the same numbers in two levels: rows are
 numbered within (group, leading order columns) buckets, and each bucket's
-offset is the running total of the bucket sizes before it, computed on the
-small table of bucket counts.
+offset is the running total of the bucket sizes before it.  These totals are
+built one order column at a time, so that no window holds all buckets of a
+group either.
 """
 
 from __future__ import annotations
@@ -24,26 +25,35 @@ def numbered(df: DataFrame, group: list[str], order: list[str], name: str,
     unique within a group for the numbering to be deterministic.  The first
     ``bucket_depth`` order columns form the buckets.
     """
-    buckets = order[:bucket_depth]
+    buckets, rest = order[:bucket_depth], order[bucket_depth:]
     keys = group + buckets
-    local = df.withColumn(
-        "_local_ord",
-        F.row_number().over(Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order[bucket_depth:]] or [F.lit(1)])),
-    )
-    running = Window.partitionBy(*group).orderBy(*[F.col(c).asc_nulls_first() for c in buckets]) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        df.groupBy(*keys).agg(F.count("*").alias("_bucket_rows"))
-        .withColumn("_offset", F.coalesce(F.sum("_bucket_rows").over(running), F.lit(0)))
-        .drop("_bucket_rows")
-    )
-    cond: Column = F.lit(True)
-    renamed = offsets.select(*[F.col(k).alias(f"_o_{k}") for k in keys], "_offset")
-    for k in keys:
-        cond = cond & local[k].eqNullSafe(renamed[f"_o_{k}"])
-    joined = local.join(renamed, cond)
-    return joined.withColumn(name, (F.col("_offset") + F.col("_local_ord")).cast("int")).drop(
-        "_local_ord", "_offset", *[f"_o_{k}" for k in keys])
+    # one struct as window and join key: it is never null, and the rows are shuffled once for both
+    inside = Window.partitionBy("_bucket").orderBy(*_ascending(rest) or [F.lit(1)])
+    local = df.withColumn("_bucket", F.struct(*keys)).withColumn("_local_ord", F.row_number().over(inside))
+    offsets = _offsets(df.groupBy(*keys).agg(F.count("*").alias("_rows")), group, buckets)
+    return (local.join(offsets.select(F.struct(*keys).alias("_bucket"), "_offset"), "_bucket")
+            .withColumn(name, (F.col("_offset") + F.col("_local_ord")).cast("int"))
+            .drop("_bucket", "_local_ord", "_offset"))
+
+
+def _ascending(columns: list[str]) -> list[Column]:
+    return [F.col(c).asc_nulls_first() for c in columns]
+
+
+def _offsets(sizes: DataFrame, group: list[str], buckets: list[str]) -> DataFrame:
+    """Add ``_offset``: the ``_rows`` of all buckets before this one in its group.
+
+    A window holds the values of the last bucket column under one value of the columns before it.
+    """
+    outer = group + buckets[:-1]
+    before = Window.partitionBy(*outer).orderBy(*_ascending(buckets[-1:])).rowsBetween(Window.unboundedPreceding, -1)
+    found = sizes.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+    if len(buckets) == 1:
+        return found
+    parents = _offsets(sizes.groupBy(*outer).agg(F.sum("_rows").alias("_rows")), group, buckets[:-1])
+    return (found.withColumn("_parent", F.struct(*outer))
+            .join(parents.select(F.struct(*outer).alias("_parent"), F.col("_offset").alias("_parent_offset")), "_parent")
+            .withColumn("_offset", F.col("_offset") + F.col("_parent_offset")).drop("_parent", "_parent_offset"))
 
 
 def previous_in_sequence(df: DataFrame, key: str, bucket: str, order: list[str], carry: list[str]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -30,6 +31,14 @@ def test_numbered_matches_row_number(spark):
         assert sorted(map(tuple, got.collect())) == want, depth
 
 
+def test_numbered_shuffles_rows_once_and_holds_no_whole_group(spark):
+    df = spark.createDataFrame(_rows(), "g string, d date, name string, id long")
+    plan = numbered(df, ["g"], ["d", "name", "id"], "n", bucket_depth=2)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(_bucket") == 2  # the rows and the offsets
+    whole = [line for line in plan.splitlines() if re.search(r"Window .*\], \[g#\d+\], \[", line)]
+    assert len(whole) == 1 and re.search(r"\[d#\d+ ASC NULLS FIRST\]$", whole[0])  # one row for each day
+
+
 def test_previous_in_sequence_matches_lag(spark):
     rnd = random.Random(3)
     base = dt.datetime(2024, 1, 1)
