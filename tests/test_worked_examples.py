@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from fleetreport.operators import lifecycle, quality, trends
+from fleetreport.operators import dealers, device_logs, lifecycle, quality, trends
 from fleetreport.sources.tables import tables_from_rows
 
 
@@ -54,3 +54,40 @@ def test_worked_example(spark, query):
                               distributors=[(5, "North")], driver_items=ITEMS)
     columns, want = EXPECTED[query]
     assert sorted(map(tuple, query(tables).select(*columns.split()).collect()), key=str) == sorted(want, key=str)
+
+
+LOG = "2D,Lock,d,t,E,a,b,c\n2D,Unlock\n1A,Start,d,t,E,a,b,c,extra"
+HISTORY = [
+    (1, 1, _day(1, 10), "Details", "ok", LOG),
+    (1, 1, _day(1, 10), "Details", "ok", LOG),     # delivered twice
+    (2, 2, _day(2, 5), "Summary", "ok", None),
+    (3, 2, _day(2, 29), "Summary", "ok", None),    # last day of its month
+    (4, 1, _day(3, 31), "Summary", "ok", None),
+]
+SIMILAR_DEALERS = [(10, "Birch", 5), (12, "BIRCH ", 6), (13, "A" * 31 + "x", 5), (14, "A" * 31 + "y", 5), (15, None, 5)]
+JANUARY, FEBRUARY = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+
+EXPECTED_OF_HISTORY = {
+    trends.installed_base_by_month: ("dealer_id month_end drivers_in_service", [
+        (10, dt.date(2024, 1, 31), 1), (10, dt.date(2024, 2, 29), 2), (10, dt.date(2024, 3, 31), 1)]),
+    trends.install_cohort_retention: ("install_month months_after cohort_size retained", [
+        (JANUARY, 0, 1, 1), (JANUARY, 1, 1, 1), (JANUARY, 2, 1, 1), (FEBRUARY, 0, 1, 1), (FEBRUARY, 1, 1, 0)]),
+    trends.territory_monthly_activity: ("territory_id month_start installs removals downloads", [
+        (100, JANUARY, 1, 0, 1), (None, FEBRUARY, 1, 1, 0)]),
+    device_logs.log_code_profile: ("code line_count upload_count short_lines long_lines", [
+        ("1A", 1, 1, 0, 1), ("2D", 2, 1, 1, 0)]),
+    device_logs.lock_event_trend: ("month_start event lock_lines uploads drivers", [
+        (JANUARY, "Lock", 1, 1, 1), (JANUARY, "Unlock", 1, 1, 1)]),
+    dealers.dealer_name_groups: ("name_key dealer_ids names distributor_count", [
+        ("birch", [10, 12], ["BIRCH ", "Birch"], 2)]),
+    dealers.dealer_labels: ("dealer_id dealer_label label_collides", [
+        (10, "Birch", False), (12, "BIRCH ", False), (13, "A" * 31, True), (14, "A" * 31, True)]),
+}
+
+
+@pytest.mark.parametrize("query", EXPECTED_OF_HISTORY, ids=lambda query: query.__name__)
+def test_worked_example_of_history(spark, query):
+    tables = tables_from_rows(spark, device_reports=HISTORY, drivers=DRIVERS, dealers=SIMILAR_DEALERS,
+                              driver_items=ITEMS)
+    columns, want = EXPECTED_OF_HISTORY[query]
+    assert sorted(map(tuple, query(tables).select(*columns.split()).collect()), key=str) == sorted(want, key=str)
