@@ -3,7 +3,8 @@
 What is counted over all training texts: words, for the unigram score, and subwords.  The subwords are grouped by
 frequency into ``CLASSES`` classes.  The attention model predicts the next class from the classes before it; a
 subword's probability is that of its class times its smoothed share of the class, so probabilities add up to one
-over all subwords.  The model's weights are fitted on ``SAMPLE`` training excerpts at most (a documented bound).
+over all subwords.  The model learns from all training texts: class pairs are counted, then each of ``PASSES`` passes
+lets every task follow the gradient through its own texts, and the tasks' weights are averaged by what they saw.
 
 Texts are scored in windows of ``WINDOW`` subwords.  Each window scores its second half and sees its first half
 as context, so every subword is scored once, with at least half a window before it.  Texts are encoded with one space
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from copy import deepcopy
 from itertools import chain
 
 import numpy as np
@@ -32,8 +34,8 @@ CLASSES = 96
 WIDTH = 16
 WINDOW = 64
 HALF = WINDOW // 2
-SAMPLE = 600
-EXCERPT = 3000  # characters
+PASSES = 2
+PART = 4096  # weights that are averaged together
 FREQUENT = 1 << 18
 TOGETHER = 32  # windows scored at a time: their arrays fit a core's cache
 REMEMBERED = 200_000  # words that a task holds at a time
@@ -102,6 +104,7 @@ class Attention:
                   "near": np.zeros(WINDOW, np.float32), "pairs": np.zeros((classes + 1, classes), np.float32)}
         back = np.arange(HALF - 1, WINDOW - 1)[:, None] - np.arange(WINDOW - 1)[None, :]
         self.back, self.mask = np.maximum(back, 0), np.where(back < 0, np.float32(-1e9), np.float32(0))
+        self.steps, self.moments = 0, {name: [0.0, 0.0] for name in self.p}
 
     def _forward(self, seen: np.ndarray):
         p = self.p
@@ -130,22 +133,34 @@ class Attention:
         total = np.exp(logits, out=logits) @ np.ones(self.start, np.float32)
         return (chosen - np.log(total)).reshape(target.shape) * (target < self.start)
 
-    def fit(self, windows: np.ndarray, turns: int = 2, rate: float = 0.01) -> "Attention":
-        """Start from smoothed pair frequencies, then follow the gradient (Adam) for ``turns`` passes."""
-        real = windows[:, HALF:] < self.start
-        pairs = np.full(self.p["pairs"].shape, 0.1)
-        np.add.at(pairs, (windows[:, HALF - 1:-1][real], windows[:, HALF:][real]), 1)
+    def pair_counts(self, windows: np.ndarray) -> np.ndarray:
+        """How often each class (or the start) stands before each class, at the places that are scored."""
+        before, after = windows[:, HALF - 1:-1], windows[:, HALF:]
+        return np.bincount((before * self.start + after)[after < self.start], minlength=self.p["pairs"].size)
+
+    def start_from(self, pairs: np.ndarray) -> None:
+        """Predict by smoothed pair frequencies."""
+        pairs = pairs.reshape(self.p["pairs"].shape) + 0.1
         self.p["pairs"] = np.log(pairs / pairs.sum(1, keepdims=True)).astype(np.float32)
-        rng, moments, t = np.random.default_rng(0), {k: [0.0, 0.0] for k in self.p}, 0
-        for _ in range(turns):
-            order = rng.permutation(len(windows))
-            for at in range(0, len(order), 128):
-                t += 1
-                for name, slope in self._slopes(windows[order[at:at + 128]]).items():
-                    m = moments[name]
-                    m[0], m[1] = 0.9 * m[0] + 0.1 * slope, 0.99 * m[1] + 0.01 * slope * slope
-                    self.p[name] -= (rate * (m[0] / (1 - 0.9 ** t)) / (np.sqrt(m[1] / (1 - 0.99 ** t)) + 1e-6)).astype(np.float32)
-        return self
+
+    def follow(self, windows: np.ndarray, rate: float = 0.01) -> None:
+        """Follow the gradient (Adam) once through ``windows``."""
+        order = np.random.default_rng(self.steps).permutation(len(windows))
+        for at in range(0, len(order), 128):
+            self.steps += 1
+            for name, slope in self._slopes(windows[order[at:at + 128]]).items():
+                m = self.moments[name]
+                m[0], m[1] = 0.9 * m[0] + 0.1 * slope, 0.99 * m[1] + 0.01 * slope * slope
+                self.p[name] -= (rate * (m[0] / (1 - 0.9 ** self.steps))
+                                 / (np.sqrt(m[1] / (1 - 0.99 ** self.steps)) + 1e-6)).astype(np.float32)
+
+    def weights(self) -> np.ndarray:
+        return np.concatenate([weights.ravel() for weights in self.p.values()])
+
+    def set_weights(self, flat: np.ndarray) -> None:
+        ends = np.cumsum([weights.size for weights in self.p.values()])
+        for (name, old), new in zip(list(self.p.items()), np.split(flat, ends)):
+            self.p[name] = new.reshape(old.shape).astype(np.float32)
 
     def _slopes(self, seen: np.ndarray) -> dict[str, np.ndarray]:
         """Gradient of the mean loss; places past a text's end do not count."""
@@ -203,10 +218,8 @@ class Scorer:
         ended = [np.append(text, self.end).astype(np.int64) for text in texts]
         return [self.classes[text] for text in ended], np.array([self.share[text].sum() for text in ended])
 
-    def fit(self, texts: list[np.ndarray]) -> "Scorer":
-        if texts:
-            self.model.fit(windows_of(self._classed(texts)[0], self.model.start)[0])
-        return self
+    def windows(self, texts: list[np.ndarray]) -> np.ndarray:
+        return windows_of(self._classed(texts)[0], self.model.start)[0]
 
     def scores(self, texts: list[np.ndarray]) -> np.ndarray:
         """log10 probability of each text's subwords and its end."""
@@ -217,6 +230,73 @@ class Scorer:
         return total / np.log(10)
 
 
+def _encoded(train: DataFrame, tokenizer: str) -> DataFrame:
+    """Stored: the subword ids of each text."""
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = encoder(tokenizer)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 100):
+                texts = subwords_of(encode, [words_of_text(text) for text in batch.column("text").slice(at, 100).to_pylist()])
+                ends = pa.array(np.cumsum([0, *map(len, texts)]), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(texts).astype(np.int32)))], ["ids"])
+
+    return stored(train.select("text").mapInArrow(each, "ids array<int>"), "training-subwords")
+
+
+def _windows(scorer: Scorer, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Windows of the encoded texts, a hundred texts at a time."""
+    for batch in batches:
+        ids = batch.column("ids")
+        texts = np.split(ids.values.to_numpy(), ids.offsets.to_numpy())[1:-1]
+        for at in range(0, len(texts), 100):
+            yield scorer.windows(texts[at:at + 100])
+
+
+def _learn(scorer: Scorer, texts: DataFrame) -> None:
+    """Fit the attention model of ``scorer`` on all encoded ``texts``."""
+    context, model = texts.sparkSession.sparkContext, scorer.model
+    shared = context.broadcast(scorer)
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = sum(map(shared.value.model.pair_counts, _windows(shared.value, batches)), np.zeros(1, np.int64))
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["pair", "count"])
+
+    counts = np.zeros(model.p["pairs"].size)
+    for row in texts.mapInArrow(pairs, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("n")).collect():
+        counts[row["pair"]] = row["n"]
+    model.start_from(counts)
+
+    def moved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer, seen = deepcopy(shared.value), 0
+        for windows in _windows(scorer, batches):
+            scorer.model.follow(windows)
+            seen += len(windows)
+        if seen:
+            flat = scorer.model.weights().astype(np.float64) * seen
+            parts = [flat[at:at + PART].tobytes() for at in range(0, len(flat), PART)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array([seen] * len(parts), pa.int64()),
+                                              pa.array(parts, pa.binary())], ["part", "seen", "weights"])
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for batch in batches:
+            for part, seen, weights in zip(*(column.to_pylist() for column in batch.columns)):
+                before, total = sums.get(part, (0, 0.0))
+                sums[part] = before + seen, total + np.frombuffer(weights)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(sums, pa.int32()), pa.array([seen for seen, _ in sums.values()], pa.int64()),
+             pa.array([total.tobytes() for _, total in sums.values()], pa.binary())], ["part", "seen", "weights"])
+
+    kinds = "part int, seen long, weights binary"
+    for _ in range(PASSES):
+        shared = context.broadcast(scorer)
+        sums = sorted(texts.mapInArrow(moved, kinds).repartition("part").mapInArrow(added, kinds).collect())
+        if sums:
+            model.set_weights(np.concatenate([np.frombuffer(row["weights"]) / row["seen"] for row in sums]))
+
+
 def scored(docs: DataFrame, tokenizer: str, held_out: str = "held_out") -> DataFrame:
     """One row per row of ``docs`` (``doc_id, text`` and the boolean ``held_out``, whose rows are not learned from).
 
@@ -235,11 +315,8 @@ def scored(docs: DataFrame, tokenizer: str, held_out: str = "held_out") -> DataF
     often = {row["word"]: row["c"] for row in words.where(F.col("c") * FREQUENT > n).collect()}
     subwords = {row["subword"]: row["count"] for row in counts.where(F.col("subword").isNotNull()).collect()}
 
-    start = 1 + F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - EXCERPT, F.lit(1))).cast("int")
-    sample = (train.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) * F.lit(texts) < SAMPLE * (1 << 30))
-              .select(F.substring(F.col("text"), start, F.lit(EXCERPT)).alias("text")).collect())
-    excerpts = subwords_of(encoder(tokenizer), sorted(words_of_text(row["text"]) for row in sample))
-    scorer = Scorer(subwords | {-1: texts}, Tokenizer.from_file(tokenizer).get_vocab_size()).fit(excerpts)
+    scorer = Scorer(subwords | {-1: texts}, Tokenizer.from_file(tokenizer).get_vocab_size())
+    _learn(scorer, _encoded(train, tokenizer))
     shared = docs.sparkSession.sparkContext.broadcast((often, scorer))
     floor = float(np.log10(n + v + 1))
 

@@ -192,7 +192,9 @@ def test_attention_learns_and_its_slopes_are_right():
         assert abs((high - mean()) / (2 * step) - slopes[name][at]) < 2e-3, name
         model.p[name][at] = before
     start = loss()
-    model.fit(windows, turns=5)
+    model.start_from(model.pair_counts(windows))
+    for _ in range(5):
+        model.follow(windows)
     assert loss() < start / 2
 
 
@@ -210,6 +212,15 @@ def test_unigram_scores_equal_counting(spark, vocabulary):
         assert np.isclose(row.base_score, sum(np.log10((seen.count(word) + 1) / size) for word in words))
 
 
+def test_attention_learns_from_every_part_of_long_texts(spark, vocabulary):
+    there = " the of and to in for with on"
+    back = " on with for in to and of the"
+    docs = spark.createDataFrame([(1, there * 2000 + back * 2000, False), (2, there * 20, True), (3, back * 20, True)],
+                                 f"{DOCS}, held_out boolean")
+    rows = {row.doc_id: row.score / row.n_tokens for row in scoring.scored(docs, vocabulary).collect()}
+    assert min(rows[2], rows[3]) > -0.5  # words alone would give -0.9
+
+
 def test_scores_of_texts_without_words(spark, vocabulary):
     docs = spark.createDataFrame([(1, None, False), (2, "", False), (3, "new", True)],
                                  "doc_id long, text string, held_out boolean")
