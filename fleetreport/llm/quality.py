@@ -3,20 +3,21 @@
 A rule measures how bad a text looks (share of symbols, repeated lines, repeated phrases, capitals) and
 rejects it above a cutoff.  Cutoffs are chosen per stratum (by default the language) from labelled texts:
 
-* for every candidate cutoff, the good labelled texts above it are counted;
-* a cutoff is admissible when the exact binomial (Clopper-Pearson) upper bound of that rejection rate is at
-  most the rule's share of ``max_false_rejection``;
-* candidates are tried from the loosest to the strictest, and the last admissible one is taken.  That fixed
-  order needs no correction along the grid; across rules and strata the error level is divided by their
-  number (Bonferroni).
-
-So with probability ``confidence`` no stratum loses more than ``max_false_rejection`` of its good texts to
+* all rules are tightened together along one fixed order of cutoff sets (``STEPS``), from none to the strictest;
+* for every set, the good labelled texts that any of its rules rejects are counted, among those that pass the
+  fixed rules: the others are lost anyway;
+* a set is admissible when the exact binomial (Clopper-Pearson) upper bound of that joint rejection rate is at
+  most ``max_false_rejection``, and the last set before the first inadmissible one is taken.  The fixed order needs
+  no correction along the sets or across rules; across strata the error level is divided by their number (Bonferroni).
+
+So with probability ``confidence`` no stratum loses more than ``max_false_rejection`` of these good texts to
 the learned cutoffs.  A stratum with too few labels gets no cutoffs, and they reject nothing there.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,11 @@ CUTOFFS = {
     "capital_share": [0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9],
 }
 
+# How many cutoffs of each rule, from its loosest, are passed after each step: the rules take turns.
+STEPS = [{rule: min(len(cutoffs), step // len(CUTOFFS) + (step % len(CUTOFFS) > i))
+          for i, (rule, cutoffs) in enumerate(CUTOFFS.items())}
+         for step in range(1, len(CUTOFFS) * max(map(len, CUTOFFS.values())) + 1)]
+
 
 def measured(docs: DataFrame, text: str = "text", stratum: str = "lang") -> DataFrame:
     """Each row of ``docs`` as the struct ``row``, with its stratum, counts, rule shares and ``base_failed``.
@@ -108,25 +114,26 @@ def allowed_rejections(n: Column, rate: float, error: Column) -> Column:
 
 def learned_cutoffs(measures: DataFrame, labels: DataFrame, max_false_rejection: float = 0.02,
                     confidence: float = 0.95) -> DataFrame:
-    """One row per stratum with labels: its good labelled texts and each rule's cutoff (null: no cutoff).
+    """One row per stratum with labels: its good labelled texts that pass the fixed rules, and each rule's cutoff.
 
-    ``measures`` holds ``doc_id``, ``stratum`` and the rule shares; ``labels`` holds ``doc_id`` and
-    ``quality``, 1 for good.  Labels without a text, an id or a verdict are ignored; where one id has several,
-    the text counts as good only when all say so.
+    A null cutoff rejects nothing.  ``measures`` holds ``doc_id``, ``stratum``, ``base_failed`` and the rule shares;
+    ``labels`` holds ``doc_id`` and ``quality``, 1 for good.  Labels without a text, an id or a verdict are ignored;
+    where one id has several, the text counts as good only when all say so.
     """
     good = (labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull())
             .groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1"))
-    above = [F.sum((F.col(rule) > cutoff).cast("long")).alias(f"{rule}_{i}")
-             for rule, cutoffs in CUTOFFS.items() for i, cutoff in enumerate(cutoffs)]
-    counts = stored(measures.join(good, "doc_id").groupBy("stratum").agg(F.count("*").alias("n_good"), *above),
+    beyond = lambda step: reduce(Column.__or__, [F.col(rule) > CUTOFFS[rule][-n] for rule, n in step.items() if n])
+    passed = ~F.col("base_failed")  # not a filter: pushed below the measures, it would compute them again
+    rejected = [F.count_if(passed & beyond(step)).alias(f"rejected_{i}") for i, step in enumerate(STEPS)]
+    counts = stored(measures.join(good, "doc_id").groupBy("stratum").agg(F.count_if(passed).alias("n_good"), *rejected),
                     "false-rejections")
-    tests = max(1, counts.count()) * len(CUTOFFS)
     allowed = counts.withColumn("allowed", allowed_rejections(
-        F.col("n_good"), max_false_rejection / len(CUTOFFS), F.lit((1 - confidence) / tests)))
-    return allowed.select("stratum", "n_good", *[
-        F.coalesce(*[F.when(F.col(f"{rule}_{i}") <= F.col("allowed"), F.lit(cutoff))
-                     for i, cutoff in enumerate(cutoffs)]).alias(f"{rule}_cutoff")
-        for rule, cutoffs in CUTOFFS.items()])
+        F.col("n_good"), max_false_rejection, F.lit((1 - confidence) / max(1, counts.count()))))
+    # Each set rejects all that the sets before it reject, so the admissible ones come first.
+    last = F.coalesce(*[F.when(F.col(f"rejected_{i}") <= F.col("allowed"), i) for i in reversed(range(len(STEPS)))])
+    cutoff = lambda rule: F.array(*[F.lit(CUTOFFS[rule][-step[rule]] if step[rule] else None) for step in STEPS])
+    return allowed.withColumn("last", last).select(
+        "stratum", "n_good", *[F.get(cutoff(rule), F.col("last")).alias(f"{rule}_cutoff") for rule in CUTOFFS])
 
 
 def judged(measures: DataFrame, cutoffs: DataFrame) -> DataFrame:
