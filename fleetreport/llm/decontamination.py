@@ -20,12 +20,14 @@ from fleetreport.llm.storage import stored
 from fleetreport.llm.words import row_key, whole_text
 from fleetreport.operators.joins import small_lookup
 
-# All masks start and end with a compared word.  Two cover different changed words in passages of WINDOW words
-# or more; the short one is for items of fewer words, which are compared whole.
-MASKS = ["110110110111", "111011010111"]
-SHORT_MASK = "11111"
+# All masks start and end with a compared word.  Whichever words of a passage were changed, as long as MIN_SHARE of them
+# agree, one of the masks fits between them: MASKS in passages of WINDOW words, SHORT_MASKS in items of fewer words, which
+# are compared whole.
+MASKS = ["11010111", "111000001101", "1010100100011"]
+SHORT_MASKS = ["1111", "10111", "11011", "11101"]
 WINDOW = 15
 MIN_SHARE = 0.8
+MIN_WORDS = 5
 # Item hashes per broadcast: three numbers each, so some tens of megabytes on an executor.
 BLOCK_HASHES = 1_000_000
 
@@ -52,7 +54,7 @@ def _agrees(item: Column, item_place: Column, text: Column, place: Column) -> Co
     Windows hold ``WINDOW`` words, or the whole item when it is shorter.
     """
     size = F.least(F.size(item), F.lit(WINDOW))
-    first = F.greatest(item_place - WINDOW + len(SHORT_MASK), F.lit(0))
+    first = F.greatest(item_place - WINDOW + min(map(len, MASKS)), F.lit(0))
     last = F.least(item_place, F.size(item) - size)
     same = lambda i: F.coalesce(F.get(item, i) == F.get(text, i - item_place + place), F.lit(False)).cast("int")
     agreeing = lambda start: F.aggregate(F.sequence(start, start + size - 1), F.lit(0), lambda n, i: n + same(i))
@@ -67,20 +69,20 @@ def contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text
     reported once; empty tables give an empty result.
     """
     listed = stored(items.select("item_id", _word_hashes(F.col("text")).alias("words")).distinct()
-                    .where(F.size("words") >= len(SHORT_MASK))
+                    .where(F.size("words") >= MIN_WORDS)
                     .select(F.monotonically_increasing_id().alias("item_no"), "item_id", "words"), "items")
     short = F.size("words") < WINDOW
     of_items = listed.select("item_no", "words", F.posexplode("words").alias("place", "word"))
     seeds = stored(
         of_items.where(~short).select("item_no", "place", _seeds(MASKS).alias("seed"))
-        .unionByName(of_items.where(short).select("item_no", "place", _seeds([SHORT_MASK]).alias("seed")))
+        .unionByName(of_items.where(short).select("item_no", "place", _seeds(SHORT_MASKS).alias("seed")))
         .where("seed is not null"), "item-seeds")
     has_short = not listed.where(short).isEmpty()
     blocks = max(1, -(-seeds.count() // BLOCK_HASHES))
 
     places = (docs.select(F.col(doc_id).alias("doc_id"), _word_hashes(F.col(text)).alias("words"))
               .select("doc_id", "words", F.posexplode("words").alias("place", "word"))
-              .select("doc_id", "words", "place", _seeds(MASKS + [SHORT_MASK] * has_short).alias("seed")))
+              .select("doc_id", "words", "place", _seeds(MASKS + SHORT_MASKS * has_short).alias("seed")))
     found = []
     for block in range(blocks):
         mine = lambda df: df.where(F.pmod("item_no", F.lit(blocks)) == block)
