@@ -9,7 +9,9 @@ stand near it:
 
 Near means within ``REACH`` characters.  The reaches of a document's identifiers, and those of its secrets, are
 merged into disjoint scopes, and the candidates are interval-joined to these scopes.  Since scopes of one role
-never overlap, each candidate meets at most one scope per role, however many parts a text holds.
+never overlap, few of them meet a candidate, however many parts a text holds.
+
+A URL may hold the secret itself, so URLs hide what they contain only after linking.
 """
 
 from __future__ import annotations
@@ -86,16 +88,18 @@ def _spans(matches: DataFrame) -> DataFrame:
             .select("row_no", "kind", (F.col("stop") - F.col("size")).alias("start"), "stop", rank.alias("rank")))
 
 
-def _separate(spans: DataFrame) -> DataFrame:
-    """Without weak spans that overlap a span of a kind listed earlier: that one explains the same characters."""
+def _without(spans: DataFrame, kind: str, others: list[str]) -> DataFrame:
+    """Without spans of ``kind`` that overlap one of the kinds ``others``: that one explains the same characters.
+
+    A secret that only partly lies in a URL stays.
+    """
     order = Window.partitionBy("row_no").orderBy("start", "rank")
     before, after = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(1, Window.unboundedFollowing)
-    hidden = F.lit(False)
-    for rank in range(CERTAIN, len(KINDS)):
-        earlier = F.col("rank") < rank
-        clash = ((F.max(F.when(earlier, F.col("stop"))).over(before) > F.col("start"))
-                 | (F.min(F.when(earlier, F.col("start"))).over(after) < F.col("stop")))
-        hidden = hidden | ((F.col("rank") == rank) & F.coalesce(clash, F.lit(False)))
+    other = F.col("kind").isin(others)
+    stop = F.max(F.when(other, F.col("stop"))).over(before)
+    clash = (stop >= F.col("stop") if others == ["endpoint"] else
+             (stop > F.col("start")) | (F.min(F.when(other, F.col("start"))).over(after) < F.col("stop")))
+    hidden = (F.col("kind") == kind) & F.coalesce(clash, F.lit(False))
     return spans.withColumn("hidden", hidden).where(~F.col("hidden")).drop("hidden")
 
 
@@ -116,12 +120,13 @@ def _linked(spans: DataFrame) -> DataFrame:
     """The weak spans that stand in scopes of all parts they need."""
     floor = lambda c: F.floor(F.col(c) / BIN)
     scopes = _scopes(spans).withColumn("bin", F.explode(F.sequence(floor("low"), floor("high"))))
-    weak = spans.where(F.col("rank") >= CERTAIN).withColumn("bin", floor("start"))
+    weak = spans.where(F.col("rank") >= CERTAIN).withColumn("bin", F.explode(F.sequence(floor("start"), floor("stop"))))
     near = weak.join(scopes, ["row_no", "bin"]).where(
-        (F.col("start") >= F.col("low")) & (F.col("start") <= F.col("high"))
+        (F.col("stop") >= F.col("low")) & (F.col("start") <= F.col("high"))
         & (F.col("role") != F.col("kind")))
     needed = F.when(F.col("kind") == "endpoint", 2).otherwise(1)
-    return (near.groupBy("row_no", "kind", "start", "stop", "rank").agg(F.count("*").alias("roles"))
+    met = lambda role: F.max((F.col("role") == role).cast("int"))
+    return (near.groupBy("row_no", "kind", "start", "stop", "rank").agg((met("identifier") + met("secret")).alias("roles"))
             .where(F.col("roles") >= needed).drop("roles"))
 
 
@@ -132,8 +137,10 @@ def secret_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     points with ``stop`` exclusive.  A null or empty text has no spans; repeated rows each get their own.
     """
     matches = _matches(docs, text)
-    spans = stored(_separate(_spans(matches)), "secret-spans")
+    parts = _without(_without(_spans(matches), "identifier", KINDS[:CERTAIN]), "secret", [*KINDS[:CERTAIN], "identifier"])
+    spans = stored(parts, "secret-spans")
     kept = spans.where(F.col("rank") < CERTAIN).unionByName(_linked(spans))
+    kept = _without(_without(kept, "endpoint", [*KINDS[:CERTAIN], "identifier"]), "secret", ["endpoint"])
     lists = kept.groupBy("row_no").agg(F.sort_array(F.collect_list(F.struct("start", "rank", "kind", "stop"))).alias("spans"))
     nothing = F.array().cast("array<struct<start:bigint,rank:int,kind:string,stop:bigint>>")
     rows = (matches.select("row_no", "doc_id").join(lists, "row_no", "left")
