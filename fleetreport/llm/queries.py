@@ -7,8 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetreport.llm import (decontamination, languages, packing, quality, scoring, secrets, shards, simhash,
-                             transducer)
+from fleetreport.llm import (decontamination, languages, packing, quality, repeats, scoring, secrets, shards,
+                             simhash, transducer)
 from fleetreport.llm.tokens import tokenizer_path
 from fleetreport.session import checkpoint_root
 
@@ -74,3 +74,10 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability of every document under a unigram and an attention model, learned from six sevenths of them."""
     docs = _table(spark, tables_dir, "documents").withColumn("held_out", _held_out(7, 2))
     return scoring.scored(docs, tokenizer_path(VOCABULARY))
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document once strings of 100 bytes that start earlier in the corpus are removed."""
+    return repeats.without_repeats(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
