@@ -49,8 +49,8 @@ def run_reports(spark: SparkSession, t: Tables, out_root: str, run_id: str | Non
                 strict: bool = False, layouts: tuple[str, ...] = tuple(sinks.LAYOUTS), **wording: str) -> str:
     """Build and store every report the requests ask for, in the given layouts; returns the run id.
 
-    Invalid requests are listed before anything runs and, in strict mode, stop the run.  The manifest is written
-    last: until then readers keep seeing the earlier reports.
+    Invalid requests stop the run in strict mode, before anything is stored.  The manifest is written
+    last: until then readers keep seeing the earlier reports, also when ``run_id`` was used before.
     """
     check_requests(t, strict=strict)
     run_id = run_id or sinks.new_run_id()
@@ -62,19 +62,20 @@ def run_reports(spark: SparkSession, t: Tables, out_root: str, run_id: str | Non
     periods = materialize(periods)
     activity = materialize(report_activity(t, periods))
     paths = ReportPaths(out_root.rstrip("/"))
+    attempt = sinks.next_attempt(spark, paths.manifest, run_id)
 
     state = activity.join(reports.territory_scopes(t), "scope", "left_semi")
     if "dealer" in layouts:
-        sinks.write_report(reports.dealer_report_rows(state), paths.dealer, "dealer", run_id)
+        sinks.write_report(reports.dealer_report_rows(state), paths.dealer, "dealer", run_id, attempt)
     if "flat" in layouts:
-        sinks.write_report(reports.flat_report_rows(state), paths.flat, "flat", run_id)
+        sinks.write_report(reports.flat_report_rows(state), paths.flat, "flat", run_id, attempt)
     if "distributor" in layouts:
         scopes = reports.distributor_scopes(t)
         rows = reports.distributor_report_rows(t, activity.join(scopes, "scope", "left_semi"),
                                                periods.join(scopes, "scope", "left_semi"))
-        sinks.write_report(rows, paths.distributor, "distributor", run_id)
+        sinks.write_report(rows, paths.distributor, "distributor", run_id, attempt)
     manifest = mf.report_manifest(t, periods, activity, **wording).where(F.col("layout").isin(*layouts))
-    sinks.write_manifest(manifest, paths.manifest, run_id)
+    sinks.write_manifest(manifest, paths.manifest, run_id, attempt)
     return run_id
 
 

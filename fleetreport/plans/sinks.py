@@ -2,7 +2,8 @@
 
 A run writes its rows under its own ``run_id`` folder and its manifest rows last.  Readers take, for each layout,
 scope and period, the run whose manifest was written last.  So a rerun replaces the whole report at once, whatever
-dealers vanished since, and a run that stops midway changes nothing that readers see.
+dealers vanished since, and a run that stops midway changes nothing that readers see.  A run id may be used again: each
+finished attempt keeps its folder, so the last report stays readable until the next attempt is complete.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ LAYOUTS = {
 }
 MANIFEST_SCHEMA = ("layout string, scope string, cadence string, as_of date, period_start date, period_end date, "
                    "file_stem string, subject string, summary string, has_data boolean, run_id string, "
-                   "written_at timestamp")
+                   "attempt int, written_at timestamp")
 REPORT_KEY = ["layout", "scope", "period_start", "period_end"]
 
 
@@ -37,8 +38,16 @@ def new_run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
-def write_report(rows: DataFrame, path: str, layout: str, run_id: str) -> None:
-    """Write one run's rows of a layout; a repeated attempt of the same run replaces them.
+def next_attempt(spark: SparkSession, manifest_path: str, run_id: str) -> int:
+    """The number of the next attempt of a run: one more than the last that was finished."""
+    if not path_exists(spark, manifest_path):
+        return 1
+    done = spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path).where(F.col("run_id") == run_id)
+    return (done.agg(F.max("attempt")).first()[0] or 0) + 1
+
+
+def write_report(rows: DataFrame, path: str, layout: str, run_id: str, attempt: int = 1) -> None:
+    """Write one attempt's rows of a layout, in place of any that the same attempt left before it stopped.
 
     Folder names come from copies of the columns (``in_...``), so names such as ``007`` or a blank one are read back
     as stored.  Rows are rebalanced by folder: few tasks write each, and a large one is split.
@@ -48,12 +57,13 @@ def write_report(rows: DataFrame, path: str, layout: str, run_id: str) -> None:
     (rows.withColumns({copy: F.col(name).cast("string") for copy, name in zip(copies, folders)})
      .hint("rebalance", *copies)
      .sortWithinPartitions(*copies, *[c for c in rows.columns if c.endswith("_ord")])
-     .write.mode("overwrite").partitionBy(*copies).parquet(f"{path}/run_id={run_id}"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")  # else folders of vanished dealers would stay
+     .partitionBy(*copies).parquet(f"{path}/run_id={run_id}/attempt={attempt}"))
 
 
-def write_manifest(manifest: DataFrame, path: str, run_id: str) -> None:
+def write_manifest(manifest: DataFrame, path: str, run_id: str, attempt: int = 1) -> None:
     """Append this run's manifest rows, which makes the run current; earlier ones stay for audit."""
-    (manifest.withColumns({"run_id": F.lit(run_id), "written_at": F.current_timestamp()})
+    (manifest.withColumns({"run_id": F.lit(run_id), "attempt": F.lit(attempt), "written_at": F.current_timestamp()})
      .coalesce(1).write.mode("append").parquet(path))
 
 
@@ -61,9 +71,10 @@ def current_manifest(spark: SparkSession, path: str) -> DataFrame:
     """The manifest rows of the current run of every layout, scope and period."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], MANIFEST_SCHEMA)
-    latest = F.first("run_id").over(Window.partitionBy(*REPORT_KEY).orderBy(F.desc("written_at"), F.desc("run_id")))
-    return spark.read.schema(MANIFEST_SCHEMA).parquet(path).withColumn("_latest", latest).where(
-        "run_id = _latest").drop("_latest")
+    newest = Window.partitionBy(*REPORT_KEY).orderBy(F.desc("written_at"), F.desc("run_id"), F.desc("attempt"))
+    return (spark.read.schema(MANIFEST_SCHEMA).parquet(path)
+            .withColumn("_latest", F.first(F.struct("run_id", "attempt")).over(newest))
+            .where("struct(run_id, attempt) = _latest").drop("_latest"))
 
 
 def read_report(spark: SparkSession, report_path: str, manifest_path: str, layout: str) -> DataFrame:
@@ -71,11 +82,11 @@ def read_report(spark: SparkSession, report_path: str, manifest_path: str, layou
     schema, folders = LAYOUTS[layout]
     if not path_exists(spark, report_path):
         return spark.createDataFrame([], f"{schema}, run_id string")
-    stored = f"{schema}, run_id string, " + ", ".join(f"in_{name} string" for name in folders)
+    stored = f"{schema}, run_id string, attempt int, " + ", ".join(f"in_{name} string" for name in folders)
     current = (current_manifest(spark, manifest_path).where(F.col("layout") == layout)
-               .select("scope", "period_start", "period_end", "run_id").distinct())
+               .select("scope", "period_start", "period_end", "run_id", "attempt").distinct())
     rows = spark.read.schema(stored).parquet(report_path).drop(*[f"in_{name}" for name in folders])
-    return rows.join(current, ["scope", "period_start", "period_end", "run_id"], "left_semi")
+    return rows.join(current, ["scope", "period_start", "period_end", "run_id", "attempt"], "left_semi").drop("attempt")
 
 
 def report_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetreport.operators.activity import report_activity
@@ -84,6 +85,38 @@ def test_names_are_read_back_as_stored(spark, scratch):
     assert {r.name_key for r in sinks.read_report(spark, paths.dealer, paths.manifest, "dealer").collect()} == {"007", "", "a/b=c"}
 
 
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_a_run_id_used_again_leaves_only_the_new_rows(spark, scratch, monkeypatch, mode):
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    try:
+        t = golden_tables(spark, [("tn", "monthly", AS_OF)])
+        paths = ReportPaths(scratch)
+        run_reports(spark, t, scratch, run_id="march")
+        fewer = t.replace(device_reports=spark.createDataFrame([u for u in UPLOADS if u[0] not in (31, 32)],
+                                                               t.device_reports.schema))
+        names = lambda: {r.name_key for r in sinks.read_report(spark, paths.dealer, paths.manifest, "dealer").collect()}
+
+        # an attempt that stops before its manifest leaves the report as it was
+        with monkeypatch.context() as patch:
+            patch.setattr(sinks, "write_manifest", lambda *_: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                run_reports(spark, fewer, scratch, run_id="march")
+        assert names() == {"zenith", "birch", "alder"}
+        run_reports(spark, fewer, scratch, run_id="march")
+        assert names() == {"zenith", "birch"}
+
+        # what a stopped attempt left in the same place goes, folders of other dealers included
+        rows = sinks.read_report(spark, paths.dealer, paths.manifest, "dealer").drop("run_id")
+        rows = spark.createDataFrame(rows.collect(), rows.schema)
+        for name in ("zenith", "birch"):
+            sinks.write_report(rows.where(F.col("name_key") == name), paths.dealer, "dealer", "april")
+        left = spark.read.parquet(f"{paths.dealer}/run_id=april")
+        assert {r.name_key for r in left.collect()} == {"birch"}
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+
+
 def test_nothing_stored_reads_as_no_rows(spark, scratch):
     paths = ReportPaths(scratch)
     assert sinks.read_report(spark, paths.dealer, paths.manifest, "dealer").count() == 0
