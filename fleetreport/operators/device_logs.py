@@ -3,8 +3,9 @@
 Logs are split and parsed with built-in array and regular-expression
 functions inside the scan.  An upload may be delivered twice, as identical
 rows; copies are dropped after the log has been reduced to the lines, counts
-or text that a result needs, so the log itself is never shuffled.  Only
-``device_log_events``, which returns nearly all of it, drops copies first.
+or text that a result needs, so the log itself is never shuffled.
+``device_log_events``, which returns nearly all of it, leaves copies out by
+their position instead (``without_copies``).
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from fleetreport.functions.logs import (LOCK_CODE, LOG_FIELDS, csv_fields, has_lock_line, lock_text,
                                         log_lines, record_code)
 from fleetreport.functions.text import is_service_download
+from fleetreport.operators.copies import without_copies
 from fleetreport.sources.tables import Tables
 
 EVENT_COLUMNS = ["report_id", "driver_id", "upload_date", "line_no", *LOG_FIELDS, "field_count"]
@@ -68,12 +70,11 @@ def device_log_events(t: Tables, report_ids: DataFrame | None = None, redelivere
     """One row per non-empty log line with its positional fields and field count.
 
     ``report_ids`` (a table with a ``report_id`` column) limits the result to those uploads.  Pass
-    ``redelivered=False`` for uploads known to be distinct, such as the ingested ones: nothing is shuffled then.
+    ``redelivered=False`` for uploads known to be distinct, such as the ingested ones: no copies are looked for then.
     """
-    uploads = uploads_of(t, report_ids).where(F.col("raw_report").isNotNull())
     if redelivered:
-        uploads = uploads.select("report_id", "driver_id", "imported", "raw_report").dropDuplicates(["report_id"])
-    lines = _lines(uploads)
+        t = t.replace(device_reports=without_copies(t.device_reports.where("raw_report IS NOT NULL")))
+    lines = _lines(uploads_of(t, report_ids))
     fields = F.col("fields")
     cols = [record_code(fields[0]).alias("code")]
     cols += [F.try_element_at(fields, F.lit(i + 1)).alias(name) for i, name in enumerate(LOG_FIELDS) if i > 0]

@@ -70,3 +70,10 @@ def test_busy_drivers_are_counted_per_day_before_joins(spark, small_dir):
     plan = _plan(q.repeat_lockouts(spark, small_dir))
     below = plan[plan.index("Join"):]
     assert re.search(r"HashAggregate\(keys=\[driver_id#\d+L?, (service_date|download_date)#\d+\]", below)
+
+
+def test_log_events_leave_the_logs_where_they_are(spark, small_dir):
+    events = q.device_log_events(spark, small_dir)
+    events.count()
+    plan = _plan(events)
+    assert "raw_report" in plan and "hashpartitioning" not in plan and "SortMergeJoin" not in plan
