@@ -45,3 +45,8 @@ def period_label(cadence: Column, start: Column, scope: Column) -> Column:
 
 def month_start(c: Column) -> Column:
     return F.trunc(F.to_date(c), "month")
+
+
+def hour_start(name: str) -> Column:
+    """The full hour of a timestamp without zone, whatever the session's zone and its clock changes."""
+    return F.to_date(name).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(name))

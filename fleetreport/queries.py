@@ -12,12 +12,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetreport.operators import activity as act
-from fleetreport.operators import (dealers, device_logs, downloads as dl, inventory, lifecycle,
+from fleetreport.operators import (dealers, device_logs, devices, downloads as dl, inventory, lifecycle,
                                    periods as per, quality, scopes, trends)
 from fleetreport.plans import jobs, manifest, reports, sinks, summary
 from fleetreport.session import checkpoint_root, materialize
 from fleetreport.sources import ingest
-from fleetreport.sources.tables import load_tables
+from fleetreport.sources.tables import load_history, load_tables
 from fleetreport.streaming import downloads as stream_dl
 from fleetreport.streaming import hourly, upsert
 from fleetreport.streaming.common import table_glob
@@ -285,6 +285,21 @@ def license_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inventory.license_collisions(load_tables(spark, tables_dir))
 
 
+def device_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploads sent by a device that their driver didn't hold at the time, by driver, device and problem."""
+    return devices.device_mismatches(load_tables(spark, tables_dir), load_history(spark, tables_dir))
+
+
+def device_swaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every replacement of a driver's device by another, with the gap and the new device's first upload."""
+    return devices.device_swaps(load_tables(spark, tables_dir), load_history(spark, tables_dir))
+
+
+def lifecycle_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each driver's first and last upload against the dates devices were handed out and returned."""
+    return devices.lifecycle_audit(load_tables(spark, tables_dir), load_history(spark, tables_dir))
+
+
 def _run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the session's shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"

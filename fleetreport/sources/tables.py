@@ -1,4 +1,4 @@
-"""The seven input tables, read as lazy DataFrames.
+"""The input tables, read as lazy DataFrames: seven for the reports, and two more on the history of devices.
 
 Each table is one Parquet dataset (a file or a folder of files).  Reading is
 lazy: an operator that touches two columns of ``device_reports`` scans only
@@ -62,6 +62,20 @@ REQUEST_SCHEMA = T.StructType([
     T.StructField("as_of", T.DateType()),
 ])
 
+ASSIGNMENT_SCHEMA = T.StructType([
+    T.StructField("assignment_id", T.LongType()),
+    T.StructField("item_id", T.LongType()),
+    T.StructField("driver_id", T.LongType()),
+    T.StructField("assigned", T.TimestampNTZType()),
+    T.StructField("returned", T.TimestampNTZType()),
+])
+
+RECEIPT_SCHEMA = T.StructType([
+    T.StructField("report_id", T.LongType()),
+    T.StructField("received", T.TimestampNTZType()),
+    T.StructField("serial_number", T.StringType()),
+])
+
 SCHEMAS = {
     "device_reports": UPLOAD_SCHEMA,
     "drivers": DRIVER_SCHEMA,
@@ -74,6 +88,9 @@ SCHEMAS = {
 
 TABLE_NAMES = tuple(SCHEMAS)
 
+# Only the queries about devices and earlier states of the reports need these.
+HISTORY_SCHEMAS = {"item_assignments": ASSIGNMENT_SCHEMA, "upload_receipts": RECEIPT_SCHEMA}
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -93,6 +110,14 @@ class Tables:
         return Tables(**values)
 
 
+@dataclass(frozen=True)
+class History:
+    """Who was handed which item when, and when each upload was received from which device."""
+
+    item_assignments: DataFrame
+    upload_receipts: DataFrame
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select and cast a table's columns to the declared schema, in order."""
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -107,7 +132,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     column missing from a file reads as NULL, so sources must carry every
     declared column (``check_columns`` verifies that when wanted).
     """
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    schema = (SCHEMAS | HISTORY_SCHEMAS)[name]
+    return spark.read.schema(schema).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def check_columns(spark: SparkSession, tables_dir: str) -> dict[str, list[str]]:
@@ -128,6 +154,16 @@ def load_tables(spark: SparkSession, tables_dir: str) -> Tables:
     return Tables(**{name: read_table(spark, tables_dir, name) for name in TABLE_NAMES})
 
 
+def load_history(spark: SparkSession, tables_dir: str) -> History:
+    """Read the two history tables from one folder."""
+    return History(**{name: read_table(spark, tables_dir, name) for name in HISTORY_SCHEMAS})
+
+
+def history_from_rows(spark: SparkSession, **rows: list) -> History:
+    """Build the history tables from Python rows; tables not given are empty."""
+    return History(**{name: spark.createDataFrame(rows.get(name, []), schema) for name, schema in HISTORY_SCHEMAS.items()})
+
+
 def tables_from_rows(spark: SparkSession, **rows: list) -> Tables:
     """Build a table bundle from Python rows; tables not given are empty."""
     return Tables(**{

@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetreport.functions.dates import hour_start
 from fleetreport.functions.text import type_class
 from fleetreport.streaming.common import earlier_batches, read_sink, run_available, upload_stream, write_batch
 
 SEEN_SINK = "report_id long, upload_date date"
-COUNT_SINK = "hour_start timestamp, type_class string, uploads long"
+COUNT_SINK = "hour_start timestamp_ntz, type_class string, uploads long"
 
 
 def _unseen(spark: SparkSession, batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
@@ -36,7 +37,7 @@ def stream_hourly_uploads(spark: SparkSession, source: str, sink: str, checkpoin
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("imported").isNotNull()).select(
             "report_id", F.to_date("imported").alias("upload_date"),
-            F.date_trunc("hour", "imported").alias("hour_start"), type_class().alias("type_class"))
+            hour_start("imported").alias("hour_start"), type_class().alias("type_class"))
         new = _unseen(spark, rows, seen_path, batch_id).persist()
         try:
             write_batch(new.select("report_id", "upload_date"), seen_path, batch_id, ["upload_date"])

@@ -13,14 +13,14 @@ import math
 
 from pyspark.sql import DataFrame
 
-from fleetreport.sources.tables import TABLE_NAMES
+from fleetreport.sources.tables import HISTORY_SCHEMAS, TABLE_NAMES
 
 
 def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
     import duckdb
 
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in (*TABLE_NAMES, *HISTORY_SCHEMAS):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]

@@ -151,3 +151,16 @@ def test_sinks_without_rows_are_empty_tables(spark, scratch):
     assert hourly.read_hourly_uploads(spark, at("hourly")).count() == 0
     upsert.stream_last_seen(spark, src, at("seen"), at("ck3"), max_files_per_trigger=1)
     assert upsert.read_last_seen(spark, at("seen")).count() == 0
+
+
+def test_hours_do_not_depend_on_the_session_time_zone(spark, scratch):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:  # no clock there showed 2 o'clock on that day
+        src = _source(spark, scratch, [(0, [(1, 1, ts("2024-03-10 02:30:00"), "Summary", None, None)])])
+        hourly.stream_hourly_uploads(spark, src, os.path.join(scratch, "sink"), os.path.join(scratch, "ck"))
+        counts = hourly.read_hourly_uploads(spark, os.path.join(scratch, "sink"))
+        assert dict(counts.dtypes)["hour_start"] == "timestamp_ntz"
+        assert [tuple(r) for r in counts.collect()] == [(ts("2024-03-10 02:00:00"), "summary", 1)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
