@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetreport.operators import activity as act
 from fleetreport.operators import (dealers, device_logs, devices, downloads as dl, inventory, lifecycle,
                                    periods as per, quality, scopes, trends)
-from fleetreport.plans import jobs, manifest, reports, sinks, summary
+from fleetreport.plans import jobs, manifest, reports, run_diff, sinks, summary
 from fleetreport.session import checkpoint_root, materialize
 from fleetreport.sources import ingest
 from fleetreport.sources.tables import load_history, load_tables
@@ -175,6 +175,11 @@ def dealer_period_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summary.dealer_period_summary(load_tables(spark, tables_dir))
 
 
+def report_run_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows added to or dropped from each requested report since its run on the request date, with the cause."""
+    return run_diff.report_run_diff(load_tables(spark, tables_dir), load_history(spark, tables_dir))
+
+
 def monthly_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Install, removal, download and lock-code counts per scope and month over the whole history."""
     return trends.monthly_history(load_tables(spark, tables_dir))

@@ -7,7 +7,7 @@ import pytest
 from fleetreport import queries as q
 from fleetreport.operators import (dealers, device_logs, devices, inventory, lifecycle, periods, quality, report_sql,
                                    scopes, trends)
-from fleetreport.plans import manifest, reports, summary
+from fleetreport.plans import manifest, reports, run_diff, summary
 from fleetreport.sources import ingest
 from fleetreport.streaming import downloads as stream_dl
 from fleetreport.streaming import hourly, upsert
@@ -62,6 +62,7 @@ CASES = {
     "duplicate_items": (q.duplicate_items, inventory.DUPLICATE_ITEMS_SQL),
     "inventory_by_dealer": (q.inventory_by_dealer, inventory.INVENTORY_BY_DEALER_SQL),
     "license_collisions": (q.license_collisions, inventory.LICENSE_COLLISIONS_SQL),
+    "report_run_diff": (q.report_run_diff, run_diff.REPORT_RUN_DIFF_SQL),
     "device_mismatches": (q.device_mismatches, devices.DEVICE_MISMATCHES_SQL),
     "device_swaps": (q.device_swaps, devices.DEVICE_SWAPS_SQL),
     "lifecycle_audit": (q.lifecycle_audit, devices.LIFECYCLE_AUDIT_SQL),
@@ -84,7 +85,8 @@ ODD_NAMES = ["installs", "removals", "downloads", "lock_codes", "report_activity
              "state_dealer_report", "state_flat_report", "distributor_daily_report", "report_manifest",
              "duplicate_uploads", "late_arrivals", "upload_ingest", "request_validation", "duplicate_items",
              "inventory_by_dealer", "license_collisions", "upload_gaps", "repeat_lockouts",
-             "dealer_period_summary", "device_mismatches", "device_swaps", "lifecycle_audit"]
+             "dealer_period_summary", "device_mismatches", "device_swaps", "lifecycle_audit",
+             "report_run_diff"]
 
 
 @pytest.mark.parametrize("name", ODD_NAMES)
