@@ -19,7 +19,7 @@ from fleetreport.session import checkpoint_root, materialize
 from fleetreport.sources import ingest
 from fleetreport.sources.tables import load_history, load_tables
 from fleetreport.streaming import downloads as stream_dl
-from fleetreport.streaming import hourly, upsert
+from fleetreport.streaming import hourly, silence, upsert
 from fleetreport.streaming.common import table_glob
 
 
@@ -335,6 +335,14 @@ def streaming_hourly_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly.read_hourly_uploads(spark, f"{run}/sink")
 
 
+def streaming_silent_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Device holders without an upload in the 60 days before the stream's latest one."""
+    run = _run_folder(spark, "streaming_silent_drivers")
+    silence.stream_silent_drivers(spark, table_glob(tables_dir, "device_reports"), load_tables(spark, tables_dir),
+                                  f"{run}/sink", f"{run}/checkpoint")
+    return silence.read_silent_drivers(spark, f"{run}/sink")
+
+
 def driver_last_seen_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A per-driver first/last-upload table merged batch by batch."""
     run = _run_folder(spark, "driver_last_seen_upsert")

@@ -10,7 +10,7 @@ from fleetreport.operators import (dealers, device_logs, devices, inventory, lif
 from fleetreport.plans import manifest, reports, run_diff, summary
 from fleetreport.sources import ingest
 from fleetreport.streaming import downloads as stream_dl
-from fleetreport.streaming import hourly, upsert
+from fleetreport.streaming import hourly, silence, upsert
 from fleetreport.testing.compare import diff
 
 CASES = {
@@ -69,6 +69,7 @@ CASES = {
     "streaming_downloads": (q.streaming_downloads, stream_dl.STREAMING_DOWNLOADS_SQL),
     "streaming_lock_alerts": (q.streaming_lock_alerts, stream_dl.STREAMING_LOCK_ALERTS_SQL),
     "streaming_hourly_uploads": (q.streaming_hourly_uploads, hourly.STREAMING_HOURLY_UPLOADS_SQL),
+    "streaming_silent_drivers": (q.streaming_silent_drivers, silence.STREAMING_SILENT_DRIVERS_SQL),
     "driver_last_seen_upsert": (q.driver_last_seen_upsert, upsert.DRIVER_LAST_SEEN_UPSERT_SQL),
     "upload_ingest": (q.upload_ingest, ingest.UPLOAD_INGEST_SQL),
 }
@@ -86,7 +87,7 @@ ODD_NAMES = ["installs", "removals", "downloads", "lock_codes", "report_activity
              "duplicate_uploads", "late_arrivals", "upload_ingest", "request_validation", "duplicate_items",
              "inventory_by_dealer", "license_collisions", "upload_gaps", "repeat_lockouts",
              "dealer_period_summary", "device_mismatches", "device_swaps", "lifecycle_audit",
-             "report_run_diff"]
+             "report_run_diff", "streaming_silent_drivers"]
 
 
 @pytest.mark.parametrize("name", ODD_NAMES)
