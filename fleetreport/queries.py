@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetreport.operators import activity as act
 from fleetreport.operators import (dealers, device_logs, devices, downloads as dl, inventory, lifecycle,
-                                   periods as per, quality, scopes, trends)
+                                   name_matches, periods as per, quality, rollup, scopes, trends, volumes)
 from fleetreport.plans import jobs, manifest, reports, run_diff, sinks, summary
 from fleetreport.session import checkpoint_root, materialize
 from fleetreport.sources import ingest
@@ -290,6 +290,34 @@ def license_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inventory.license_collisions(load_tables(spark, tables_dir))
 
 
+def activity_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Section counts of every requested report by territory, dealer and sub-dealer, with all subtotals."""
+    t = load_tables(spark, tables_dir)
+    return rollup.activity_rollup(t, act.report_activity(t, materialize(per.report_periods(t))))
+
+
+def upload_volume_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a dealer's upload volume is far from that of the four weeks before."""
+    return volumes.upload_volume_outliers(load_tables(spark, tables_dir))
+
+
+def active_drivers_any_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About how many drivers uploaded per dealer in the 30, 90 and 365 days up to each month end, from daily summaries."""
+    t, path = load_tables(spark, tables_dir), _run_folder(spark, "daily_drivers")
+    volumes.store_daily_drivers(t, path)
+    return volumes.active_drivers(spark, path, volumes.trailing_ranges(t))
+
+
+def dealer_name_near_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of dealer names that differ only by accents or up to two slips of the pen."""
+    return name_matches.dealer_name_near_matches(load_tables(spark, tables_dir))
+
+
+def dealer_accent_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dealer names that differ only by accents, which a database may merge but reports keep apart."""
+    return name_matches.dealer_accent_variants(load_tables(spark, tables_dir))
+
+
 def device_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Uploads sent by a device that their driver didn't hold at the time, by driver, device and problem."""
     return devices.device_mismatches(load_tables(spark, tables_dir), load_history(spark, tables_dir))

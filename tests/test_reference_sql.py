@@ -5,8 +5,8 @@ import os
 import pytest
 
 from fleetreport import queries as q
-from fleetreport.operators import (dealers, device_logs, devices, inventory, lifecycle, periods, quality, report_sql,
-                                   scopes, trends)
+from fleetreport.operators import (dealers, device_logs, devices, inventory, lifecycle, name_matches, periods, quality,
+                                   report_sql, rollup, scopes, trends, volumes)
 from fleetreport.plans import manifest, reports, run_diff, summary
 from fleetreport.sources import ingest
 from fleetreport.streaming import downloads as stream_dl
@@ -62,6 +62,10 @@ CASES = {
     "duplicate_items": (q.duplicate_items, inventory.DUPLICATE_ITEMS_SQL),
     "inventory_by_dealer": (q.inventory_by_dealer, inventory.INVENTORY_BY_DEALER_SQL),
     "license_collisions": (q.license_collisions, inventory.LICENSE_COLLISIONS_SQL),
+    "activity_rollup": (q.activity_rollup, rollup.ACTIVITY_ROLLUP_SQL),
+    "upload_volume_outliers": (q.upload_volume_outliers, volumes.UPLOAD_VOLUME_OUTLIERS_SQL),
+    "dealer_name_near_matches": (q.dealer_name_near_matches, name_matches.DEALER_NAME_NEAR_MATCHES_SQL),
+    "dealer_accent_variants": (q.dealer_accent_variants, name_matches.DEALER_ACCENT_VARIANTS_SQL),
     "report_run_diff": (q.report_run_diff, run_diff.REPORT_RUN_DIFF_SQL),
     "device_mismatches": (q.device_mismatches, devices.DEVICE_MISMATCHES_SQL),
     "device_swaps": (q.device_swaps, devices.DEVICE_SWAPS_SQL),
@@ -87,7 +91,8 @@ ODD_NAMES = ["installs", "removals", "downloads", "lock_codes", "report_activity
              "duplicate_uploads", "late_arrivals", "upload_ingest", "request_validation", "duplicate_items",
              "inventory_by_dealer", "license_collisions", "upload_gaps", "repeat_lockouts",
              "dealer_period_summary", "device_mismatches", "device_swaps", "lifecycle_audit",
-             "report_run_diff", "streaming_silent_drivers"]
+             "report_run_diff", "streaming_silent_drivers", "activity_rollup", "upload_volume_outliers",
+             "dealer_name_near_matches", "dealer_accent_variants"]
 
 
 @pytest.mark.parametrize("name", ODD_NAMES)
