@@ -11,12 +11,12 @@ code-switched sequences.  All texts are then labelled whole.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +28,7 @@ FEATURES = 1 << 15
 LANE = 64
 WORDS_KEPT = 400_000
 
-_words = re.compile(r"[^\W\d_]+").findall
+_words = regex.compile(r"\p{L}+").findall
 
 
 def features(word: str) -> list[int]:
@@ -163,7 +163,7 @@ def fitted(labelled: DataFrame) -> Model:
     languages = sorted(row["lang"] for row in counts.collect())
     if not languages:
         return Model([])
-    chosen = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) * F.col("count") < SAMPLE / len(languages) * (1 << 30)
+    chosen = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / F.lit(float(1 << 30)) < SAMPLE / len(languages) / F.col("count")
     start = 1 + F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - EXCERPT, F.lit(1))).cast("int")
     rows = (usable.join(small_lookup(counts), "lang").where(chosen)
             .select("doc_id", "lang", F.substring(F.col("text"), start, F.lit(EXCERPT)).alias("text")).collect())

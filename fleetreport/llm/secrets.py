@@ -35,7 +35,7 @@ IDENTIFIER = (r"""(?i)(?<![A-Za-z0-9])(?:access_?key(?:_?id)?|client_?id|account
               r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9@+/_.=-]+)""")
 OPAQUE = (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[a-z0-9+/_=-]*[A-Z])(?=[A-Z0-9+/_=-]*[a-z])"
           r"[A-Za-z0-9+/_=-]{20,}")
-ENDPOINT = r"(?<![A-Za-z0-9])[a-z][a-z0-9+]*://[A-Za-z0-9_.:@/?&=%~+-]+"
+ENDPOINT = r"(?<![A-Za-z0-9])[a-z][a-z0-9+]{0,30}://[A-Za-z0-9_.:@/?&=%~+-]+"
 
 # Kinds in the order in which spans with the same start are listed.
 KINDS = ["assign", "access", "hex", "identifier", "endpoint", "secret"]

@@ -52,7 +52,7 @@ def encoder(path: str) -> Encode:
 
     ``path`` is a tokenizers ``.json`` or a sentencepiece ``.model`` file.  Special strings inside a text are
     handled as the library does by default.  Byte-level ``.json`` files are run by tiktoken, which gives the same
-    ids several times faster.
+    ids several times faster.  It gives up on very long runs of blanks; such texts go to the tokenizers library.
     """
     if path.endswith(".model"):
         import sentencepiece
@@ -63,8 +63,19 @@ def encoder(path: str) -> Encode:
         import tiktoken
 
         fast = tiktoken.Encoding("byte-level", pat_str=WORD, mergeable_ranks=found[0], special_tokens=found[1])
-        return lambda texts: [fast.encode_to_numpy(text, allowed_special="all") for text in texts]
 
+        def ids_of(text: str) -> np.ndarray:
+            try:
+                return fast.encode_to_numpy(text, allowed_special="all")
+            except ValueError:
+                return _library(path)([text])[0]
+
+        return lambda texts: [ids_of(text) for text in texts]
+    return _library(path)
+
+
+@lru_cache(maxsize=2)
+def _library(path: str) -> Encode:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 

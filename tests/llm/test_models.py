@@ -228,3 +228,22 @@ def test_scores_of_texts_without_words(spark, vocabulary):
     assert [(rows[i].n_tokens, rows[i].n_known, rows[i].train_tokens) for i in (1, 2, 3)] == [
         (1, 1, 2), (1, 1, 2), (2, 1, 2)]
     assert scoring.scored(docs.where("held_out"), vocabulary).first().train_tokens == 0
+
+
+def test_very_long_runs_get_the_ids_of_the_library(spark, scratch, vocabulary, library):
+    texts = [" " * 2_000_000, "a" + "\n" * 1_000_000 + "b", "one two"]
+    assert [ids.tolist() for ids in tokens.encoder(vocabulary)(texts)] == [library(text) for text in texts]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    whole = {row["doc_id"]: row["doc_tokens"] for row in packing.packed(docs, vocabulary).collect()}
+    assert whole == {i: len(library(text)) + 1 for i, text in enumerate(texts)}
+    index = shards.write_shards(docs, os.path.join(scratch, "shards"), vocabulary, end=50256)
+    assert {i for row in index.collect() for i in row["doc_ids"]} == {0, 1, 2}
+
+
+def test_texts_without_letters_have_no_language(spark):
+    # invented sentences
+    rows = [(i, text, lang) for i, (text, lang) in enumerate([("the cat and the dog", "en"), ("der Hund und die Katze", "de")] * 20)]
+    model = languages.fitted(spark.createDataFrame(rows, DOCS + ", lang string"))
+    odd = spark.createDataFrame([(1, "½ ²"), (2, None), (3, ""), (4, "12 _ !"), (5, "the dog")], DOCS)
+    found = {row["doc_id"]: row["lang_pred"] for row in languages.identified(odd, model).collect()}
+    assert found == {1: "und", 2: "und", 3: "und", 4: "und", 5: "en"}
