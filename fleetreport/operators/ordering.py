@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from fleetreport.operators.joins import BROADCAST_MAX_ROWS
 
 
+MAX_RANGES = 1_000_000
+
+
 def numbered(df: DataFrame, group: list[str], order: list[str], name: str,
              bucket_depth: int = 1) -> DataFrame:
     """Add ``name``: 1-based position of each row within ``group`` ordered by ``order``.
@@ -89,15 +92,17 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, name: str,
     """``name``: the largest ``value_col`` among rows with a smaller ``order_col``.
 
     A global running maximum over one window would run in a single task.
-    Here ``order_col`` (a number) is cut into ranges of about
-    ``rows_per_bucket`` rows; each range is scanned by its own window, and the
-    maxima of all earlier ranges come from a table of one row per range.
+    Here ``order_col`` (a whole number that no two rows share) is cut into
+    ranges of ``rows_per_bucket`` numbers, which hold at most as many rows
+    however the numbers cluster; each range is scanned by its own window, and
+    the maxima of all earlier ranges come from a table of one row per range.
+    Ranges are wider only where there would be more than ``MAX_RANGES``.
     """
-    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count("*").alias("n")).first()
-    if stats is None or stats["n"] == 0:
+    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
+    if stats["lo"] is None:
         return df.withColumn(name, F.lit(None).cast(df.schema[value_col].dataType))
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    width = max(1, -(-(hi - lo + 1) * rows_per_bucket // n))
+    lo, hi = stats["lo"], stats["hi"]
+    width = max(rows_per_bucket, -(-(hi - lo + 1) // MAX_RANGES))
     bucketed = df.withColumn("_range", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long"))
     inside = Window.partitionBy("_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     bucketed = bucketed.withColumn("_inside", F.max(value_col).over(inside))

@@ -37,15 +37,16 @@ def request_validation(t: Tables) -> DataFrame:
     return r.select("scope", "cadence", "as_of", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def check_requests(t: Tables, strict: bool = False) -> list:
-    """Validate all requests before any report runs.
+def check_requests(t: Tables, strict: bool = False, shown: int = 10) -> int:
+    """Count the invalid requests before any report runs.
 
-    Returns the invalid requests (the request table is small and bounded).  In
-    strict mode any invalid request fails the whole run.
+    In strict mode any invalid request stops the whole run, with up to ``shown`` examples.
     """
-    bad = request_validation(t).collect()
+    invalid = request_validation(t)
+    bad = invalid.count()
     if bad and strict:
-        raise InvalidRequests(f"{len(bad)} invalid report request(s): {[tuple(r) for r in bad]}")
+        examples = [tuple(row) for row in invalid.limit(shown).collect()]
+        raise InvalidRequests(f"{bad} invalid report request(s), such as {examples}")
     return bad
 
 

@@ -21,6 +21,10 @@ from fleetreport.functions.text import name_key
 from fleetreport.operators.joins import small_lookup
 from fleetreport.sources.tables import Tables
 
+# A distributor rule carries the territory rules of its scope, so the rules sent to every task can hold as many ids as
+# the square of the rows of ``scopes``: a quarter of a million at this bound.
+MAX_RULES = 500
+
 SCOPED_DRIVER_COLUMNS = ["scope", "driver_id", "dealer_id", "distributor_id", "territory_id",
                          "company_name", "full_name", "license_number", "employer_name"]
 
@@ -63,7 +67,7 @@ def scoped_drivers(t: Tables) -> DataFrame:
         F.max(F.col("dealer_id").isNull()).alias("any_dealer"),
         F.collect_set("dealer_id").alias("only_dealers"))
     territory_members = drivers.join(
-        small_lookup(by_territory, bounded_by=t.scopes),
+        small_lookup(by_territory, MAX_RULES, t.scopes),
         (drivers["territory_id"] == by_territory["territory_id"])
         & (by_territory["any_dealer"] | F.array_contains(by_territory["only_dealers"], drivers["dealer_id"])),
     ).select("scope", *[drivers[c] for c in SCOPED_DRIVER_COLUMNS[1:]])
@@ -79,7 +83,7 @@ def scoped_drivers(t: Tables) -> DataFrame:
         lambda r: (r["territory_id"] == drivers["territory_id"])
         & (r["dealer_id"].isNull() | (r["dealer_id"] == drivers["dealer_id"])))
     distributor_members = drivers.join(
-        small_lookup(by_distributor, bounded_by=t.scopes),
+        small_lookup(by_distributor, MAX_RULES, t.scopes),
         (drivers["distributor_id"] == by_distributor["distributor_id"]) & ~F.coalesce(covered, F.lit(False)),
     ).select("scope", *[drivers[c] for c in SCOPED_DRIVER_COLUMNS[1:]])
     return territory_members.unionByName(distributor_members)

@@ -52,7 +52,8 @@ def run_reports(spark: SparkSession, t: Tables, out_root: str, run_id: str | Non
     Invalid requests stop the run in strict mode, before anything is stored.  The manifest is written
     last: until then readers keep seeing the earlier reports, also when ``run_id`` was used before.
     """
-    check_requests(t, strict=strict)
+    if strict:
+        check_requests(t, strict=True)
     run_id = run_id or sinks.new_run_id()
     periods = report_periods(t)
     if "distributor" not in layouts:

@@ -45,9 +45,9 @@ def test_validation_reasons_and_duplicates(spark):
         ("tn ", "daily", dt.date(2024, 1, 1)): "unknown_scope",
     }
     assert report_periods(t).count() == 1
-    assert len(check_requests(t)) == 6
-    with pytest.raises(InvalidRequests):
-        check_requests(t, strict=True)
+    assert check_requests(t) == 6
+    with pytest.raises(InvalidRequests, match="^6 invalid"):
+        check_requests(t, strict=True, shown=2)
 
 
 

@@ -102,6 +102,18 @@ def test_upsert_replayed_batch_changes_nothing(spark, scratch):
     assert sorted(map(tuple, upsert.read_last_seen(spark, table).collect())) == before
 
 
+def test_upsert_rewrites_only_the_parts_of_its_drivers(spark, scratch):
+    table = os.path.join(scratch, "table")
+    many = [(i, i, ts("2024-02-01 10:00:00"), "Details", "ok", None) for i in range(1, 400)]
+    upsert.merge_batch(spark, table, spark.createDataFrame(many, UPLOAD_SCHEMA), 0)
+    one = [(1000, 7, ts("2024-02-05 10:00:00"), "Details", "ok", None)]
+    upsert.merge_batch(spark, table, spark.createDataFrame(one, UPLOAD_SCHEMA), 1)
+    folders = lambda batch: [f for f in os.listdir(f"{table}/state/batch_id={batch}") if f.startswith("part=")]
+    assert len(folders(0)) == upsert.PARTS and len(folders(1)) == 1
+    rows = {r.driver_id: (r.last_report_id, r.uploads) for r in upsert.read_last_seen(spark, table).collect()}
+    assert rows == {i: (i, 1) for i in range(1, 400)} | {7: (1000, 2)}
+
+
 def test_ingest_quarantines_and_collapses(spark, scratch):
     target, ck = os.path.join(scratch, "target"), os.path.join(scratch, "ck")
     first = [(1, 1, ts("2024-02-01 10:00:00"), "Details", "ok", "x"),
