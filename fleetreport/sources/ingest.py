@@ -12,6 +12,10 @@ batches through ``foreachBatch``.  Per batch:
 * a row that is in quarantine already is not added again;
 * everything else is appended to the clean table, partitioned by import date.
 
+These decisions are taken on ids, fingerprints and row positions alone.  The rows
+themselves, mostly device logs, are read again where they lie: all but a few go
+straight to the clean table.
+
 Each batch writes only under its own ``batch_id``, with dynamic overwrite, so
 a batch replayed after a stop replaces its earlier attempt, and the stream
 checkpoint keeps files from being read twice.  Readers of the clean table
@@ -23,7 +27,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetreport.operators.joins import small_lookup
 from fleetreport.operators.quality import UPLOAD_VALUE_COLUMNS, fingerprint
+from fleetreport.session import materialize
 from fleetreport.sources.tables import UPLOAD_SCHEMA
 from fleetreport.streaming.common import earlier_batches, path_exists, read_sink, run_available, upload_stream, write_batch
 
@@ -36,61 +42,66 @@ UPLOAD_SINK = ("report_id long, driver_id long, imported timestamp_ntz, report_t
 CLEAN_SINK = f"{UPLOAD_SINK}, import_date date"
 QUARANTINE_SINK = f"{UPLOAD_SINK}, reason string"
 FILES_PER_BATCH = 1000
+# Rejected rows that are broadcast with their position, 16 bytes each; more are left to the planner.
+MAX_REJECTED = 1_000_000
 
 
 def ingest_batch(spark: SparkSession, target: str, batch: DataFrame, batch_id: int) -> None:
-    """Apply one batch of raw upload rows to the clean and quarantine tables under ``target``."""
+    """Apply one batch of raw upload rows to the clean and quarantine tables under ``target``.
+
+    ``batch`` has the upload columns and ``place``, which tells its rows apart.
+    """
     clean_path, quarantine_path = f"{target}/uploads", f"{target}/quarantine"
-    rows = batch.select(*UPLOAD_COLUMNS, fingerprint(UPLOAD_VALUE_COLUMNS).alias("row_fp")) \
-        .dropDuplicates(["report_id", "row_fp"])
+    rows = batch.select(*UPLOAD_COLUMNS, fingerprint(UPLOAD_VALUE_COLUMNS).alias("row_fp"), "place")
     valid = F.col("report_id").isNotNull() & F.col("driver_id").isNotNull() & F.col("imported").isNotNull()
-    rows = rows.withColumn("valid", valid).persist()
-    try:
-        null_key = rows.where(~F.col("valid")).select(*UPLOAD_COLUMNS, "row_fp", F.lit("null_key").alias("reason"))
-        good = rows.where("valid").drop("valid")
-
-        earlier_clean = earlier_batches(spark, clean_path, CLEAN_SINK, batch_id)
-        earlier_bad = earlier_batches(spark, quarantine_path, QUARANTINE_SINK, batch_id)
-        known = good.select("report_id", "row_fp")
-        if earlier_clean is not None:
-            previous = earlier_clean.join(good.select("report_id").distinct(), "report_id", "left_semi")
-            known = known.unionByName(previous.select("report_id", "row_fp")).distinct()
-        else:
-            previous = None
-        variants = known.groupBy("report_id").agg(F.count("*").alias("variants"))
-        conflicted = variants.where(F.col("variants") > 1).select("report_id")
-        if earlier_bad is not None:
-            conflicted = conflicted.unionByName(
-                earlier_bad.where(F.col("reason") == "conflicting_duplicate").select("report_id")
-                .join(good.select("report_id"), "report_id", "left_semi")).distinct()
-
-        bad_now = good.join(conflicted, "report_id", "left_semi").select(
-            *UPLOAD_COLUMNS, "row_fp", F.lit("conflicting_duplicate").alias("reason"))
-        quarantine = null_key.unionByName(bad_now)
-        accepted = good.join(conflicted, "report_id", "left_anti")
-        if previous is not None:
-            retracted = previous.join(conflicted, "report_id", "left_semi").select(
-                *UPLOAD_COLUMNS, "row_fp", F.lit("conflicting_duplicate").alias("reason"))
-            quarantine = quarantine.unionByName(retracted)
-            accepted = accepted.join(previous.select("report_id", "row_fp"), ["report_id", "row_fp"], "left_anti")
-
-        if earlier_bad is not None:
-            there = earlier_bad.select(F.col("report_id").alias("old_id"), F.col("row_fp").alias("old_fp"))
-            quarantine = quarantine.join(there, F.col("report_id").eqNullSafe(F.col("old_id"))
-                                         & (F.col("row_fp") == F.col("old_fp")), "left_anti")
-        write_batch(quarantine.dropDuplicates(["report_id", "row_fp"]), quarantine_path, batch_id)
-        clean = accepted.withColumn("import_date", F.to_date("imported")).select(*CLEAN_COLUMNS, "row_fp")
-        (clean.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("import_date", "batch_id").parquet(clean_path))
-    finally:
-        rows.unpersist()
+    marks = materialize(rows.select("report_id", "row_fp", "place", valid.alias("valid")))
+    contents = marks.groupBy("report_id", "row_fp", "valid").agg(F.min("place").alias("place"))
+    good = contents.where("valid").select("report_id", "row_fp")
+
+    earlier_clean = earlier_batches(spark, clean_path, CLEAN_SINK, batch_id)
+    earlier_bad = earlier_batches(spark, quarantine_path, QUARANTINE_SINK, batch_id)
+    previous, known = None, good
+    if earlier_clean is not None:
+        previous = earlier_clean.join(good.select("report_id").distinct(), "report_id", "left_semi")
+        known = known.unionByName(previous.select("report_id", "row_fp")).distinct()
+    conflicted = known.groupBy("report_id").agg(F.count("*").alias("variants")).where("variants > 1").select("report_id")
+    if earlier_bad is not None:
+        conflicted = conflicted.unionByName(
+            earlier_bad.where(F.col("reason") == "conflicting_duplicate").select("report_id")
+            .join(good.select("report_id"), "report_id", "left_semi")).distinct()
+    conflicted = materialize(conflicted)
+
+    new = contents.join(conflicted.withColumn("conflict", F.lit(True)), "report_id", "left").withColumn(
+        "reason", F.when(~F.col("valid"), "null_key").when(F.col("conflict"), "conflicting_duplicate"))
+    if previous is not None:
+        new = new.join(previous.select("report_id", "row_fp"), ["report_id", "row_fp"], "left_anti")
+    new = materialize(new.select("report_id", "row_fp", "place", "reason"))
+
+    accepted = new.where("reason IS NULL").select("place")
+    rejected = materialize(marks.select("place").join(accepted, "place", "left_anti"))
+    clean = rows.join(small_lookup(rejected, MAX_REJECTED), "place", "left_anti").withColumn("import_date", F.to_date("imported"))
+
+    bad = small_lookup(new.where("reason IS NOT NULL").select("place", "reason"), MAX_REJECTED, rejected)
+    quarantine = rows.join(bad, "place").select(*UPLOAD_COLUMNS, "row_fp", "reason")
+    if previous is not None:
+        retracted = previous.join(conflicted, "report_id", "left_semi")
+        quarantine = quarantine.unionByName(
+            retracted.select(*UPLOAD_COLUMNS, "row_fp", F.lit("conflicting_duplicate").alias("reason")))
+    if earlier_bad is not None:
+        there = earlier_bad.select(F.col("report_id").alias("old_id"), F.col("row_fp").alias("old_fp"))
+        quarantine = quarantine.join(there, F.col("report_id").eqNullSafe(F.col("old_id"))
+                                     & (F.col("row_fp") == F.col("old_fp")), "left_anti")
+    write_batch(quarantine, quarantine_path, batch_id)
+    (clean.select(*CLEAN_COLUMNS, "row_fp").withColumn("batch_id", F.lit(batch_id).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("import_date", "batch_id").parquet(clean_path))
 
 
 def ingest_uploads(spark: SparkSession, source: str, target: str, checkpoint: str,
                    max_files_per_trigger: int | None = FILES_PER_BATCH) -> None:
     """Ingest every upload file available under ``source``, in batches of files; rerun to pick up new files."""
-    stream = upload_stream(spark, source, max_files_per_trigger)
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    stream = upload_stream(spark, source, max_files_per_trigger).select("*", place.alias("place"))
     run_available(stream, lambda batch, batch_id: ingest_batch(spark, target, batch, batch_id), checkpoint)
 
 
