@@ -36,7 +36,7 @@ def sent_uploads(t: Tables, h: History) -> DataFrame:
     return uploads.join(receipts, "report_id")
 
 
-def _held_at(moment: Column) -> Column:
+def held_at(moment: Column) -> Column:
     """Whether an assignment was running at ``moment``."""
     return (F.col("assigned") <= moment) & (F.col("returned").isNull() | (F.col("returned") > moment))
 
@@ -51,11 +51,11 @@ def device_mismatches(t: Tables, h: History) -> DataFrame:
     own = held.withColumnsRenamed({"driver_id": "own_id", "serial_number": "own_serial"})
     wrong = sent_uploads(t, h).join(
         own, (F.col("driver_id") == F.col("own_id")) & (F.col("serial_number") == F.col("own_serial"))
-        & _held_at(F.col("imported")), "left_anti")
+        & held_at(F.col("imported")), "left_anti")
     known = devices(t).select("serial_number").distinct().withColumn("known", F.lit(True))
     holders = held.withColumnsRenamed({"driver_id": "holder_id", "serial_number": "held_serial"})
     found = wrong.join(known, "serial_number", "left").join(
-        holders, (F.col("serial_number") == F.col("held_serial")) & _held_at(F.col("imported")), "left")
+        holders, (F.col("serial_number") == F.col("held_serial")) & held_at(F.col("imported")), "left")
     problem = (F.when(F.col("known").isNull(), F.lit("unknown_device")).when(F.col("holder_id").isNull(), F.lit("unassigned"))
                .otherwise(F.lit("other_driver")))
     return (found.groupBy("driver_id", "serial_number", problem.alias("problem"))

@@ -12,8 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetreport.operators import activity as act
-from fleetreport.operators import (dealers, device_logs, devices, downloads as dl, inventory, lifecycle,
-                                   name_matches, periods as per, quality, rollup, scopes, trends, volumes)
+from fleetreport.operators import (attribution, dealers, device_logs, devices, downloads as dl, event_history, inventory,
+                                   lifecycle, name_matches, periods as per, quality, rollup, scopes, trends, volumes)
 from fleetreport.plans import jobs, manifest, reports, run_diff, sinks, summary
 from fleetreport.session import checkpoint_root, materialize
 from fleetreport.sources import ingest
@@ -333,6 +333,21 @@ def lifecycle_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return devices.lifecycle_audit(load_tables(spark, tables_dir), load_history(spark, tables_dir))
 
 
+def upload_reattribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each upload with the driver who held its device at the time; the corrected upload table is stored as well."""
+    t = load_tables(spark, tables_dir)
+    attributed = materialize(attribution.upload_reattribution(t, load_history(spark, tables_dir)))
+    attribution.write_corrected_uploads(t, attributed, f"{_run_folder(spark, 'upload_reattribution')}/device_reports.parquet")
+    return attributed
+
+
+def device_event_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each driver's device events once, by the device's clock; lines without a valid time are stored apart."""
+    t = load_tables(spark, tables_dir)
+    event_history.undated_events(t).write.parquet(f"{_run_folder(spark, 'device_event_history')}/undated")
+    return event_history.device_event_history(t)
+
+
 def _run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the session's shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"

@@ -5,10 +5,11 @@ import os
 import pytest
 
 from fleetreport import queries as q
-from fleetreport.operators import (dealers, device_logs, devices, inventory, lifecycle, name_matches, periods, quality,
-                                   report_sql, rollup, scopes, trends, volumes)
+from fleetreport.operators import (attribution, dealers, device_logs, devices, event_history, inventory, lifecycle,
+                                   name_matches, periods, quality, report_sql, rollup, scopes, trends, volumes)
 from fleetreport.plans import manifest, reports, run_diff, summary
 from fleetreport.sources import ingest
+from fleetreport.sources.tables import load_tables
 from fleetreport.streaming import downloads as stream_dl
 from fleetreport.streaming import hourly, silence, upsert
 from fleetreport.testing.compare import diff
@@ -70,6 +71,10 @@ CASES = {
     "device_mismatches": (q.device_mismatches, devices.DEVICE_MISMATCHES_SQL),
     "device_swaps": (q.device_swaps, devices.DEVICE_SWAPS_SQL),
     "lifecycle_audit": (q.lifecycle_audit, devices.LIFECYCLE_AUDIT_SQL),
+    "upload_reattribution": (q.upload_reattribution, attribution.UPLOAD_REATTRIBUTION_SQL),
+    "device_event_history": (q.device_event_history, event_history.DEVICE_EVENT_HISTORY_SQL),
+    "undated_events": (lambda spark, folder: event_history.undated_events(load_tables(spark, folder)),
+                       event_history.UNDATED_EVENTS_SQL),
     "streaming_downloads": (q.streaming_downloads, stream_dl.STREAMING_DOWNLOADS_SQL),
     "streaming_lock_alerts": (q.streaming_lock_alerts, stream_dl.STREAMING_LOCK_ALERTS_SQL),
     "streaming_hourly_uploads": (q.streaming_hourly_uploads, hourly.STREAMING_HOURLY_UPLOADS_SQL),
@@ -92,7 +97,8 @@ ODD_NAMES = ["installs", "removals", "downloads", "lock_codes", "report_activity
              "inventory_by_dealer", "license_collisions", "upload_gaps", "repeat_lockouts",
              "dealer_period_summary", "device_mismatches", "device_swaps", "lifecycle_audit",
              "report_run_diff", "streaming_silent_drivers", "activity_rollup", "upload_volume_outliers",
-             "dealer_name_near_matches", "dealer_accent_variants"]
+             "dealer_name_near_matches", "dealer_accent_variants", "upload_reattribution", "device_event_history",
+             "undated_events"]
 
 
 @pytest.mark.parametrize("name", ODD_NAMES)
