@@ -45,6 +45,16 @@ class ReportPaths:
         return f"{self.root}/manifest"
 
 
+def layout_rows(t: Tables, periods: DataFrame, activity: DataFrame, layout: str) -> DataFrame:
+    """The rows of one layout for every report of ``periods`` that it covers."""
+    if layout == "distributor":
+        scopes = reports.distributor_scopes(t)
+        return reports.distributor_report_rows(t, activity.join(scopes, "scope", "left_semi"),
+                                               periods.join(scopes, "scope", "left_semi"))
+    state = activity.join(reports.territory_scopes(t), "scope", "left_semi")
+    return reports.dealer_report_rows(state) if layout == "dealer" else reports.flat_report_rows(state)
+
+
 def run_reports(spark: SparkSession, t: Tables, out_root: str, run_id: str | None = None,
                 strict: bool = False, layouts: tuple[str, ...] = tuple(sinks.LAYOUTS), **wording: str) -> str:
     """Build and store every report the requests ask for, in the given layouts; returns the run id.
@@ -65,16 +75,8 @@ def run_reports(spark: SparkSession, t: Tables, out_root: str, run_id: str | Non
     paths = ReportPaths(out_root.rstrip("/"))
     attempt = sinks.next_attempt(spark, paths.manifest, run_id)
 
-    state = activity.join(reports.territory_scopes(t), "scope", "left_semi")
-    if "dealer" in layouts:
-        sinks.write_report(reports.dealer_report_rows(state), paths.dealer, "dealer", run_id, attempt)
-    if "flat" in layouts:
-        sinks.write_report(reports.flat_report_rows(state), paths.flat, "flat", run_id, attempt)
-    if "distributor" in layouts:
-        scopes = reports.distributor_scopes(t)
-        rows = reports.distributor_report_rows(t, activity.join(scopes, "scope", "left_semi"),
-                                               periods.join(scopes, "scope", "left_semi"))
-        sinks.write_report(rows, paths.distributor, "distributor", run_id, attempt)
+    for layout in layouts:
+        sinks.write_report(layout_rows(t, periods, activity, layout), getattr(paths, layout), layout, run_id, attempt)
     manifest = mf.report_manifest(t, periods, activity, **wording).where(F.col("layout").isin(*layouts))
     sinks.write_manifest(manifest, paths.manifest, run_id, attempt)
     return run_id

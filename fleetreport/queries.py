@@ -7,14 +7,15 @@ over the whole of those tables.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetreport.operators import activity as act
-from fleetreport.operators import (attribution, dealers, device_logs, devices, downloads as dl, event_history, inventory,
-                                   lifecycle, name_matches, periods as per, quality, rollup, scopes, trends, volumes)
-from fleetreport.plans import jobs, manifest, reports, run_diff, sinks, summary
+from fleetreport.operators import (attribution, dealers, device_logs, devices, downloads as dl, event_history, forecast,
+                                   inventory, lifecycle, name_matches, periods as per, quality, rollup, scopes, trends, volumes)
+from fleetreport.plans import jobs, manifest, refresh, reports, run_diff, sinks, summary
 from fleetreport.session import checkpoint_root, materialize
 from fleetreport.sources import ingest
 from fleetreport.sources.tables import load_history, load_tables
@@ -180,6 +181,13 @@ def report_run_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_diff.report_run_diff(load_tables(spark, tables_dir), load_history(spark, tables_dir))
 
 
+def report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports stored as known on 1 July 2024, then brought up to date with all uploads: what became of each."""
+    t, path = load_tables(spark, tables_dir), _run_folder(spark, "report_refresh")
+    jobs.run_reports(spark, refresh.known_before(t, load_history(spark, tables_dir), dt.datetime(2024, 7, 1)), path)
+    return refresh.refresh_reports(spark, t, path)
+
+
 def monthly_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Install, removal, download and lock-code counts per scope and month over the whole history."""
     return trends.monthly_history(load_tables(spark, tables_dir))
@@ -333,6 +341,11 @@ def lifecycle_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return devices.lifecycle_audit(load_tables(spark, tables_dir), load_history(spark, tables_dir))
 
 
+def service_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected and actual service downloads per dealer in the four weeks from 2 December 2024."""
+    return forecast.service_demand_forecast(load_tables(spark, tables_dir), dt.date(2024, 12, 2))
+
+
 def upload_reattribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each upload with the driver who held its device at the time; the corrected upload table is stored as well."""
     t = load_tables(spark, tables_dir)
