@@ -198,6 +198,34 @@ def test_attention_learns_and_its_slopes_are_right():
     assert loss() < start / 2
 
 
+def test_context_tells_subwords_of_a_class_apart(monkeypatch):
+    monkeypatch.setattr(scoring, "CLASSES", 2)
+    texts = [np.tile(np.arange(8), 100)[i:] for i in range(8)]
+    scorer = scoring.Scorer({i: 800 for i in range(8)} | {-1: 8}, 8)
+    windows = scorer.windows(texts)
+    scorer.model.start_from(scorer.model.pair_counts(windows))
+    for _ in range(60):
+        scorer.model.follow(windows)
+    assert scorer.scores([texts[0]])[0] / len(texts[0]) > -0.2  # by their shares of a class alone: -0.6
+
+
+def test_chances_of_all_subwords_add_up_to_one_and_choices_follow_their_slopes():
+    rng = np.random.default_rng(1)
+    model = scoring.Attention(300, rng.integers(1, 1000, 300) ** 2)
+    assert model.n_classes < 100
+    model.p["choose"] = rng.normal(0, 0.5, model.p["choose"].shape)
+    windows = np.tile(rng.integers(0, 300, scoring.WINDOW), (300, 1))
+    windows[:, -1] = np.arange(300)
+    assert np.isclose(np.exp(model.log_chances(windows)[:, -1]).sum(), 1, atol=1e-4)
+    windows = rng.integers(0, 300, (8, scoring.WINDOW))
+    slope, row, step = model._slopes(windows)["choose"][0, 0], model.moving["choose"][0], 0.05
+    losses = []
+    for move in (step, -2 * step):
+        model.p["choose"][row, 0] += move
+        losses.append(-model.log_chances(windows).mean())
+    assert np.isclose((losses[0] - losses[1]) / (2 * step), slope, atol=1e-4)
+
+
 def test_unigram_scores_equal_counting(spark, vocabulary):
     rng = random.Random(3)
     texts = [" ".join(rng.choices(["The", "the", "cat", "sat", "é", "mat"], k=rng.randint(0, 30))) for _ in range(80)] + [None]
