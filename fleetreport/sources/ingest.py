@@ -12,9 +12,10 @@ batches through ``foreachBatch``.  Per batch:
 * a row that is in quarantine already is not added again;
 * everything else is appended to the clean table, partitioned by import date.
 
-These decisions are taken on ids, fingerprints and row positions alone.  The rows
-themselves, mostly device logs, are read again where they lie: all but a few go
-straight to the clean table.
+A batch is read twice: once for ids, fingerprints and row positions, and once to
+write the clean table.  Most ids come once, and their rows are accepted as they are;
+only the other ids are compared further.  Rows without a key are kept from the first
+reading, so the files are read a third time only where ids conflict.
 
 Each batch writes only under its own ``batch_id``, with dynamic overwrite, so
 a batch replayed after a stop replaces its earlier attempt, and the stream
@@ -54,37 +55,49 @@ def ingest_batch(spark: SparkSession, target: str, batch: DataFrame, batch_id: i
     clean_path, quarantine_path = f"{target}/uploads", f"{target}/quarantine"
     rows = batch.select(*UPLOAD_COLUMNS, fingerprint(UPLOAD_VALUE_COLUMNS).alias("row_fp"), "place")
     valid = F.col("report_id").isNotNull() & F.col("driver_id").isNotNull() & F.col("imported").isNotNull()
-    marks = materialize(rows.select("report_id", "row_fp", "place", valid.alias("valid")))
-    contents = marks.groupBy("report_id", "row_fp", "valid").agg(F.min("place").alias("place"))
-    good = contents.where("valid").select("report_id", "row_fp")
+    marks = materialize(rows.select("report_id", "row_fp", "place",
+                                    F.when(~valid, F.struct(*UPLOAD_VALUE_COLUMNS)).alias("unkeyed")))
+    keyed, unkeyed = marks.where("unkeyed IS NULL").drop("unkeyed"), marks.where("unkeyed IS NOT NULL")
 
     earlier_clean = earlier_batches(spark, clean_path, CLEAN_SINK, batch_id)
     earlier_bad = earlier_batches(spark, quarantine_path, QUARANTINE_SINK, batch_id)
-    previous, known = None, good
+    ids = keyed.select("report_id", F.lit(True).alias("here"))
     if earlier_clean is not None:
-        previous = earlier_clean.join(good.select("report_id").distinct(), "report_id", "left_semi")
-        known = known.unionByName(previous.select("report_id", "row_fp")).distinct()
+        ids = ids.unionByName(earlier_clean.select("report_id", F.lit(False).alias("here")))
+    if earlier_bad is not None:
+        earlier_conflicts = earlier_bad.where(F.col("reason") == "conflicting_duplicate").select("report_id")
+        ids = ids.unionByName(earlier_conflicts.withColumn("here", F.lit(False)))
+    repeated = small_lookup(materialize(
+        ids.groupBy("report_id").agg(F.count("*").alias("rows"), F.max("here").alias("here"))
+        .where("rows > 1 AND here").select("report_id")))
+
+    doubtful = materialize(keyed.join(repeated, "report_id", "left_semi"))
+    contents = doubtful.groupBy("report_id", "row_fp").agg(F.min("place").alias("place"))
+    known = contents.select("report_id", "row_fp")
+    if earlier_clean is not None:
+        previous = materialize(earlier_clean.select("report_id", "row_fp").join(repeated, "report_id", "left_semi"))
+        known = known.unionByName(previous).distinct()
     conflicted = known.groupBy("report_id").agg(F.count("*").alias("variants")).where("variants > 1").select("report_id")
     if earlier_bad is not None:
-        conflicted = conflicted.unionByName(
-            earlier_bad.where(F.col("reason") == "conflicting_duplicate").select("report_id")
-            .join(good.select("report_id"), "report_id", "left_semi")).distinct()
+        conflicted = conflicted.unionByName(earlier_conflicts.join(repeated, "report_id", "left_semi")).distinct()
     conflicted = materialize(conflicted)
 
-    new = contents.join(conflicted.withColumn("conflict", F.lit(True)), "report_id", "left").withColumn(
-        "reason", F.when(~F.col("valid"), "null_key").when(F.col("conflict"), "conflicting_duplicate"))
-    if previous is not None:
-        new = new.join(previous.select("report_id", "row_fp"), ["report_id", "row_fp"], "left_anti")
-    new = materialize(new.select("report_id", "row_fp", "place", "reason"))
-
-    accepted = new.where("reason IS NULL").select("place")
-    rejected = materialize(marks.select("place").join(accepted, "place", "left_anti"))
-    clean = rows.join(small_lookup(rejected, MAX_REJECTED), "place", "left_anti").withColumn("import_date", F.to_date("imported"))
-
-    bad = small_lookup(new.where("reason IS NOT NULL").select("place", "reason"), MAX_REJECTED, rejected)
-    quarantine = rows.join(bad, "place").select(*UPLOAD_COLUMNS, "row_fp", "reason")
-    if previous is not None:
-        retracted = previous.join(conflicted, "report_id", "left_semi")
+    new = contents.join(conflicted.withColumn("conflict", F.lit(True)), "report_id", "left")
+    if earlier_clean is not None:
+        new = new.join(previous, ["report_id", "row_fp"], "left_anti")
+    new = materialize(new.select("place", "conflict"))
+
+    rejected = materialize(doubtful.select("place").join(new.where("conflict IS NULL"), "place", "left_anti"))
+    clean = (rows.where(valid).join(small_lookup(rejected, MAX_REJECTED), "place", "left_anti")
+             .withColumn("import_date", F.to_date("imported")))
+
+    quarantine = unkeyed.dropDuplicates(["report_id", "row_fp"]).select(
+        "report_id", "unkeyed.*", "row_fp", F.lit("null_key").alias("reason"))
+    conflicting = small_lookup(new.where("conflict").select("place"), MAX_REJECTED, rejected)
+    quarantine = quarantine.unionByName(rows.join(conflicting, "place", "left_semi").select(
+        *UPLOAD_COLUMNS, "row_fp", F.lit("conflicting_duplicate").alias("reason")))
+    if earlier_clean is not None:
+        retracted = earlier_clean.join(small_lookup(conflicted), "report_id", "left_semi")
         quarantine = quarantine.unionByName(
             retracted.select(*UPLOAD_COLUMNS, "row_fp", F.lit("conflicting_duplicate").alias("reason")))
     if earlier_bad is not None:

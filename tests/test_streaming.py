@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+from pyspark.sql import types as T
+
 from fleetreport.sources import ingest
 from fleetreport.sources.tables import UPLOAD_SCHEMA
 from fleetreport.streaming import downloads as sd
@@ -141,6 +143,41 @@ def test_ingest_quarantines_and_collapses(spark, scratch):
                    (4, "conflicting_duplicate", " padded "), (4, "conflicting_duplicate", "changed")]
 
 
+def test_ingest_reads_a_batch_twice(spark, scratch):
+    # made-up uploads: 1 comes twice, 2 once with and once without its driver, 3 without a time, 4 once
+    when = ts("2024-02-01 10:00:00")
+    uploads = [(1, 1, when, "Details", "ok", "x"), (1, 1, when, "Details", "ok", "x"), (2, 1, when, "Details", "ok", None),
+               (2, None, when, "Details", "no driver", "y"), (3, 1, None, "Details", "no time", None),
+               (3, 1, None, "Details", "no time", None), (None, None, None, None, None, None), (4, 2, when, None, None, None)]
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    placed = spark.sparkContext.parallelize([(*row, (0, i)) for i, row in enumerate(uploads)], 2).map(counted)
+    batch = spark.createDataFrame(placed, T.StructType([*UPLOAD_SCHEMA.fields, T.StructField(
+        "place", T.StructType([T.StructField("file", T.LongType()), T.StructField("row", T.LongType())]))]))
+    ingest.ingest_batch(spark, scratch, batch, 0)
+    assert reads.value == 2 * len(uploads)
+    assert sorted(r.report_id for r in ingest.read_clean_uploads(spark, scratch).collect()) == [1, 2, 4]
+    assert sorted(map(tuple, ingest.read_quarantine(spark, scratch).collect()), key=str) == [
+        (2, None, when, "Details", "no driver", "y", "null_key"), (3, 1, None, "Details", "no time", None, "null_key"),
+        (None, None, None, None, None, None, "null_key")]
+
+
+def test_ingest_compares_ids_with_earlier_batches(spark, scratch):
+    target, ck = os.path.join(scratch, "target"), os.path.join(scratch, "ck")
+    row = lambda report_id, comment: (report_id, 1, ts("2024-02-01 10:00:00"), "Details", comment, None)
+    files = [[row(1, "a"), row(2, "a"), row(3, "a"), row(3, "b"), row(4, "a")],
+             [row(1, "a"), row(2, "b"), row(3, "c"), row(5, "a")],
+             [row(2, "a"), row(2, "c"), row(1, "a"), row(1, "a"), row(5, "a"), row(6, "a")]]
+    ingest.ingest_uploads(spark, _source(spark, scratch, list(enumerate(files))), target, ck, max_files_per_trigger=1)
+    assert sorted(r.report_id for r in ingest.read_clean_uploads(spark, target).collect()) == [1, 4, 5, 6]
+    assert sorted((r.report_id, r.comment) for r in ingest.read_quarantine(spark, target).collect()) == [
+        (2, "a"), (2, "b"), (2, "c"), (3, "a"), (3, "b"), (3, "c")]
+
+
 def test_quarantine_holds_each_row_once(spark, scratch):
     target, ck = os.path.join(scratch, "target"), os.path.join(scratch, "ck")
     when = ts("2024-02-01 10:00:00")
