device_swaps: join the uploads to the swaps once

Symptom: the list of swaps was worked out three times, and the uploads with their devices were shuffled three times: by day for the day of a swap, and twice more for later days.
Evidence: on 727,200 uploads and 102,959 assignments (0.08 GB), 87 MB were written to shuffles and 115 MB read, with 102 JVM CPU seconds a GB and up to 81 MB of memory in one task.
Fix: the swaps are stored once; each upload joins only the last swap to its device before it, and a swap takes the earliest upload of its own and later ones. No table is forced into a broadcast.
Effect: at 1 GB of input CPU 410 -> 323 s, shuffle 0.84 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.20 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 285 -> 235 MB; at 6 GB of input CPU 1036 -> 696 s, shuffle 5.62 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.20 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 772 -> 570 MB; with hot keys, at 1 GB of input CPU 446 -> 327 s, shuffle 0.81 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.20 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 285 -> 235 MB.

@@ -9,11 +9,12 @@ looked at by serial.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetreport.operators.lifecycle import first_last_dates
 from fleetreport.operators.ordering import previous_in_sequence
+from fleetreport.session import materialize
 from fleetreport.sources.tables import History, Tables
 
 
@@ -66,25 +67,26 @@ def device_mismatches(t: Tables, h: History) -> DataFrame:
 def device_swaps(t: Tables, h: History) -> DataFrame:
     """Every replacement of a driver's device by another, with the gap between them and the new one's first upload.
 
-    A driver's uploads are reduced to the first of each device and day before they meet the swaps, apart from those of
-    the very day of a swap.  So a busy driver with many swaps stays small.
+    A driver may get the same device back many times.  Each upload goes only to the last such swap before it, so the
+    join never multiplies the uploads of a busy driver; a swap then takes the earliest upload of its own and later ones.
     """
     handed = device_assignments(t, h).withColumn("swap_date", F.to_date("assigned"))
     handed = previous_in_sequence(handed, "driver_id", "swap_date", ["assigned", "assignment_id"],
                                   ["serial_number", "returned"])
-    swaps = handed.where("serial_number != previous_serial_number").select(
+    same_device = Window.partitionBy("driver_id", "new_serial").orderBy("assigned", "assignment_id")
+    swaps = materialize(handed.where("serial_number != previous_serial_number").select(
         "assignment_id", "driver_id", "swap_date", F.col("previous_serial_number").alias("old_serial"),
         F.col("serial_number").alias("new_serial"),
         F.date_diff("swap_date", F.to_date("previous_returned")).alias("gap_days"), "assigned")
-
-    sent = sent_uploads(t, h).select("driver_id", F.col("serial_number").alias("new_serial"), "imported",
-                                     F.to_date("imported").alias("day"))
-    same_day = (swaps.join(sent, ["driver_id", "new_serial"]).where("day = swap_date AND imported >= assigned")
-                .select("assignment_id", "imported"))
-    days = sent.groupBy("driver_id", "new_serial", "day").agg(F.min("imported").alias("imported"))
-    later = swaps.join(days, ["driver_id", "new_serial"]).where("day > swap_date").select("assignment_id", "imported")
-    first = same_day.unionByName(later).groupBy("assignment_id").agg(F.min("imported").alias("first_upload"))
-    return swaps.drop("assigned").join(first, "assignment_id", "left")
+        .withColumn("next_assigned", F.lead("assigned").over(same_device)))
+
+    sent = sent_uploads(t, h).select("driver_id", F.col("serial_number").alias("new_serial"), "imported")
+    first = (sent.join(swaps, ["driver_id", "new_serial"])
+             .where("imported >= assigned AND (next_assigned IS NULL OR imported < next_assigned)")
+             .groupBy("assignment_id").agg(F.min("imported").alias("first_upload")))
+    onwards = same_device.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    return (swaps.join(first, "assignment_id", "left").withColumn("first_upload", F.min("first_upload").over(onwards))
+            .drop("assigned", "next_assigned"))
 
 
 def lifecycle_audit(t: Tables, h: History) -> DataFrame:

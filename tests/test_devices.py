@@ -56,6 +56,23 @@ def test_swaps(tables):
     assert rows(devices.device_swaps(*tables)) == [(3, 1, dt.date(2024, 3, 1), "S1", "S2", 10, day(3, 1, 10))]
 
 
+def test_swaps_to_a_device_that_comes_back(spark):
+    # made up: driver 1 goes from A to B and back, twice on one day; nothing is sent between some of the swaps
+    items = [(1, None, 1, "A", day(1, 1)), (2, None, 1, "B", day(1, 1))]
+    handed = [(1, 1, 1, day(1, 1), None), (2, 2, 1, day(2, 1), None), (3, 1, 1, day(3, 1), None),
+              (4, 2, 1, day(4, 1, 8), None), (5, 1, 1, day(4, 1, 10), None), (6, 2, 1, day(4, 1, 12), None),
+              (7, 1, 1, day(5, 1), None), (8, 2, None, day(5, 1), None), (9, 2, 1, None, None)]
+    sent = [(1, 1, day(4, 1, 7), "B"), (2, 1, day(4, 1, 12), "B"), (3, 1, day(4, 1, 13), "B"), (4, 1, day(3, 1, 8), "A"),
+            (5, 1, day(4, 1, 11), "A"), (6, 2, day(5, 2), "A"), (7, 1, None, "A"), (8, None, day(5, 2), "A")]
+    t = tables_from_rows(spark, driver_items=items,
+                         device_reports=2 * [(i, driver, when, "Details", None, None) for i, driver, when, _ in sent])
+    h = history_from_rows(spark, item_assignments=handed, upload_receipts=[(i, day(6, 1), device) for i, _, _, device in sent])
+    found = {r.assignment_id: r.first_upload for r in devices.device_swaps(t, h).collect()}
+    # the hand-over without a time counts as the first, with B
+    assert found == {1: day(3, 1, 8), 2: day(4, 1, 7), 3: day(4, 1, 11), 4: day(4, 1, 12), 5: day(4, 1, 11),
+                     6: day(4, 1, 12), 7: None}
+
+
 def test_audit(tables):
     d = lambda month, day: dt.date(2024, month, day)
     assert rows(devices.lifecycle_audit(*tables)) == [

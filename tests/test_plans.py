@@ -72,6 +72,12 @@ def test_busy_drivers_are_counted_per_day_before_joins(spark, small_dir):
     assert re.search(r"HashAggregate\(keys=\[driver_id#\d+L?, (service_date|download_date)#\d+\]", below)
 
 
+def test_device_swaps_meet_the_uploads_once(spark, small_dir):
+    plan = _plan(q.device_swaps(spark, small_dir))
+    for table in ("device_reports", "upload_receipts"):
+        assert len([line for line in plan.splitlines() if "FileScan parquet" in line and table in line]) == 1, table
+
+
 def test_log_events_leave_the_logs_where_they_are(spark, small_dir):
     events = q.device_log_events(spark, small_dir)
     events.count()
